@@ -53,6 +53,11 @@ class BlockIndex:
         ordered, size = with_position(points.withColumn("_curve", curve), [*by, "_curve", *axes])
         return cls(ordered.drop("_curve"), size, axes, by)
 
+    @property
+    def query_key(self) -> list[str]:
+        """The columns by which the pairs of a search can be grouped without a shuffle."""
+        return ["_query", *self.by, *self.axes]
+
     def box_distance(self) -> Column:
         """The Euclidean distance from a query to the nearest place in a block's box."""
         return self._norm("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
@@ -86,20 +91,25 @@ class BlockIndex:
         distance in the result's column ``searched``.
         """
         keys = [*self.by, *self.axes]
-        pairs = queries.select(*keys).repartition(shuffle_partitions(queries.sparkSession), *keys)
-        pairs = pairs.distinct().withColumns({"block": F.lit(0), "_reach": F.lit(float(within))})
-        reach = F.least("_reach", F.min("enough").over(Window.partitionBy(*keys)))
+        # One partitioning, by a hash of the query, serves the windows of all levels.
+        pairs = (
+            queries.select(*keys)
+            .distinct()
+            .withColumns({"_query": F.xxhash64(*keys), "block": F.lit(0), "_reach": F.lit(within)})
+            .repartition(shuffle_partitions(queries.sparkSession), "_query")
+        )
+        reach = F.least("_reach", F.min("enough").over(Window.partitionBy(*self.query_key)))
         searched = F.col("_reach") * shrink
         may_matter = F.col("distance") <= searched * (1 + _RELATIVE_SLACK) + _ABSOLUTE_SLACK
         may_matter |= F.col("enough") <= F.col("_reach")
 
         for span in self._spans():
-            opened = pairs.select(*keys, "_reach", F.col("block").cast("long").alias("parent"))
+            opened = pairs.select(*self.query_key, "_reach", F.col("block").cast("long").alias("parent"))
             pairs = self._join_members(opened, span)
             for bound in bounds:
                 pairs = bound(pairs).withColumn("_reach", reach).where(may_matter)
         payload = [name for name in self.points.columns if name not in (*keys, "position")]
-        return pairs.select(*keys, *payload, "distance", searched.alias("searched"))
+        return pairs.select(*self.query_key, *payload, "distance", searched.alias("searched"))
 
     def _spans(self) -> list[int]:
         """The number of points in a block at each level, from the top down to single points."""

@@ -15,14 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellscope.functions.columns import ColumnOrName
 from dwellscope.session import partitions_for
 from dwellscope.workspace import materialize
 
 # With at most this many distinct points, each is a cell of its own.
 CELLS_PER_PASS = 1024
 MAX_PASSES = 10
-# A cell is split while it holds more than this share of the spread that is left.
-COARSE_SHARE = 1 / 64
+SPLITS_PER_PASS = 32
+# Cells are fine enough once their spreads are this share of what so many clusters would cost.
+FINE_SHARE = 0.25
+FINE_FOR_CLUSTERS = 32
 
 _POINTS_PER_STEP = 512
 
@@ -45,10 +48,19 @@ class Cells:
         """An upper bound on each cell's sum of squares."""
         return self.weights * ((self.highs - self.lows) ** 2).sum(axis=1)
 
+    def is_fine(self) -> bool:
+        """Whether the cells are small beside the clusters that a greedy choice of centres gives."""
+        costs, centre = np.inf, self.weights.argmax()
+        for _ in range(FINE_FOR_CLUSTERS):
+            gaps = squared_distances(self.means[[centre]], self.means)[0]
+            costs = np.minimum(costs, self.weights * gaps)
+            centre = costs.argmax()
+        return self.spreads().sum() <= FINE_SHARE * costs.sum()
+
     def replace(self, dropped: np.ndarray, added: Cells) -> Cells:
-        """These cells without the ones marked in ``dropped``, followed by ``added``."""
+        """These cells without the ones listed in ``dropped``, followed by ``added``."""
         pairs = zip(vars(self).values(), vars(added).values(), strict=True)
-        return Cells(*(np.concatenate([own[~dropped], new]) for own, new in pairs))
+        return Cells(*(np.concatenate([np.delete(own, dropped, axis=0), new]) for own, new in pairs))
 
 
 @dataclass(frozen=True)
@@ -71,11 +83,11 @@ class PointCloud:
 
         cells = _gather(points, columns, [])
         for _ in range(MAX_PASSES):
-            spreads = cells.spreads()
-            coarse = spreads > COARSE_SHARE * spreads.sum()
-            if not coarse.any():
+            if cells.is_fine():
                 break
-            parts = CELLS_PER_PASS * spreads[coarse] / spreads.sum()
+            extents = np.sqrt(cells.spreads())
+            coarse = np.argsort(-extents)[: min(SPLITS_PER_PASS, np.count_nonzero(extents))]
+            parts = CELLS_PER_PASS * extents[coarse] / extents[coarse].sum()
             finer = _split(points, columns, cells.lows[coarse], cells.highs[coarse], parts)
             cells = cells.replace(coarse, finer)
         return cls(points, columns, size, cells)
@@ -122,15 +134,22 @@ def _split(
     points: DataFrame, columns: Sequence[str], lows: np.ndarray, highs: np.ndarray, parts: np.ndarray
 ) -> Cells:
     """Cut each box into a grid of up to its number of ``parts``."""
-    branches = []
-    for box, (low, high, count) in enumerate(zip(lows.tolist(), highs.tolist(), parts, strict=True)):
-        width = _cube_width(np.subtract(high, low), max(count, 2 ** len(columns)))
-        ranges = list(zip(columns, low, high, strict=True))
-        inside = " AND ".join(f"`{name}` >= {a!r}D AND `{name}` <= {b!r}D" for name, a, b in ranges)
-        place = ", ".join(f"floor((`{name}` - {a!r}D) / {width!r}D)" for name, a, _ in ranges)
-        branches.append(f"WHEN {inside} THEN array({box}L, {place})")
-    placed = points.withColumn("_cell", F.expr(f"CASE {' '.join(branches)} END"))
-    return _gather(placed.where("_cell IS NOT NULL"), columns, ["_cell"])
+    widths = [_cube_width(sides, max(n, 2 ** len(columns))) for sides, n in zip(highs - lows, parts)]
+    boxes = (
+        " AND ".join(f"`{name}` >= {a!r}D AND `{name}` <= {b!r}D" for name, a, b in zip(columns, *box))
+        for box in zip(lows.tolist(), highs.tolist(), strict=True)
+    )
+    box = f"CASE {' '.join(f'WHEN {inside} THEN {n}' for n, inside in enumerate(boxes))} END"
+
+    def of_box(values: Sequence[float]) -> str:
+        return f"array({', '.join(f'{value!r}D' for value in values)})[_box]"
+
+    places = [
+        F.expr(f"floor((`{name}` - {of_box(low)}) / {of_box(widths)})")
+        for name, low in zip(columns, lows.T.tolist(), strict=True)
+    ]
+    boxed = points.withColumn("_box", F.expr(box)).where("_box IS NOT NULL")
+    return _gather(boxed, columns, ["_box", *places])
 
 
 def _cube_width(sides: np.ndarray, parts: float) -> float:
@@ -140,7 +159,7 @@ def _cube_width(sides: np.ndarray, parts: float) -> float:
     return float(widths[fitting].min())
 
 
-def _gather(points: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> Cells:
+def _gather(points: DataFrame, columns: Sequence[str], keys: Sequence[ColumnOrName]) -> Cells:
     """One cell per value of ``keys``, in the order of their lowest corners."""
     per_axis = {"means": "sum(`{}` * weight) / sum(weight)", "lows": "min(`{}`)", "highs": "max(`{}`)"}
     arrays = (

@@ -31,10 +31,11 @@ def one_hot(value: ColumnOrName, vocabulary: Sequence) -> Column:
     """An array with a 0/1 flag per vocabulary entry. Null and unknown values give all zeros."""
     if not vocabulary:
         return F.array().cast("array<int>")
-    size = F.lit(len(vocabulary))
-    place = F.array_position(F.lit(list(vocabulary)), as_column(value)).cast("int")
-    zeros = F.array_repeat(F.lit(0), size)
-    return F.when(place > 0, F.slice(F.array_insert(zeros, place, 1), 1, size)).otherwise(zeros)
+    size = len(vocabulary)
+    place = F.coalesce(F.array_position(F.lit(list(vocabulary)), as_column(value)), F.lit(0))
+    # Every encoding is a stretch of this constant, which has a single 1 in its middle.
+    strip = F.expr(f"concat(array_repeat(0, {size}), array(1), array_repeat(0, {size}))")
+    return F.slice(strip, (size + 2 - place).cast("int"), size)
 
 
 def factorize(table: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
@@ -87,7 +88,8 @@ def means_without_each_fold(
 
 def column_means(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The mean of each column's non-null values; ``None`` for a column without any."""
-    return table.selectExpr(*(f"avg(`{name}`) AS `{name}`" for name in columns)).first().asDict()
+    means = [f"avg(`{name}`) AS `{name}`" for name in columns]
+    return table.selectExpr(*means).first().asDict() if means else {}
 
 
 def fill_nulls(table: DataFrame, values: Mapping[str, float | None]) -> DataFrame:

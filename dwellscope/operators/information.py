@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType
 
 from dwellscope.operators.quantiles import count_values, distribution
 from dwellscope.operators.ranking import rank_report
-from dwellscope.sources.schemas import DOUBLE
+from dwellscope.sources.schemas import INT, TEXT, schema
+from dwellscope.sources.tables import literal_table
 
 
 def mutual_information(
@@ -22,66 +23,71 @@ def mutual_information(
     are cut into ``bins`` bins of equal frequency over those rows, with equal values in one bin.
     Text and integers are taken as they are.
     """
-    labelled = table.where(F.col(label).isNotNull())
-    continuous = [name for name in features if table.schema[name].dataType == DOUBLE]
-    edges = _bin_edges(labelled, features, continuous, label, bins)
+    pairs = _pairs(table, features, label)
 
-    def cell(name: str) -> str:
-        x = _bin_of(name, edges[name, name]) if name in continuous else f"`{name}`"
-        y = _bin_of(label, edges[name, label])
-        return f"'{name}', string({x}), {y}"
+    def bin_of(column: str) -> str:
+        passed = (f"IF({column} >= get({column}_edges, {edge}), 1, 0)" for edge in range(1, bins))
+        return " + ".join(passed)
 
-    cells = labelled.selectExpr(
-        f"stack({len(features)}, {', '.join(map(cell, features))}) AS (feature, x, y)"
+    # The broadcast has one row per feature.
+    cells = (
+        pairs.join(F.broadcast(_bin_edges(pairs, bins)), "index")
+        .selectExpr("index", "text", f"coalesce(whole, {bin_of('number')}) AS x", f"{bin_of('label')} AS y")
+        .groupBy("index", "text", "x", "y")
+        .count()
     )
-    counts = cells.where("x IS NOT NULL").groupBy("feature", "x", "y").count()
-    return rank_report(_information(counts, features), "mi", "feature").drop("is_top")
-
-
-def _bin_edges(
-    table: DataFrame, features: Sequence[str], continuous: Sequence[str], label: str, bins: int
-) -> dict[tuple[str, str], list[float]]:
-    """The lowest value of each occupied bin, by feature and by the column that is cut."""
-    cuts = [(name, label) for name in features] + [(name, name) for name in continuous]
-    rows = (
-        f"{index}, IF(`{name}` IS NULL, NULL, double(`{column}`))"
-        for index, (name, column) in enumerate(cuts)
-    )
-    values = table.selectExpr(f"stack({len(cuts)}, {', '.join(rows)}) AS (cut, value)")
-    lowest = (
-        distribution(count_values(values, ["cut"]), ["cut"])
-        .groupBy("cut", F.expr(f"weight_before * {bins} DIV total_weight"))
-        .agg(F.min("value").alias("edge"))
-    )
-    edges = defaultdict(list)
-    for cut, edge in lowest.select("cut", "edge").collect():
-        edges[cuts[cut]].append(edge)
-    return edges
+    names = literal_table(table.sparkSession, enumerate(features), schema(index=INT, feature=TEXT))
+    scores = names.join(_information(cells), "index", "left").fillna(0).drop("index")
+    return rank_report(scores, "mi", "feature").drop("is_top")
 
 
-def _bin_of(column: str, edges: Sequence[float]) -> str:
-    """SQL for the highest edge at or below the column's value, as its index."""
-    branches = [
-        f"WHEN `{column}` >= {edge!r}D THEN {index}"
-        for index, edge in enumerate(sorted(edges, reverse=True))
-    ]
-    return f"CASE {' '.join(branches)} END" if branches else "int(NULL)"
+def _pairs(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """A row per feature value and ``label``. The value is a ``number``, ``whole`` or ``text``."""
 
+    def slots(name: str) -> str:
+        data_type = table.schema[name].dataType
+        if isinstance(data_type, FractionalType):
+            return f"double(`{name}`), bigint(NULL), string(NULL)"
+        if isinstance(data_type, IntegralType):
+            return f"double(NULL), bigint(`{name}`), string(NULL)"
+        return f"double(NULL), bigint(NULL), string(`{name}`)"
 
-def _information(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``H(x) + H(y) - H(x, y)``, which needs no join of the cells to their margins."""
-    margins = counts.groupingSets(
-        [["feature", "x", "y"], ["feature", "x"], ["feature", "y"]], "feature", "x", "y"
-    ).agg(F.sum("count").alias("n"), (F.grouping_id() == 0).alias("is_cell"))
-    names = counts.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
-    term = F.col("n") * F.log("n")
-    total = F.sum(F.when(F.col("is_cell"), F.col("n")))
-    nats = F.sum(F.when(F.col("is_cell"), term).otherwise(-term)) / total + F.log(total)
+    entries = ", ".join(f"{index}, {slots(name)}" for index, name in enumerate(features))
+    return (
+        table.dropna(subset=[label])
+        .selectExpr(
+            f"double(`{label}`) AS label",
+            f"stack({len(features)}, {entries}) AS (index, number, whole, text)",
+        )
+        .dropna(how="all", subset=["number", "whole", "text"])
+    )
+
+
+def _bin_edges(pairs: DataFrame, bins: int) -> DataFrame:
+    """Per feature, the lowest value of each occupied bin of its numbers and of its labels."""
+    keys = ["index", "is_label"]
+    values = pairs.selectExpr("index", "stack(2, false, number, true, label) AS (is_label, value)")
     return (
-        margins.unionByName(names, allowMissingColumns=True)
-        .groupBy("feature")
+        distribution(count_values(values, keys), keys)
+        .groupBy(*keys, F.expr(f"weight_before * {bins} DIV total_weight"))
+        .agg(F.min("value").alias("edge"))
+        .groupBy("index")
         .agg(
-            F.coalesce(total, F.lit(0)).alias("row_count"),
-            F.round(F.greatest(nats, F.lit(0.0)), 6).alias("mi"),
+            F.expr("sort_array(collect_list(edge) FILTER (WHERE NOT is_label)) AS number_edges"),
+            F.expr("sort_array(collect_list(edge) FILTER (WHERE is_label)) AS label_edges"),
         )
     )
+
+
+def _information(cells: DataFrame) -> DataFrame:
+    """``H(x) + H(y) - H(x, y)``, which needs no join of the cells to their margins."""
+    joint, of_feature, of_label = ["text", "x", "y"], ["text", "x"], ["y"]
+    counts = cells.groupingSets(
+        [["index", *keys] for keys in (joint, of_feature, of_label)], "index", *joint
+    ).agg(F.sum("count").alias("n"), (F.grouping_id() == 0).alias("is_joint"))
+    term = F.col("n") * F.log("n")
+    total = F.sum(F.when(F.col("is_joint"), F.col("n")))
+    nats = F.sum(F.when(F.col("is_joint"), term).otherwise(-term)) / total + F.log(total)
+    return counts.groupBy("index").agg(
+        total.alias("row_count"), F.round(F.greatest(nats, F.lit(0.0)), 6).alias("mi")
+    )

@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellscope.session import shuffle_partitions
+from dwellscope.workspace import stored_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_SALTED_KEYS = 2000
 STREAM_SALTS = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` are small enough to send to every executor."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= MAX_BROADCAST_BYTES
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -33,7 +28,7 @@ def join_lookup(
     A small lookup is broadcast, and ``rows`` is not shuffled at all. A large one is joined
     with salt. ``spread_by`` names columns of ``rows`` that differ within a key, such as its id.
     """
-    if fits_broadcast(lookup):
+    if stored_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, spread_by=spread_by)
 

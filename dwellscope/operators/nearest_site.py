@@ -88,7 +88,7 @@ def _search_blocks(
         ],
     )
     closeness = at_decimals("distance", _METRE_DECIMALS)
-    winners = top_k(pairs, ["kind", *_AXES], [closeness, f"site.{tie_break}"], 1)
+    winners = top_k(pairs, index.query_key, [closeness, f"site.{tie_break}"], 1)
     found = F.struct("site", F.col("distance").alias("metres"))
     return winners.groupBy(*_AXES).agg(
         *(F.max(F.when(F.col("kind") == kind, found)).alias(f"nearest_{kind}") for kind in kinds)

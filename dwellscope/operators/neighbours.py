@@ -86,15 +86,17 @@ class NeighbourSearch:
         """Per distinct query: its ``neighbours`` in order, and how many of them are ``proven``."""
         pairs = self.index.search(queries, [self.index.euclidean_bounds(self.k)], shrink=shrink)
         closeness = at_decimals("distance", DISTANCE_DECIMALS)
-        points = top_k(pairs, self._keys, [closeness, "first_id"], self.k)
+        points = top_k(pairs, self.index.query_key, [closeness, "first_id"], self.k)
         rows = points.withColumn("neighbour_id", F.explode("ids"))
         entry = F.struct(closeness.alias("closeness"), "neighbour_id", "distance")
         proven = F.count_if(F.col("distance") <= F.col("searched"))
         return materialize(
-            rows.groupBy(*self._keys).agg(
+            rows.groupBy(*self.index.query_key)
+            .agg(
                 F.slice(F.sort_array(F.collect_list(entry)), 1, self.k).alias("neighbours"),
                 F.least(proven, F.lit(self.k)).alias("proven"),
             )
+            .select(*self._keys, "neighbours", "proven")
         )
 
     def _attach(self, queries: DataFrame, spread_by: str, lists: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dwellscope.functions.columns import ColumnOrName
-from dwellscope.workspace import materialize
+from dwellscope.workspace import is_tiny, materialize
 
 # Spark's increasing ids hold the partition above this bit, and the row within it below.
 _PARTITION_SHIFT = 33
@@ -75,38 +75,33 @@ def running_totals(
     """Add each row's place in its group, however large the group. ``by`` must not be null.
 
     ``rows_before`` and ``weight_before`` count the group's earlier rows, and ``total_weight``
-    and ``max_weight`` describe the whole group. Groups are cut into ranges that are summed
-    separately; only the totals of the ranges meet in one task.
+    and ``max_weight`` describe the whole group. Unless the table is tiny, groups are cut into
+    ranges that are summed separately, and only the totals of the ranges meet in one task.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
-    range_keys = [*by, "_range"]
     group = Window.partitionBy(*by)
-    offsets = (
-        ranges.groupBy(*range_keys)
-        .agg(F.count("*").alias("_rows"), F.sum(weight).alias("_sum"), F.max(weight).alias("_max"))
-        .select(
-            *range_keys,
-            _sum_before("_rows", group.orderBy("_range")).alias("rows_before"),
-            _sum_before("_sum", group.orderBy("_range")).alias("weight_before"),
-            F.sum("_sum").over(group).alias("total_weight"),
-            F.max("_max").over(group).alias("max_weight"),
-        )
+    rows = materialize(rows)
+    if is_tiny(rows):
+        return rows.withColumns(_totals(group, order, F.lit(1), weight, weight))
+
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranges, range_keys = materialize(ranged), [*by, "_range"]
+    sums = ranges.groupBy(*range_keys).agg(
+        F.count("*").alias("_rows"), F.sum(weight).alias("_sum"), F.max(weight).alias("_max")
     )
-    in_range = Window.partitionBy(*range_keys).orderBy(*order)
-    return (
-        ranges.join(offsets, range_keys)
-        .withColumns(
-            {
-                "rows_before": F.col("rows_before") + F.row_number().over(in_range) - 1,
-                "weight_before": F.col("weight_before") + _sum_before(weight, in_range),
-            }
-        )
-        .drop("_range")
-    )
-
-
-def _sum_before(column: str, ordered: WindowSpec) -> Column:
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    across = _totals(group, ["_range"], "_rows", "_sum", "_max")
+    within = _totals(Window.partitionBy(*range_keys), order, F.lit(1), weight, weight)
+    offsets = sums.withColumns(across).select(*range_keys, *across)
+    before = {name: F.col(name) + within[name] for name in ("rows_before", "weight_before")}
+    return ranges.join(offsets, range_keys).withColumns(before).drop("_range")
+
+
+def _totals(
+    group: WindowSpec, order: Sequence[ColumnOrName], rows: ColumnOrName, weight: str, largest: str
+) -> dict[str, Column]:
+    earlier = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        "rows_before": F.coalesce(F.sum(rows).over(earlier), F.lit(0)),
+        "weight_before": F.coalesce(F.sum(weight).over(earlier), F.lit(0)),
+        "total_weight": F.sum(weight).over(group),
+        "max_weight": F.max(largest).over(group),
+    }

@@ -133,7 +133,7 @@ class SimilaritySearch:
         absent = " + ".join(f"IF(profile.`{n}` IS NULL, {bit}, 0)" for n, bit in bits.items())
         values = (f"IF(mask & {bit} > 0, profile.`{n}`, NULL) AS `{n}`" for n, bit in bits.items())
         return (
-            profiles.repartition(shuffle_partitions(profiles.sparkSession), "profile")
+            profiles.repartition(shuffle_partitions(profiles.sparkSession), F.xxhash64("profile"))
             .withColumn("filled", self._filled())
             .selectExpr("*", f"explode(array({', '.join(masks)})) AS mask")
             .where(f"mask & ({absent}) = 0")

@@ -28,8 +28,13 @@ MEASURES = ("built_year", "num_beds", "num_baths", "size_sqft", "total_num_units
 IMPUTATION_LOOKUPS = schema(
     lookup=TEXT, lookup_key=TEXT, text_value=TEXT, number_value=DOUBLE, value_count=LONG
 )
-# The column whose groups give each number its median.
-_MEDIAN_KEYS = {"num_beds": "property_type", "num_baths": "property_type", "built_year": "subzone"}
+# The column whose groups give each imputed column its typical value.
+_IMPUTATION_KEYS = {
+    "tenure": "property_type",
+    "num_beds": "property_type",
+    "num_baths": "property_type",
+    "built_year": "subzone",
+}
 
 
 def enrich(listings: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
@@ -73,23 +78,26 @@ def fit_imputation(listings: DataFrame, store: Outputs) -> DataFrame:
     They are the most frequent tenure and the median beds and baths of each property type, and
     the median building year of each subzone.
     """
-    listings = normalise_categories(listings)
+    entries = ", ".join(
+        f"'{name}', {key}, {f'{name}, NULL' if name == 'tenure' else f'NULL, {name}'}"
+        for name, key in _IMPUTATION_KEYS.items()
+    )
     keys = ["lookup", "lookup_key"]
-    total = F.sum("count").alias("value_count")
-
-    tenures = listings.selectExpr("'tenure'", "property_type", "tenure").toDF(*keys, "value")
-    most_frequent = F.min(F.struct(-F.col("count"), "value"))["value"].alias("text_value")
-    modes = count_values(tenures, keys).groupBy(*keys).agg(most_frequent, total)
-
-    entries = ", ".join(f"'{name}', {key}, {name}" for name, key in _MEDIAN_KEYS.items())
-    numbers = listings.selectExpr(f"stack({len(_MEDIAN_KEYS)}, {entries})").toDF(*keys, "value")
-    medians = (
-        distribution(count_values(numbers.dropna(), keys), keys)
+    values = (
+        normalise_categories(listings)
+        .selectExpr(f"stack({len(_IMPUTATION_KEYS)}, {entries}) AS (lookup, lookup_key, text, value)")
+        .where("lookup_key IS NOT NULL AND (text IS NOT NULL OR value IS NOT NULL)")
+    )
+    lookups = (
+        distribution(values.groupBy(*keys, "text", "value").count(), keys)
         .groupBy(*keys)
-        .agg(quantile(0.5).alias("number_value"), total)
+        .agg(
+            F.min(F.struct(-F.col("count"), "text"))["text"].alias("text_value"),
+            quantile(0.5).alias("number_value"),
+            F.sum("count").alias("value_count"),
+        )
     )
-    lookups = modes.dropna().unionByName(medians, allowMissingColumns=True)
-    return store.table("imputation", lookups.select(*IMPUTATION_LOOKUPS.names), split_by="lookup")
+    return store.table("imputation", lookups, split_by="lookup")
 
 
 def impute(listings: DataFrame, lookups: DataFrame, as_of_year: int) -> DataFrame:

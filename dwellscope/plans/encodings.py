@@ -23,6 +23,7 @@ from dwellscope.plans.features import (
     MODEL_INPUTS,
     PRICE_FEATURES,
     SCORING_FEATURES,
+    fit_features,
     scoring_features,
     training_features,
 )
@@ -50,7 +51,7 @@ def complete_inputs(features: DataFrame, input_means: Mapping[str, float]) -> Da
 def aligned_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready vectors of priced and unpriced listings, with one meaning per position."""
     tables, store = Tables(spark, data_dir), Outputs(spark)
-    training = training_features(tables, store)
+    training = fit_features(tables, store)
     scoring = scoring_features(tables, store).withColumn("source", F.lit("unpriced_listings"))
     both = training.withColumn("source", F.lit("listings"))
     both = both.unionByName(scoring, allowMissingColumns=True)

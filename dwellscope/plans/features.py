@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
@@ -156,14 +156,19 @@ def borrow_area_prices(
     return features.withColumn("planning_area_mean", price)
 
 
-def training_features(
-    tables: Tables, store: Outputs | None = None, settings: FeatureSettings = DEFAULT_SETTINGS
+def training_features(tables: Tables, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The features of the priced listings, for a single use. Fewer ``columns`` cost less."""
+    lookups = Lookups.fit(tables, Outputs(tables.spark))
+    return _filled_features(tables, "listings", lookups, DEFAULT_SETTINGS, columns)[0]
+
+
+def fit_features(
+    tables: Tables, store: Outputs, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The features of the priced listings. Lookups and fallback means go to ``store`` if given."""
-    lookups = Lookups.fit(tables, store or Outputs(tables.spark), settings.needs_medians)
+    """The features of the priced listings. Their lookups and fallback means go to ``store``."""
+    lookups = Lookups.fit(tables, store, settings.needs_medians)
     features, means = _filled_features(tables, "listings", lookups, settings)
-    if store:
-        store.numbers(FALLBACK_MEANS, means)
+    store.numbers(FALLBACK_MEANS, means)
     return features
 
 
@@ -176,13 +181,16 @@ def scoring_features(
 
 
 def _filled_features(
-    tables: Tables, source: str, lookups: Lookups, settings: FeatureSettings
+    tables: Tables,
+    source: str,
+    lookups: Lookups,
+    settings: FeatureSettings,
+    columns: Sequence[str] = ("*",),
 ) -> tuple[DataFrame, dict[str, float | None]]:
     stations = shortest_station_distances(tables["station_distances"])
-    features = materialize(
-        derive_features(tables[source], tables["address_fixes"], stations, lookups, settings)
-    )
-    means = column_means(features, MEAN_FILLED)
+    derived = derive_features(tables[source], tables["address_fixes"], stations, lookups, settings)
+    features = materialize(derived.select(*columns))
+    means = column_means(features, [name for name in MEAN_FILLED if name in features.columns])
     return fill_nulls(features, means), means
 
 

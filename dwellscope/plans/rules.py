@@ -22,6 +22,7 @@ ROOM_SIZE_TOKEN = "size_per_room_binned_str_"
 ROOM_SIZE_BIN_WIDTH = 100
 ROOM_SIZE_BINS = 29
 COUNTED_TRAITS = ("num_baths", "num_beds", "size_sqft", "num_shopping_malls")
+_TRAIT_COLUMNS = ("listing_id", "size_per_room", *COUNTED_TRAITS)
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,7 @@ class RuleBook:
 
 def listing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced listing as a transaction of trait tokens."""
-    return tokenize(training_features(Tables(spark, data_dir)))
+    return tokenize(training_features(Tables(spark, data_dir), _TRAIT_COLUMNS))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +140,10 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules between listing traits, with support, confidence, lift and conviction."""
-    return RuleBook.mine(training_features(Tables(spark, data_dir))).readable()
+    return RuleBook.mine(training_features(Tables(spark, data_dir), _TRAIT_COLUMNS)).readable()
 
 
 def matched_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each user's browsing triggers, to explain and suggest further traits."""
     tables = Tables(spark, data_dir)
-    return RuleBook.mine(training_features(tables)).triggered(tables["listing_views"])
+    return RuleBook.mine(training_features(tables, _TRAIT_COLUMNS)).triggered(tables["listing_views"])

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles longer methods, and wide feature tables can generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column triples the time it takes to build a plan.

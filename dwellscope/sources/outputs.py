@@ -13,7 +13,7 @@ from dwellscope.sources.csv_files import read_csv, write_csv
 from dwellscope.sources.filesystem import exists
 from dwellscope.sources.schemas import DOUBLE, schema
 from dwellscope.sources.tables import literal_table
-from dwellscope.workspace import scratch_path
+from dwellscope.workspace import gather_if_tiny, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ class Outputs:
 
     def read_table(self, name: str, columns: StructType) -> DataFrame:
         """A Parquet table that this or an earlier run stored."""
-        return self.spark.read.schema(columns).parquet(self.path(name)).select(*columns.names)
+        table = self.spark.read.schema(columns).parquet(self.path(name))
+        return gather_if_tiny(table).select(*columns.names)
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table as headed CSV files, and read it back."""

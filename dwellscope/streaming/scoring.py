@@ -16,8 +16,8 @@ from dwellscope.plans.features import (
     FeatureSettings,
     borrow_area_prices,
     derive_features,
+    fit_features,
     shortest_station_distances,
-    training_features,
 )
 from dwellscope.plans.lookups import Lookups, group_lookup
 from dwellscope.plans.pricing import FULL_BUDGET, MODELS, QUICK_BUDGET, Ensemble, TrainingSet
@@ -61,7 +61,7 @@ def scoring_features_stream(
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
     store = Outputs(spark, lookup_dir or outputs.path("lookups"))
     if not lookup_dir and not store.has(FALLBACK_MEANS):
-        training_features(tables, store, settings)
+        fit_features(tables, store, settings)
     features = arriving_features(tables, store, settings, pace)
     return append_stream(features, outputs, "streamed_features", pace)
 
@@ -83,7 +83,7 @@ def run_price_scoring(
     saved = outputs.subfolder("price_model")
     # The means are saved last, so they mark a model as complete.
     if not saved.has(_INPUT_MEANS):
-        training = TrainingSet.of(training_features(tables, saved, settings))
+        training = TrainingSet.of(fit_features(tables, saved, settings))
         fitted = training.fit({_SCORING_MODEL: budget.cap(MODELS[_SCORING_MODEL])})
         fitted.models[_SCORING_MODEL].write().overwrite().save(saved.path("trees"))
         saved.numbers(_INPUT_MEANS, fitted.input_means)

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellscope.sources.filesystem import locate
 
+# Below this size, a stage of its own costs a table more than the work in it.
+MAX_ONE_TASK_BYTES = 1024 * 1024
+
 _application_folders: dict[str, str] = {}
 _application_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -62,7 +65,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return gather_if_tiny(spark.read.schema(rows.schema).parquet(path))
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """Spark's measure of a table: the size of its files, scaled to the columns in use."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_tiny(table: DataFrame) -> bool:
+    """Whether a stored table is best handled by a single task."""
+    return stored_bytes(table) <= MAX_ONE_TASK_BYTES
+
+
+def gather_if_tiny(table: DataFrame) -> DataFrame:
+    """A tiny stored table as one partition, which Spark groups and sorts without a shuffle."""
+    return table.coalesce(1) if is_tiny(table) else table
 
 
 @contextmanager
