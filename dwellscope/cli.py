@@ -13,7 +13,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellscope.jobs import facilities, features, recommendations, segmentation, submissions
+from dwellscope.jobs import (
+    facilities,
+    features,
+    recommendations,
+    registers,
+    segmentation,
+    submissions,
+)
 from dwellscope.operators.trees import TreeSpec
 from dwellscope.session import build_session
 from dwellscope.sources.outputs import Outputs
@@ -31,6 +38,7 @@ def run_query(spark: SparkSession, input_dir: str, output_dir: str, name: str) -
 
 
 JOBS: Mapping[str, Callable[..., DataFrame]] = {
+    "import-registers": registers.import_registers,
     "training-features": features.prepare_training_features,
     "scoring-features": features.prepare_scoring_features,
     "amenity-features": features.amenity_features,
@@ -84,13 +92,15 @@ OPTIONS = (
     Option("lookup_dir", None, str, "lookups folder of training-features; else they are refitted"),
     Option("seed", None, int, "seed of splits, trials and fits"),
     Option("k", None, int, "length of each list"),
+    Option("wishes", None, lambda text: text.split(","), "the form's fields that count, by commas"),
     Option("radius", None, float, "reach of a facility in Web Mercator units"),
     Option("patience", None, int, "trees without a lower error after which boosting stops"),
     Option("max_rounds", None, int, "most trees to boost"),
-    Option("grid", None, _parse_grid, 'JSON: [{"trees": 50, "max_depth": 5, "learning_rate": 0.1}]'),
+    Option("grid", None, _parse_grid, 'JSON: [{"trees": 9, "max_depth": 5, "learning_rate": 0.1}]'),
     Option("settings", "as_of_year", int, "the year that ages and leases are counted to"),
     Option("settings", "group_statistic", str, "mean or median"),
     Option("settings", "borrowed_areas", json.loads, 'JSON: {"unpriced area": "its neighbour"}'),
+    Option("settings", "repair_training_rows", json.loads, "true: mend or drop implausible rows"),
     Option("study", "radius", float, "reach of a hospital in Web Mercator units"),
     Option("study", "patches", json.loads, 'JSON: {"HOSPITAL NAME": [lat, lng]}'),
     Option("study", "exclusions", json.loads, 'JSON: ["NAME TO LEAVE OUT"]'),

@@ -33,8 +33,8 @@ def geocode_facility_directory(
     Writes ``facilities`` as CSV, in the same form as the hospital list.
     """
     entries = _geocoded_entries(Tables(spark, input_dir))
-    point = [F.coalesce(F.col(a).cast("string"), F.lit(NO_COORDINATE)).alias(a) for a in ("lat", "lng")]
-    Outputs(spark, output_dir).csv("facilities", entries.select("name", *point))
+    facilities = entries.selectExpr("name", "string(lat)", "string(lng)").fillna(NO_COORDINATE)
+    Outputs(spark, output_dir).csv("facilities", facilities)
     return entries
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellscope.concurrency import run_concurrently
@@ -10,6 +12,7 @@ from dwellscope.operators.joins import join_lookup
 from dwellscope.plans.lookalikes import NEIGHBOURS, nearby_lookalikes
 from dwellscope.plans.preferences import (
     LIST_LENGTH,
+    WISHES,
     accepted,
     distinct_requests,
     rejected,
@@ -26,7 +29,11 @@ RULE_LIST_LENGTH = 3
 
 
 def hybrid_recommendations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    wishes: Sequence[str] = WISHES,
 ) -> DataFrame:
     """Answer each search request with matches near its station and like what its user browsed.
 
@@ -34,10 +41,11 @@ def hybrid_recommendations(
     station is unknown.
     """
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
-    recommender, requests = _recommender_and_requests(tables, outputs)
+    recommender, requests = _recommender_and_requests(tables, outputs, wishes)
+    amenities = tables["amenities"]
     catalog, lists = run_concurrently(
         spark,
-        lambda: outputs.table("catalog", with_nearest_station(recommender.catalog, tables["amenities"])),
+        lambda: outputs.table("catalog", with_nearest_station(recommender.catalog, amenities)),
         lambda: recommender.hybrid(requests, tables["listing_views"], k),
     )
     details = catalog.selectExpr("listing_id", "cluster AS listing_cluster", "nearest_mrt")
@@ -56,14 +64,18 @@ def hybrid_recommendations(
 
 
 def new_user_recommendations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    wishes: Sequence[str] = WISHES,
 ) -> DataFrame:
     """Answer each search request with the best matches in the location cluster of its station.
 
     Writes the ``new_user_recommendations``, and reports the requests whose station is unknown.
     """
     outputs = Outputs(spark, output_dir)
-    recommender, requests = _recommender_and_requests(Tables(spark, input_dir), outputs)
+    recommender, requests = _recommender_and_requests(Tables(spark, input_dir), outputs, wishes)
     return outputs.table("new_user_recommendations", recommender.near_station(requests, k))
 
 
@@ -101,7 +113,9 @@ def rule_recommendations(
     return outputs.table("rule_recommendations", book.recommend(tables["listing_views"], k))
 
 
-def _recommender_and_requests(tables: Tables, outputs: Outputs) -> tuple[Recommender, DataFrame]:
+def _recommender_and_requests(
+    tables: Tables, outputs: Outputs, wishes: Sequence[str]
+) -> tuple[Recommender, DataFrame]:
     def check_requests() -> DataFrame:
         requests = distinct_requests(tables["search_requests"])
         resolved = materialize(resolve_stations(requests, tables["amenities"]))
@@ -109,6 +123,6 @@ def _recommender_and_requests(tables: Tables, outputs: Outputs) -> tuple[Recomme
         return accepted(resolved)
 
     recommender, requests = run_concurrently(
-        tables.spark, lambda: Recommender.fit(tables), check_requests
+        tables.spark, lambda: Recommender.fit(tables, wishes), check_requests
     )
     return recommender, requests

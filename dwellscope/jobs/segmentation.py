@@ -17,6 +17,16 @@ from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
 
 _METHODS = ["ward_segment", "kmeans_segment", "dbscan_cluster", "pca_segment"]
+_STUDY_COLUMNS = (
+    "listing_id",
+    "size_sqft",
+    "price",
+    "ward_segment",
+    "kmeans_segment",
+    "dbscan_cluster",
+    *segments.PCA_SCORES,
+    "pca_segment",
+)
 
 
 def market_segmentation_study(
@@ -60,9 +70,8 @@ def market_segmentation_study(
         .withColumnRenamed("segment", "ward_segment")
         .withColumn("kmeans_segment", fit_kmeans(cloud, segments.KMEANS_SEGMENTS, seed).cluster())
         .join(densities.selectExpr("listing_id", "cluster AS dbscan_cluster"), "listing_id", "left")
-        .select("listing_id", "size_sqft", "price", *_METHODS[:-1], *segments.PCA_SCORES, "pca_segment")
     )
-    study = outputs.table("segments", labelled)
+    study = outputs.table("segments", labelled.select(*_STUDY_COLUMNS))
     members = features.join(study.select("listing_id", "kmeans_segment").dropna(), "listing_id")
     sizes = count_values(study.unpivot([], _METHODS, "method", "value"), ["method"])
     outputs.reports(

@@ -104,7 +104,7 @@ class BlockIndex:
         may_matter |= F.col("enough") <= F.col("_reach")
 
         for span in self._spans():
-            opened = pairs.select(*self.query_key, "_reach", F.col("block").cast("long").alias("parent"))
+            opened = pairs.selectExpr(*self.query_key, "_reach", "bigint(block) AS parent")
             pairs = self._join_members(opened, span)
             for bound in bounds:
                 pairs = bound(pairs).withColumn("_reach", reach).where(may_matter)

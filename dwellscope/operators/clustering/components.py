@@ -15,7 +15,9 @@ from dwellscope.workspace import materialize
 MAX_EDGES_IN_ONE_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_task_edges: int = MAX_EDGES_IN_ONE_TASK
+) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with its ``component``, the lowest node it reaches.
 
     Every step merges each node into a neighbour chosen by hash, which shrinks the graph by a

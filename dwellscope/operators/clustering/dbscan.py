@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,9 +65,9 @@ class Dbscan:
 
     def noise_counts(self) -> DataFrame:
         """The ``count`` of rows with ``label`` -1 (noise) and 0, without naming the clusters."""
-        borders = self._border_links.selectExpr("probe_id")
-        noise = self._loose_pairs.where("probe_id = point_id").join(borders, "probe_id", "left_anti")
-        flags = noise.select("point_id", F.lit(NOISE).alias("label"))
+        borders = self._border_links.selectExpr("probe_id AS point_id")
+        noise = self._loose_ids.join(borders, "point_id", "left_anti")
+        flags = noise.withColumn("label", F.lit(NOISE))
         labelled = self._points.join(flags, "point_id", "left").fillna({"label": 0})
         return labelled.groupBy("label").agg(F.sum("weight").alias("count"))
 
@@ -105,23 +106,24 @@ class Dbscan:
         tile = {f"tile_{axis}": F.rint(F.col(axis) / width) for axis in _AXES}
         probes = probes.selectExpr(*tile, "point_id AS probe_id", "x AS probe_x", "y AS probe_y")
 
-        pairs = join_lookup(
-            self._points.withColumns(tile), materialize(probes), list(tile), "inner", spread_by=["point_id"]
-        ).where(self._within_eps(F.col("x") - F.col("probe_x"), F.col("y") - F.col("probe_y")))
-        return materialize(self._groups_below_min(pairs.drop(*tile, *_AXES), ["probe_id"]))
+        tiled = self._points.withColumns(tile)
+        pairs = join_lookup(tiled, materialize(probes), list(tile), "inner", spread_by=["point_id"])
+        is_near = self._within_eps(F.col("x") - F.col("probe_x"), F.col("y") - F.col("probe_y"))
+        neighbours = pairs.where(is_near).drop(*tile, *_AXES)
+        return materialize(self._groups_below_min(neighbours, ["probe_id"]))
 
-    def _only_core(self, table: DataFrame) -> DataFrame:
-        loose = self._loose_pairs.where("probe_id = point_id").select("point_id")
-        return table.join(loose, "point_id", "left_anti")
+    @property
+    def _loose_ids(self) -> DataFrame:
+        return self._loose_pairs.where("probe_id = point_id").select("point_id")
 
-    @cached_property
+    @property
     def _core_points(self) -> DataFrame:
-        return self._only_core(self._points)
+        return self._points.join(self._loose_ids, "point_id", "left_anti")
 
-    @cached_property
+    @property
     def _border_links(self) -> DataFrame:
         """Each border point, as ``probe``, with the cells of its core neighbours."""
-        return self._only_core(self._loose_pairs)
+        return self._loose_pairs.join(self._loose_ids, "point_id", "left_anti")
 
     def _cell_clusters(self) -> DataFrame:
         """The ``cluster`` of every cell that holds a core point."""
@@ -141,7 +143,7 @@ class Dbscan:
         return materialize(named.select(*_CELL, F.coalesce("cluster", "cell_id").alias("cluster")))
 
     def _core_cells(self) -> DataFrame:
-        """Per cell, of its core points: the lowest id, the box and the outermost in 8 directions."""
+        """Of each cell's core points: the lowest id, the box, and the outermost as its ``rim``."""
         outermost = [
             F.expr(f"{pick}(struct({direction} AS along, struct(x, y) AS point)).point")
             for pick in ("min", "max")
@@ -158,19 +160,17 @@ class Dbscan:
         )
 
     def _adjacent_cells(self, cells: DataFrame) -> DataFrame:
-        """Cells ``a`` and ``b`` whose boxes are within ``eps``; ``linked`` if their rims are too."""
+        """Cells ``a`` and ``b`` whose boxes are in reach; ``linked`` if their rims are too."""
         reach = math.ceil(self.eps / self._cell_width)
         steps = range(-reach, reach + 1)
-        forward = [f"struct({dx} AS dx, {dy} AS dy)" for dx in steps for dy in steps if (dx, dy) > (0, 0)]
-        others = cells.selectExpr("*", f"inline(array({', '.join(forward)}))").selectExpr(
+        forward = ", ".join(str(step) for step in product(steps, steps) if step > (0, 0))
+        others = cells.selectExpr("*", f"inline(array({forward})) AS (dx, dy)").selectExpr(
             "cell_x + dx AS cell_x",
             "cell_y + dy AS cell_y",
             "struct(cell_id, box, rim, rim_is_all) AS other",
         )
-        gap_x, gap_y = (
-            F.expr(f"greatest(box.low_{a} - other.box.high_{a}, other.box.low_{a} - box.high_{a}, 0D)")
-            for a in _AXES
-        )
+        gap = "greatest(box.low_{0} - other.box.high_{0}, other.box.low_{0} - box.high_{0}, 0D)"
+        gap_x, gap_y = (F.expr(gap.format(axis)) for axis in _AXES)
         linked = F.exists(
             "rim",
             lambda p: F.exists("other.rim", lambda q: self._within_eps(p.x - q.x, p.y - q.y)),

@@ -135,8 +135,8 @@ def _farthest_point(cloud: PointCloud, centres: np.ndarray) -> list[float]:
 
 
 def _distances_to(columns: Sequence[str], centres: np.ndarray) -> Column:
-    squares = (
-        " + ".join(f"(`{name}` - {at!r}D) * (`{name}` - {at!r}D)" for name, at in zip(columns, centre))
-        for centre in centres.tolist()
-    )
-    return F.expr(f"array({', '.join(squares)})")
+    def squared_distance(centre: Sequence[float]) -> str:
+        offsets = (f"(`{name}` - {at!r}D)" for name, at in zip(columns, centre, strict=True))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return F.expr(f"array({', '.join(map(squared_distance, centres.tolist()))})")

@@ -8,11 +8,11 @@ depend on the order or partitioning of the rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellscope.functions.columns import ColumnOrName
@@ -57,10 +57,11 @@ class Cells:
             centre = costs.argmax()
         return self.spreads().sum() <= FINE_SHARE * costs.sum()
 
-    def replace(self, dropped: np.ndarray, added: Cells) -> Cells:
-        """These cells without the ones listed in ``dropped``, followed by ``added``."""
-        pairs = zip(vars(self).values(), vars(added).values(), strict=True)
-        return Cells(*(np.concatenate([np.delete(own, dropped, axis=0), new]) for own, new in pairs))
+    def __getitem__(self, chosen: np.ndarray) -> Cells:
+        return Cells(*(array[chosen] for array in astuple(self)))
+
+    def __add__(self, other: Cells) -> Cells:
+        return Cells(*map(np.concatenate, zip(astuple(self), astuple(other), strict=True)))
 
 
 @dataclass(frozen=True)
@@ -85,11 +86,10 @@ class PointCloud:
         for _ in range(MAX_PASSES):
             if cells.is_fine():
                 break
-            extents = np.sqrt(cells.spreads())
-            coarse = np.argsort(-extents)[: min(SPLITS_PER_PASS, np.count_nonzero(extents))]
-            parts = CELLS_PER_PASS * extents[coarse] / extents[coarse].sum()
-            finer = _split(points, columns, cells.lows[coarse], cells.highs[coarse], parts)
-            cells = cells.replace(coarse, finer)
+            spreads = cells.spreads()
+            splits = min(SPLITS_PER_PASS, np.count_nonzero(spreads))
+            coarse, fine = np.split(np.argsort(-spreads), [splits])
+            cells = cells[fine] + _split(points, columns, cells[coarse])
         return cls(points, columns, size, cells)
 
     @property
@@ -130,25 +130,26 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return total
 
 
-def _split(
-    points: DataFrame, columns: Sequence[str], lows: np.ndarray, highs: np.ndarray, parts: np.ndarray
-) -> Cells:
-    """Cut each box into a grid of up to its number of ``parts``."""
-    widths = [_cube_width(sides, max(n, 2 ** len(columns))) for sides, n in zip(highs - lows, parts)]
-    boxes = (
-        " AND ".join(f"`{name}` >= {a!r}D AND `{name}` <= {b!r}D" for name, a, b in zip(columns, *box))
-        for box in zip(lows.tolist(), highs.tolist(), strict=True)
-    )
-    box = f"CASE {' '.join(f'WHEN {inside} THEN {n}' for n, inside in enumerate(boxes))} END"
+def _split(points: DataFrame, columns: Sequence[str], coarse: Cells) -> Cells:
+    """Cut the box of each coarse cell into a grid. The coarser it is, the more parts it gets."""
+    extents = np.sqrt(coarse.spreads())
+    parts = np.maximum(CELLS_PER_PASS * extents / extents.sum(), 2 ** len(columns))
+    widths = list(map(_cube_width, coarse.highs - coarse.lows, parts))
+
+    def branch(box: int) -> str:
+        sides = zip(columns, coarse.lows[box].tolist(), coarse.highs[box].tolist(), strict=True)
+        inside = (f"`{name}` >= {low!r}D AND `{name}` <= {high!r}D" for name, low, high in sides)
+        return f"WHEN {' AND '.join(inside)} THEN {box}"
 
     def of_box(values: Sequence[float]) -> str:
         return f"array({', '.join(f'{value!r}D' for value in values)})[_box]"
 
     places = [
         F.expr(f"floor((`{name}` - {of_box(low)}) / {of_box(widths)})")
-        for name, low in zip(columns, lows.T.tolist(), strict=True)
+        for name, low in zip(columns, coarse.lows.T.tolist(), strict=True)
     ]
-    boxed = points.withColumn("_box", F.expr(box)).where("_box IS NOT NULL")
+    box = F.expr(f"CASE {' '.join(map(branch, range(len(coarse))))} END")
+    boxed = points.withColumn("_box", box).where("_box IS NOT NULL")
     return _gather(boxed, columns, ["_box", *places])
 
 
@@ -161,14 +162,20 @@ def _cube_width(sides: np.ndarray, parts: float) -> float:
 
 def _gather(points: DataFrame, columns: Sequence[str], keys: Sequence[ColumnOrName]) -> Cells:
     """One cell per value of ``keys``, in the order of their lowest corners."""
-    per_axis = {"means": "sum(`{}` * weight) / sum(weight)", "lows": "min(`{}`)", "highs": "max(`{}`)"}
-    arrays = (
-        F.expr(f"array({', '.join(map(sql.format, columns))}) AS {name}")
-        for name, sql in per_axis.items()
+
+    def per_axis(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(map(aggregate.format, columns))})")
+
+    cells = points.groupBy(*keys).agg(
+        F.sum("weight").alias("weight"),
+        per_axis("sum(`{}` * weight) / sum(weight)").alias("mean"),
+        per_axis("min(`{}`)").alias("low"),
+        per_axis("max(`{}`)").alias("high"),
     )
-    rows = points.groupBy(*keys).agg(F.sum("weight").alias("weight"), *arrays).collect()
-    rows.sort(key=lambda row: row.lows)
+    rows = sorted(cells.collect(), key=lambda row: row.low)
+    weights = np.array([row.weight for row in rows], dtype=float)
     means, lows, highs = (
-        np.array([row[name] for row in rows]).reshape(len(rows), len(columns)) for name in per_axis
+        np.array([row[name] for row in rows]).reshape(len(rows), len(columns))
+        for name in ("mean", "low", "high")
     )
-    return Cells(np.array([float(row.weight) for row in rows]), means.clip(lows, highs), lows, highs)
+    return Cells(weights, means.clip(lows, highs), lows, highs)

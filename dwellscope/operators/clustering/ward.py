@@ -96,7 +96,8 @@ def with_ward_segments(rows: DataFrame, cloud: PointCloud, segments: int) -> Dat
             for number, branch in enumerate(clusters)
             for cell in branch.cells()
         ]
-        labels = literal_table(spark, points, schema(**dict.fromkeys(columns, DOUBLE), _cluster=INT))
+        labelled = schema(**dict.fromkeys(columns, DOUBLE), _cluster=INT)
+        labels = literal_table(spark, points, labelled)
         return table.join(F.broadcast(labels), columns, "left")
 
     mean = F.array(*(F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in columns))

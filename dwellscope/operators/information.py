@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
@@ -25,14 +25,14 @@ def mutual_information(
     """
     pairs = _pairs(table, features, label)
 
-    def bin_of(column: str) -> str:
+    def bin_of(column: str) -> Column:
         passed = (f"IF({column} >= get({column}_edges, {edge}), 1, 0)" for edge in range(1, bins))
-        return " + ".join(passed)
+        return F.expr(" + ".join(passed))
 
     # The broadcast has one row per feature.
     cells = (
         pairs.join(F.broadcast(_bin_edges(pairs, bins)), "index")
-        .selectExpr("index", "text", f"coalesce(whole, {bin_of('number')}) AS x", f"{bin_of('label')} AS y")
+        .withColumns({"x": F.coalesce("whole", bin_of("number")), "y": bin_of("label")})
         .groupBy("index", "text", "x", "y")
         .count()
     )

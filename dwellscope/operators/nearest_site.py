@@ -119,7 +119,8 @@ def _nearest_in(points: np.ndarray, sites: pa.Table) -> pa.Array:
     if not len(sites) or not len(points):
         return pa.nulls(len(points), pa.struct({"site": details.type, "metres": pa.float64()}))
     places = np.column_stack([sites[axis].to_numpy() for axis in _AXES])
-    chunks = np.array_split(points, min(len(points), len(points) * len(places) // _MATRIX_CELLS + 1))
+    step = _MATRIX_CELLS // len(places)
+    chunks = (points[start : start + step] for start in range(0, len(points), step))
     winners, metres = map(np.concatenate, zip(*(_nearest_place(chunk, places) for chunk in chunks)))
     return pa.StructArray.from_arrays([details.take(winners), metres], ["site", "metres"])
 

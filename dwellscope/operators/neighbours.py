@@ -51,9 +51,7 @@ class NeighbourSearch:
         listed = self._attach(queries, id_column, self._lists(queries))
         return _row_per_neighbour(listed, F.col("neighbours"))
 
-    def graph(
-        self, members: DataFrame, id_column: str, spread_by: str | None = None
-    ) -> DataFrame:
+    def graph(self, members: DataFrame, id_column: str, spread_by: str | None = None) -> DataFrame:
         """Like ``join`` for queries that are candidates themselves: each comes first in its list.
 
         Where ids repeat, ``spread_by`` names a column that tells their rows apart.
@@ -100,7 +98,8 @@ class NeighbourSearch:
         )
 
     def _attach(self, queries: DataFrame, spread_by: str, lists: DataFrame) -> DataFrame:
-        return join_lookup(queries, lists.drop("proven"), self._keys, "inner", spread_by=[spread_by])
+        listed = join_lookup(queries, lists, self._keys, "inner", spread_by=[spread_by])
+        return listed.drop("proven")
 
     def _self_first(self, id_column: str) -> Column:
         own = F.expr(f"struct(0D AS closeness, `{id_column}` AS neighbour_id, 0D AS distance)")

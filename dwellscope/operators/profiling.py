@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -15,6 +15,8 @@ from dwellscope.operators.ranking import rank_report, running_totals
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 WHISKER_REACH = 1.5
 
+_MOMENTS = {"value_count": "count", "mean": "avg", "stddev": "stddev", "min": "min", "max": "max"}
+
 
 def numeric_columns(table: DataFrame) -> list[str]:
     """The names of the integer and floating-point columns."""
@@ -53,9 +55,7 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each column, skipping nulls."""
 
     def moments(field: StructField) -> dict[str, str]:
-        aggregates = {"value_count": "count", "mean": "avg", "stddev": "stddev_samp"}
-        aggregates |= {"min": "min", "max": "max"}
-        return {name: f"{function}(`{field.name}`)" for name, function in aggregates.items()}
+        return {name: f"{function}(`{field.name}`)" for name, function in _MOMENTS.items()}
 
     quartiles = _quartiles(_distributions(table, columns))
     return (

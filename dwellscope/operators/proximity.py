@@ -61,7 +61,9 @@ def _projected(table: DataFrame) -> DataFrame:
     return table.withColumns({"x": F.when(usable, mercator_x()), "y": F.when(usable, mercator_y())})
 
 
-def _scan_cells(points: DataFrame, places: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
+def _scan_cells(
+    points: DataFrame, places: DataFrame, radius: float, by: Sequence[str]
+) -> DataFrame:
     """Compare each point with the places in the nine radius-wide cells around it."""
     cells = {f"_cell_{axis}": F.floor(F.col(axis) / radius) for axis in _AXES}
     for name, cell in cells.items():

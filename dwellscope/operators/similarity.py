@@ -76,29 +76,31 @@ class SimilaritySearch:
         """
         wished = materialize(wishes.groupBy(owner, self._profile()).count())
         # A list takes a profile's ids from the lowest up, so a count says which were taken.
-        taken = self._matches(wished).groupBy("profile", "first_id").agg(F.count("*").alias("taken"))
+        matches = self._matches(wished)
+        taken = matches.groupBy("profile", "first_id").agg(F.count("*").alias("taken"))
         picks = (
             join_lookup(wished, materialize(taken), ["profile"], "inner", spread_by=[owner])
             .groupBy(owner, "first_id")
             .agg(F.max("taken").alias("taken"))
-            .join(self.profiles, "first_id")
         )
+        picks = join_lookup(picks, self.profiles, ["first_id"], "inner", spread_by=[owner])
         dot_product = sum(F.coalesce(F.col("taste")[key], F.lit(0.0)) for key in self._entries())
         score = F.coalesce(F.try_divide(dot_product, F.sqrt(self._filled())), F.lit(0.0))
-        scored = picks.join(self._tastes(wished, owner), owner, "left").withColumn("sim_score", score)
+        tastes = self._tastes(wished, owner)
+        scored = picks.join(tastes, owner, "left").withColumn("sim_score", score)
         match_id = F.explode(F.slice("ids", 1, F.col("taken"))).alias("match_id")
         return scored.select(owner, match_id, "profile.*", "sim_score")
 
     def _row_per_match(self, wishes: DataFrame, id_column: str, matches: Column) -> DataFrame:
         profiled = wishes.select("*", self._profile())
         entry = F.struct("rank", "match_id", "sim_score")
-        lists = (
+        lists = materialize(
             self._matches(profiled)
             .groupBy("profile")
             .agg(F.sort_array(F.collect_list(entry)).alias("matches"))
         )
-        listed = join_lookup(profiled, materialize(lists), ["profile"], "inner", spread_by=[id_column])
-        return listed.select(*wishes.columns, F.posexplode(matches).alias("_place", "_match")).select(
+        listed = join_lookup(profiled, lists, ["profile"], "inner", spread_by=[id_column])
+        return listed.select("*", F.posexplode(matches).alias("_place", "_match")).select(
             *wishes.columns,
             (F.col("_place") + 1).alias("rank"),
             "_match.match_id",

@@ -13,7 +13,7 @@ from dwellscope.functions.categories import (
 )
 from dwellscope.operators.encoding import column_means, fill_nulls
 from dwellscope.operators.joins import join_lookup
-from dwellscope.operators.quantiles import count_values, distribution, quantile
+from dwellscope.operators.quantiles import distribution, quantile
 from dwellscope.sources.batch_table import BatchTable
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.schemas import DOUBLE, LONG, TEXT, schema
@@ -85,7 +85,8 @@ def fit_imputation(listings: DataFrame, store: Outputs) -> DataFrame:
     keys = ["lookup", "lookup_key"]
     values = (
         normalise_categories(listings)
-        .selectExpr(f"stack({len(_IMPUTATION_KEYS)}, {entries}) AS (lookup, lookup_key, text, value)")
+        .selectExpr(f"stack({len(_IMPUTATION_KEYS)}, {entries})")
+        .toDF(*keys, "text", "value")
         .where("lookup_key IS NOT NULL AND (text IS NOT NULL OR value IS NOT NULL)")
     )
     lookups = (
@@ -150,7 +151,8 @@ def clean_listing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_address_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings' locations, merge the address fixes into them and return the result."""
     tables = Tables(spark, data_dir)
-    locations = tables["listings"].selectExpr("listing_id", "address", *LOCATION, "false AS changed")
+    listings = tables["listings"]
+    locations = listings.selectExpr("listing_id", "address", *LOCATION, "false AS changed")
     stored = BatchTable(spark, scratch_path(spark, "locations"), locations.schema, ["listing_id"])
     stored.write(locations)
     merge_address_fixes(stored, tables["address_fixes"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dwellscope.plans.shared_sql import LOCATED, PRICED, with_fixes, with_normal_categories
 
-NORMAL_CATEGORIES = f"SELECT listing_id, property_type, tenure FROM {with_normal_categories(PRICED)}"
+NORMAL_CATEGORIES = f"""
+SELECT listing_id, property_type, tenure FROM {with_normal_categories(PRICED)}
+"""
 
 FIXED_LOCATIONS = f"""
 SELECT listing_id, f.lat, f.lng, f.subzone, f.planning_area,

@@ -89,13 +89,14 @@ def coverage_by_kind(listings: DataFrame, amenities: DataFrame, radii: Sequence[
     Each distinct point is measured once per kind, and that distance answers all radii.
     """
     kinds = F.lit(fit_vocabularies(amenities, ["kind"])["kind"]).cast("array<string>")
-    points = listings.dropna(subset=["planning_area"]).groupBy("planning_area", "lat", "lng").count()
+    place = ["planning_area", "lat", "lng"]
+    points = listings.dropna(subset=["planning_area"]).groupBy(*place).count()
     measured = with_facility_distance(
         points.withColumn("kind", F.explode(kinds)),
         amenities,
         max(radii),
         by=["kind"],
-        spread_by=["planning_area", "lat", "lng"],
+        spread_by=place,
     )
     covered = F.when(F.col("facility_distance") < F.col("radius"), F.col("count")).otherwise(0)
     return (

@@ -8,7 +8,7 @@ from dwellscope.plans.shared_sql import (
     half_even_percentage,
 )
 
-_XY = f"CASE WHEN {USABLE} THEN {MERCATOR_X} END AS x, CASE WHEN {USABLE} THEN {MERCATOR_Y} END AS y"
+_XY = f"IF({USABLE}, {MERCATOR_X}, NULL) AS x, IF({USABLE}, {MERCATOR_Y}, NULL) AS y"
 _PERCENTAGE = half_even_percentage("covered_count", "listing_count", 2)
 
 _FLAGGED = f"""(

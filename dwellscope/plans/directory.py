@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from dwellscope.concurrency import map_concurrently
 from dwellscope.functions.geo import usable_point
 from dwellscope.functions.markup import displayed_text, first_lines
 from dwellscope.functions.numbers import parse_decimal
 from dwellscope.operators.joins import join_lookup
 from dwellscope.sources.schemas import TEXT, schema
 from dwellscope.sources.tables import Tables
+from dwellscope.workspace import materialize
 
 FOUND, NOT_FOUND, UNANSWERED = "found", "not_found", "unanswered"
 
@@ -36,8 +38,8 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     results = F.from_json("body", GEOCODER_REPLY, {"allowSingleQuotes": "false"})["results"]
     # from_json stops at the closing brace. As an array's only element, the rest is checked too.
     is_one_value = F.expr("json_array_length(concat('[', body, ', 0]')) = 2")
-    first = F.from_json(F.get("results", 0), GEOCODER_RESULT)
-    newest = F.when(F.col("results").isNotNull(), F.struct("fetched_at", "response_id", first.alias("first")))
+    first = F.from_json(F.get("results", 0), GEOCODER_RESULT).alias("first")
+    newest = F.when(F.col("results").isNotNull(), F.struct("fetched_at", "response_id", first))
     answers = (
         responses.withColumn("results", F.when(is_one_value, results))
         .groupBy(F.col("search_val").alias("name"))
@@ -57,7 +59,10 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 def geocode_entries(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Every directory entry with its coordinates, or the ``status`` that says why it has none."""
-    entries = join_lookup(entry_names(pages), latest_answers(responses), ["name"], spread_by=["page_id"])
+    names, answers = map_concurrently(
+        pages.sparkSession, materialize, [entry_names(pages), latest_answers(responses)]
+    )
+    entries = join_lookup(names, answers, ["name"], spread_by=["page_id", "position"])
     status = F.coalesce("status", F.lit(UNANSWERED)).alias("status")
     return entries.select("page_id", "position", "name", "lat", "lng", status)
 

@@ -86,12 +86,14 @@ def out_of_fold_price_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = Tables(spark, data_dir)["listings"].withColumn("fold", fold_of("listing_id"))
     encodings = {PRICE_FEATURES[key]: key for key in ("planning_area", "subzone")}
     encoded = means_without_each_fold(listings, encodings, "price", FOLDS, "listing_id")
-    return encoded.select("listing_id", "fold", *(F.get(name, "fold").alias(name) for name in encodings))
+    without_own_fold = [F.get(name, "fold").alias(name) for name in encodings]
+    return encoded.select("listing_id", "fold", *without_own_fold)
 
 
 def price_information_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw numeric columns, ranked by their mutual information with price."""
-    return mutual_information(Tables(spark, data_dir)["listings"], [*MEASURES, "lat", "lng"], "price")
+    listings = Tables(spark, data_dir).spread("listings")
+    return mutual_information(listings, [*MEASURES, "lat", "lng"], "price")
 
 
 def price_information_features(spark: SparkSession, data_dir: str) -> DataFrame:

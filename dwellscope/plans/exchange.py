@@ -20,4 +20,4 @@ def export_listings(listings: DataFrame, outputs: Outputs) -> DataFrame:
 
 def listings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All priced listings, as read back from the CSV files that they were exported to."""
-    return export_listings(Tables(spark, data_dir)["listings"], Outputs(spark))
+    return export_listings(Tables(spark, data_dir).spread("listings"), Outputs(spark))

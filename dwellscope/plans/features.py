@@ -15,6 +15,7 @@ from dwellscope.functions.numbers import finite, parse_kilometres
 from dwellscope.operators.encoding import column_means, fill_nulls
 from dwellscope.plans.cleaning import AS_OF_YEAR, clean, enrich, located_listings
 from dwellscope.plans.lookups import Lookups, group_lookup
+from dwellscope.plans.quality import repair_or_remove
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
 from dwellscope.sources.tables import Tables
@@ -50,9 +51,8 @@ SCORING_FEATURES = schema(
 )
 TRAINING_FEATURES = StructType([*SCORING_FEATURES, StructField("price", DOUBLE)])
 
-MODEL_INPUTS = tuple(
-    column.name for column in SCORING_FEATURES if column.dataType != TEXT and column.name != "listing_id"
-)
+# Every number but the id, which comes first.
+MODEL_INPUTS = tuple(column.name for column in SCORING_FEATURES[1:] if column.dataType != TEXT)
 
 # The features that hold a group's typical price and size, by the column that forms the groups.
 PRICE_FEATURES = {
@@ -83,12 +83,18 @@ class FeatureSettings:
     """The choices that training and scoring runs must share.
 
     ``borrowed_areas`` maps a planning area that has no priced listings to the neighbour whose
-    price level it takes.
+    price level it takes. With ``repair_training_rows``, implausible priced listings are repaired
+    or removed before anything is fitted on them.
     """
 
     as_of_year: int = AS_OF_YEAR
     group_statistic: Literal["mean", "median"] = "mean"
     borrowed_areas: Mapping[str, str] = field(default_factory=lambda: {"velmoquay": "tarniveld"})
+    repair_training_rows: bool = False
+
+    def __post_init__(self) -> None:
+        if self.group_statistic not in ("mean", "median"):
+            raise ValueError(f"The group statistic is mean or median, not {self.group_statistic}.")
 
     @property
     def needs_medians(self) -> bool:
@@ -147,7 +153,7 @@ def derive_features(
 def borrow_area_prices(
     features: DataFrame, donors: DataFrame, borrowed_areas: Mapping[str, str]
 ) -> DataFrame:
-    """Give each borrowing area the highest ``planning_area_mean`` of its neighbour in ``donors``."""
+    """Give each borrowing area its neighbour's highest ``planning_area_mean`` in ``donors``."""
     neighbours = donors.where(F.col("planning_area").isin(*borrowed_areas.values()))
     prices = dict(neighbours.groupBy("planning_area").max("planning_area_mean").collect())
     price = F.col("planning_area_mean")
@@ -156,6 +162,13 @@ def borrow_area_prices(
     return features.withColumn("planning_area_mean", price)
 
 
+def training_tables(tables: Tables, settings: FeatureSettings) -> Tables:
+    """The tables with the priced listings that lookups and models are to learn from."""
+    if not settings.repair_training_rows:
+        return tables
+    return tables.with_table("listings", materialize(repair_or_remove(tables["listings"])))
+
+
 def training_features(tables: Tables, columns: Sequence[str] = ("*",)) -> DataFrame:
     """The features of the priced listings, for a single use. Fewer ``columns`` cost less."""
     lookups = Lookups.fit(tables, Outputs(tables.spark))
@@ -166,6 +179,7 @@ def fit_features(
     tables: Tables, store: Outputs, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The features of the priced listings. Their lookups and fallback means go to ``store``."""
+    tables = training_tables(tables, settings)
     lookups = Lookups.fit(tables, store, settings.needs_medians)
     features, means = _filled_features(tables, "listings", lookups, settings)
     store.numbers(FALLBACK_MEANS, means)
@@ -188,7 +202,8 @@ def _filled_features(
     columns: Sequence[str] = ("*",),
 ) -> tuple[DataFrame, dict[str, float | None]]:
     stations = shortest_station_distances(tables["station_distances"])
-    derived = derive_features(tables[source], tables["address_fixes"], stations, lookups, settings)
+    listings, fixes = tables.spread(source), tables["address_fixes"]
+    derived = derive_features(listings, fixes, stations, lookups, settings)
     features = materialize(derived.select(*columns))
     means = column_means(features, [name for name in MEAN_FILLED if name in features.columns])
     return fill_nulls(features, means), means
@@ -199,5 +214,6 @@ def min_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stations = shortest_station_distances(tables["station_distances"])
     matched = enrich(located_listings(tables), stations, "lat", "lng")
-    matched = materialize(matched.selectExpr("listing_id", "distance", "distance IS NULL AS imputed"))
-    return fill_nulls(matched, column_means(matched, ["distance"]))
+    distances = materialize(matched.select("listing_id", "distance"))
+    flagged = distances.withColumn("imputed", F.col("distance").isNull())
+    return fill_nulls(flagged, column_means(distances, ["distance"]))

@@ -41,7 +41,12 @@ def nearby_lookalikes(
     wanted = measured(with_location_cluster(viewed, locations), "cluster", *CENTRE)
     search = NeighbourSearch.over(offered, "listing_id", SIZE_AND_ROOMS, k, by=["cluster"])
     return search.join(wanted, "listing_id").selectExpr(
-        "listing_id AS viewed_id", "rank", "neighbour_id AS listing_id", "distance", "cluster", *CENTRE
+        "listing_id AS viewed_id",
+        "rank",
+        "neighbour_id AS listing_id",
+        "distance",
+        "cluster",
+        *CENTRE,
     )
 
 

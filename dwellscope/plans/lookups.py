@@ -124,10 +124,15 @@ def _by_group(listings: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def _group_medians(listings: DataFrame) -> DataFrame:
     keys = [*GROUP_KEY, "measure"]
-    values = _by_group(listings, GROUP_COLUMNS).unpivot(GROUP_KEY, ["price", "sqft"], "measure", "value")
-    medians = distribution(count_values(values, keys), keys).groupBy(*keys).agg(quantile(0.5).alias("median"))
-    wide = medians.groupBy(*GROUP_KEY).pivot("measure", ["price", "sqft"]).max("median")
-    return wide.toDF(*GROUP_KEY, "median_price", "median_sqft")
+    measures = ["price", "sqft"]
+    values = _by_group(listings, GROUP_COLUMNS).unpivot(GROUP_KEY, measures, "measure", "value")
+    return (
+        distribution(count_values(values, keys), keys)
+        .groupBy(*GROUP_KEY)
+        .pivot("measure", measures)
+        .agg(quantile(0.5))
+        .toDF(*GROUP_KEY, "median_price", "median_sqft")
+    )
 
 
 def fit_group_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

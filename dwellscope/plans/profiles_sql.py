@@ -29,9 +29,11 @@ FROM (SELECT *, row_count - non_null_count AS missing_count FROM ({TABLE_INFO}))
 WHERE missing_count > 0
 """
 
+# The row of nulls keeps every column in the result when the table is empty.
 _NUMBERS = f"""(
     FROM (SELECT built_year, num_beds, num_baths, size_sqft::DOUBLE AS size_sqft, total_num_units,
-                 lat, lng, elevation::DOUBLE AS elevation, price FROM {PRICED})
+                 lat, lng, elevation::DOUBLE AS elevation, price FROM {PRICED}
+          UNION ALL BY NAME SELECT NULL AS price)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))"""
 
 COLUMN_SUMMARIES = f"""

@@ -41,7 +41,7 @@ def find_problems(listings: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def collapse_reposts(listings: DataFrame) -> DataFrame:
-    """One row per distinct advert, under its lowest ``listing_id``, with its number of ``copies``."""
+    """One row per distinct advert, with its lowest ``listing_id`` and its number of ``copies``."""
     content = [name for name in listings.columns if name not in _POSTING_COLUMNS]
     return listings.groupBy(*content).agg(
         F.min("listing_id").alias("listing_id"), F.count("*").alias("copies")

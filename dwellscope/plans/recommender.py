@@ -45,7 +45,7 @@ CATALOG_COLUMNS = (
 def build_catalog(tables: Tables, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """The cleaned listings that can be put on a map, with the bands of their filled values."""
     lookups = fit_imputation(tables["listings"], Outputs(tables.spark))
-    cleaned = clean(tables["listings"], tables["address_fixes"], lookups, as_of_year)
+    cleaned = clean(tables.spread("listings"), tables["address_fixes"], lookups, as_of_year)
     return with_bands(cleaned.where(usable_point()), as_of_year).select(*CATALOG_COLUMNS)
 
 
@@ -65,9 +65,12 @@ class Recommender:
         """Build the catalogue and its location clusters."""
         points = located_listings(tables)
         catalog, locations = run_concurrently(
-            tables.spark, lambda: build_catalog(tables), lambda: fit_locations(points, WIDE_CLUSTERS)
+            tables.spark,
+            lambda: build_catalog(tables),
+            lambda: fit_locations(points, WIDE_CLUSTERS),
         )
-        return cls(materialize(catalog.withColumn("cluster", locations.cluster())), locations, wishes)
+        clustered = materialize(catalog.withColumn("cluster", locations.cluster()))
+        return cls(clustered, locations, wishes)
 
     def near_station(self, requests: DataFrame, k: int) -> DataFrame:
         """For each accepted request, the ``k`` best matches in the cluster of its station."""
@@ -99,8 +102,10 @@ class Recommender:
         preferred, remembered = run_concurrently(
             requests.sparkSession, lambda: self.near_station(requests, k), from_history
         )
-        offers = preferred.selectExpr("request_id", "listing_id", "sim_score", "'preference' AS origin")
-        offers = offers.union(remembered.selectExpr("request_id", "listing_id", "sim_score", "'history'"))
+        columns = ["request_id", "listing_id", "sim_score"]
+        offers = preferred.selectExpr(*columns, "'preference' AS origin").union(
+            remembered.selectExpr(*columns, "'history' AS origin")
+        )
         # On equal scores "preference" wins, as it sorts after "history".
         offer = F.struct(at_decimals("sim_score", SCORE_DECIMALS), "origin", "sim_score")
         pooled = (

@@ -70,7 +70,8 @@ class RuleBook:
         tokens = materialize(tokenize(features))
         frequent = FrequentItemsets.mine(tokens, thresholds.min_support, MAX_RULE_TOKENS)
         rules = frequent.rules(thresholds.min_confidence).where(F.col("lift") > thresholds.min_lift)
-        return cls(materialize(rules), tokens.select("listing_id", frequent.basket().alias("basket")))
+        baskets = tokens.select("listing_id", frequent.basket().alias("basket"))
+        return cls(materialize(rules), baskets)
 
     def readable(self) -> DataFrame:
         """The rules and their measures, with the left side as comma-separated text."""
@@ -146,4 +147,5 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each user's browsing triggers, to explain and suggest further traits."""
     tables = Tables(spark, data_dir)
-    return RuleBook.mine(training_features(tables, _TRAIT_COLUMNS)).triggered(tables["listing_views"])
+    book = RuleBook.mine(training_features(tables, _TRAIT_COLUMNS))
+    return book.triggered(tables["listing_views"])

@@ -13,7 +13,7 @@ MERCATOR_Y = "6378137 * asinh(tan(radians(lat)))"
 
 def finite_only(table: str, *columns: str) -> str:
     """The table with null in place of NaN and infinities."""
-    replaced = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in columns)
+    replaced = ", ".join(f"IF(isfinite({name}), {name}, NULL) AS {name}" for name in columns)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 

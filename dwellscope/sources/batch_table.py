@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dwellscope.sources.filesystem import find
+from dwellscope.sources.filesystem import MARK_COMPLETE, find
 from dwellscope.sources.schemas import LONG
 from dwellscope.sources.tables import literal_table
 
+SNAPSHOT_EVERY = 100
+
 
 class BatchTable:
     """Each batch is a folder ``batch=<n>`` that counts once Spark has marked it complete.
@@ -20,6 +22,8 @@ class BatchTable:
     Writing a batch again replaces it, so a replay after a failure neither loses nor repeats
     rows. With ``keys``, a row replaces the row with the same key in earlier batches, and an
     upsert costs as much as the rows that changed. A key may occur only once in a batch.
+    Every ``SNAPSHOT_EVERY``-th batch then holds the whole table, so that reading stays cheap and
+    the folders before it are no longer needed.
     """
 
     def __init__(
@@ -37,25 +41,38 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store ``rows`` as the given batch, by default the one after the last complete one."""
+        complete = self.batches()
         if batch is None:
-            batch = max(self.batches(), default=-1) + 1
-        writer = rows.select(*self.columns.names).write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(batch))
+            batch = max(complete, default=-1) + 1
+        rows = rows.select(*self.columns.names)
+        earlier = [number for number in complete if number < batch]
+        if earlier and self._is_snapshot(batch):
+            newest = rows.withColumn("batch", F.lit(batch))
+            rows = self._latest(self._scan(self._since_snapshot(earlier)).union(newest))
+        rows.write.mode("overwrite").options(**MARK_COMPLETE).parquet(self._path(batch))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        batches = self.batches()
+        batches = self._since_snapshot(self.batches())
         if not batches:
             return literal_table(self.spark, [], self.columns)
         if not self.keys or len(batches) == 1:
             return self._scan(batches).drop("batch")
-        # The first batch is usually a bulk load. It stays out of the window's shuffle.
-        first, changes = self._scan(batches[:1]), self._scan(batches[1:])
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        unchanged = first.join(changes, self.keys, "left_anti")
-        return unchanged.select(*self.columns.names).union(latest.select(*self.columns.names))
+        # The snapshot holds most rows, and stays out of the window's shuffle.
+        snapshot, changes = self._scan(batches[:1]), self._scan(batches[1:])
+        unchanged = snapshot.join(changes, self.keys, "left_anti")
+        return unchanged.select(*self.columns.names).union(self._latest(changes))
+
+    def _is_snapshot(self, batch: int) -> bool:
+        return bool(self.keys) and batch % SNAPSHOT_EVERY == 0
+
+    def _since_snapshot(self, batches: Sequence[int]) -> list[int]:
+        start = max(filter(self._is_snapshot, batches), default=0)
+        return [batch for batch in batches if batch >= start]
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+        return versions.withColumn("_age", age).where("_age = 1").select(*self.columns.names)
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"

@@ -12,6 +12,14 @@ from dwellscope.sources.schemas import TEXT
 # Unicode noncharacters and is never written: null is stored as an unquoted empty field.
 _UNUSED_NULL_SPELLING = chr(0xFDD0) + "null" + chr(0xFDD1)
 
+_READ_OPTIONS = {
+    "header": True,
+    "mode": "FAILFAST",
+    "multiLine": True,
+    "escape": '"',
+    "nullValue": _UNUSED_NULL_SPELLING,
+}
+
 
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write ``table`` as a folder of headed files, replacing those of an earlier run."""
@@ -29,16 +37,19 @@ def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
 
     Fields may hold line breaks, so one task reads one file. Large tables come as many files.
     """
-    return spark.read.csv(
-        path,
-        schema=columns,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        escape='"',
-        nullValue=_UNUSED_NULL_SPELLING,
-    )
+    return spark.read.csv(path, columns, enforceSchema=False, **_READ_OPTIONS)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Read those of ``columns`` that another tool's files hold, in whatever order.
+
+    Further columns are left out, such as the unnamed row number that pandas writes first.
+    """
+    header = spark.read.csv(path, **_READ_OPTIONS).schema
+    typed = StructType([columns[f.name] if f.name in columns.names else f for f in header])
+    # Spark can't check each file's header against the first one's if a name in it is empty.
+    rows = spark.read.csv(path, typed, enforceSchema="_c0" in header.names, **_READ_OPTIONS)
+    return rows.select(*(name for name in columns.names if name in header.names))
 
 
 def null_empty_text(table: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from dwellscope.concurrency import map_concurrently
 from dwellscope.sources.csv_files import read_csv, write_csv
-from dwellscope.sources.filesystem import exists
+from dwellscope.sources.filesystem import MARK_COMPLETE, exists
 from dwellscope.sources.schemas import DOUBLE, schema
 from dwellscope.sources.tables import literal_table
 from dwellscope.workspace import gather_if_tiny, scratch_path
@@ -42,7 +42,8 @@ class Outputs:
 
     def table(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Store a Parquet table, with a folder per value of ``split_by``, and read it back."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=split_by)
+        writer = rows.write.mode("overwrite").options(**MARK_COMPLETE)
+        writer.parquet(self.path(name), partitionBy=split_by)
         logger.info("Wrote %s", self.path(name))
         return self.read_table(name, rows.schema)
 
@@ -72,4 +73,6 @@ class Outputs:
 
     def reports(self, **reports: DataFrame) -> None:
         """Store tables meant for people as CSV under ``reports/<name>``."""
-        map_concurrently(self.spark, lambda name: self.csv(f"reports/{name}", reports[name]), reports)
+        map_concurrently(
+            self.spark, lambda name: self.csv(f"reports/{name}", reports[name]), reports
+        )

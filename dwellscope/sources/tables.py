@@ -12,9 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dwellscope.functions.numbers import finite
-from dwellscope.sources.csv_files import read_csv
+from dwellscope.sources.csv_files import read_csv_by_name
 from dwellscope.sources.filesystem import escape_glob, exists
 from dwellscope.sources.schemas import DOUBLE, INPUT_TABLES, check_schema
+from dwellscope.workspace import spread_if_unsplit
 
 LISTING_SOURCES = ("listings", "unpriced_listings")
 
@@ -38,10 +39,20 @@ class Tables:
             self._opened[name] = null_non_finite(table)
         return self._opened[name]
 
+    def spread(self, source: str) -> DataFrame:
+        """A listing table, ready for steps that do much work on each row."""
+        return spread_if_unsplit(self[source], "listing_id")
+
+    def with_table(self, name: str, rows: DataFrame) -> Tables:
+        """The same folder, with ``rows`` standing in for the table ``name``."""
+        changed = Tables(self.spark, self.folder)
+        changed._opened = self._opened | {name: rows}
+        return changed
+
     def _scan(self, name: str) -> DataFrame:
         parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
         if not exists(self.spark, parquet) and exists(self.spark, csv):
-            return read_csv(self.spark, csv, INPUT_TABLES[name])
+            return read_csv_by_name(self.spark, csv, INPUT_TABLES[name])
         return self.spark.read.parquet(parquet)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

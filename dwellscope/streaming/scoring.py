@@ -20,7 +20,7 @@ from dwellscope.plans.features import (
     shortest_station_distances,
 )
 from dwellscope.plans.lookups import Lookups, group_lookup
-from dwellscope.plans.pricing import FULL_BUDGET, MODELS, QUICK_BUDGET, Ensemble, TrainingSet
+from dwellscope.plans.pricing import FEW_FITS_BUDGET, FULL_BUDGET, MODELS, Ensemble, TrainingSet
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
 from dwellscope.streaming.sinks import CATCH_UP, Pace, append_stream
@@ -96,4 +96,4 @@ def run_price_scoring(
 
 def price_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every unpriced listing, streamed through a small saved model."""
-    return run_price_scoring(spark, data_dir, budget=QUICK_BUDGET)
+    return run_price_scoring(spark, data_dir, budget=FEW_FITS_BUDGET)

@@ -65,8 +65,7 @@ def process_stream(
 
 def _run(writer: DataStreamWriter, outputs: Outputs, name: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
-    query = writer.start()
+    query = writer.trigger(**trigger).start(checkpointLocation=outputs.path(f"checkpoints/{name}"))
     try:
         query.awaitTermination()
     finally:

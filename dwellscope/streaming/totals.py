@@ -20,8 +20,9 @@ def browsing_history_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each user's set of browsed listings up to date as views arrive."""
-    history = summarise_views(Tables(spark, input_dir).stream("listing_views", pace.files_per_batch))
-    return upsert_stream(history, HISTORY_KEY, Outputs(spark, output_dir), "browsing_history", pace)
+    tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
+    history = summarise_views(tables.stream("listing_views", pace.files_per_batch))
+    return upsert_stream(history, HISTORY_KEY, outputs, "browsing_history", pace)
 
 
 def group_lookups_stream(

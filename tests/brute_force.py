@@ -18,7 +18,9 @@ def position(lat, lng) -> np.ndarray:
     return normal * AXES**2 / np.linalg.norm(normal * AXES, axis=-1, keepdims=True)
 
 
-def walk(start: np.ndarray, towards: np.ndarray, metres: np.ndarray, steps: int = 3000) -> np.ndarray:
+def walk(
+    start: np.ndarray, towards: np.ndarray, metres: np.ndarray, steps: int = 3000
+) -> np.ndarray:
     """Where one arrives by going straight on the ellipsoid, by integrating the path's equation."""
 
     def rates(state: np.ndarray) -> np.ndarray:
@@ -59,7 +61,9 @@ def by_score(scores: Mapping[int, float]) -> list[tuple[int, float]]:
     return sorted(scores.items(), key=lambda entry: (-round(entry[1], 9), entry[0]))
 
 
-def most_similar(wish: Sequence, catalog: Mapping[int, Sequence], k: int) -> list[tuple[int, float]]:
+def most_similar(
+    wish: Sequence, catalog: Mapping[int, Sequence], k: int
+) -> list[tuple[int, float]]:
     return by_score({key: cosine(wish, row) for key, row in catalog.items()})[:k]
 
 
@@ -71,7 +75,9 @@ def pooled(wishes: Sequence[Sequence], catalog: Mapping[int, Sequence], k: int)
 
 def nearest(point: Sequence, others: Mapping[int, Sequence], k: int) -> list[tuple[int, float]]:
     gaps = distances(np.array([point], dtype=float), np.array(list(others.values()), dtype=float))
-    return sorted(zip(others, gaps[0].tolist()), key=lambda entry: (round(entry[1], 6), entry[0]))[:k]
+    return sorted(
+        zip(others, gaps[0].tolist()), key=lambda entry: (round(entry[1], 6), entry[0])
+    )[:k]
 
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -128,10 +134,14 @@ def ward(points: np.ndarray, clusters: int) -> tuple[set[frozenset[int]], list[f
     return groups, rises
 
 
-def dbscan(points: Mapping[int, Sequence], eps: float, min_points: int) -> dict[int, tuple[int, str]]:
+def dbscan(
+    points: Mapping[int, Sequence], eps: float, min_points: int
+) -> dict[int, tuple[int, str]]:
     """Each id's cluster and role."""
     ids, places = np.array(list(points)), np.array(list(points.values()), dtype=float)
-    near = {key: set(ids[row].tolist()) for key, row in zip(points, distances(places, places) <= eps)}
+    near = {
+        key: set(ids[row].tolist()) for key, row in zip(points, distances(places, places) <= eps)
+    }
     cores = {key for key in points if len(near[key]) >= min_points}
     clusters = {}
     for origin in sorted(cores):

@@ -58,7 +58,9 @@ def _is_close(found, wanted, tolerance: float) -> bool:
     return found == wanted
 
 
-def ranked_lists(rows: Iterable[Row], owner: str, item: str, measure: str) -> dict[int, list[tuple]]:
+def ranked_lists(
+    rows: Iterable[Row], owner: str, item: str, measure: str
+) -> dict[int, list[tuple]]:
     """Each owner's items and measures by ``rank``, which must count from 1 without gaps."""
     lists = defaultdict(list)
     for row in sorted(rows, key=lambda row: row["rank"]):

@@ -20,7 +20,7 @@ _AWKWARD_TEXT = ["", " padded ", 'a "quoted", \\ text', "two\r\nlines\r", "#1",
 _ODD_LISTING_VALUES = {
     "title": [*_AWKWARD_TEXT, "long " * 5000],
     "address": _AWKWARD_TEXT,
-    "property_type": ["", " \t", " Condo ", "HDB ٤ Rooms", "hdb 4 room\n", "Land Only"],
+    "property_type": ["", " \t", "\u2003Condo\u00a0", "HDB ٤ Rooms", "hdb 4 room\n", "Land Only"],
     "tenure": ["", "1", "Freehold", "😀" * 18, "eighteen letters.."],
     "built_year": [*_NOT_FINITE, 1923.0, 1983.0, 2022.0, 2022.5, 3000.0],
     "num_beds": [*_NOT_FINITE, 0.0, -0.0, 2.5, -2.0, 11.0],

@@ -64,7 +64,9 @@ def test_clusters_do_not_depend_on_row_order(spark, island, island_cloud):
 
 
 def test_an_empty_cluster_starts_anew(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_settle", lambda cells, centres: (np.array([[0.0, 0], [99, 99]]), 0))
+    monkeypatch.setattr(
+        kmeans, "_settle", lambda cells, centres: (np.array([[0.0, 0], [99, 99]]), 0)
+    )
     cloud = PointCloud.of(table_of(spark, [(0, 0), (0, 2), (8, 0), (8, 2)]), XY)
     assert kmeans.fit_kmeans(cloud, 2).centres.tolist() == [[0, 1], [8, 1]]
 
@@ -120,7 +122,9 @@ def test_components_of_long_chains_and_stars(spark, max_task_edges):
     groups = [chain, star, *zip(pairs[::2], pairs[1::2])]
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *groups[2:]]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), max_task_edges)
-    assert sorted(found.collect()) == sorted((node, min(group)) for group in groups for node in group)
+    assert sorted(found.collect()) == sorted(
+        (node, min(group)) for group in groups for node in group
+    )
 
 
 def dbscan_points() -> np.ndarray:
@@ -133,7 +137,10 @@ def dbscan_points() -> np.ndarray:
         random.uniform(-4, 4, (900, 2)),
         np.tile([1.0, 1.0], (400, 1)),
         np.column_stack([np.arange(0, 30, 0.25).repeat(2), np.full(240, 9.0)]),
-        *(np.vstack([arc, arc[1] / 0.04 * gap - arc]) + at for gap, at in ((0.329, 20), (0.331, 30))),
+        *(
+            np.vstack([arc, arc[1] / 0.04 * gap - arc]) + at
+            for gap, at in ((0.329, 20), (0.331, 30))
+        ),
         np.tile([1e18, -1e18], (3, 1)),
     ]
     return random.permutation(np.vstack(parts))

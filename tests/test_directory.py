@@ -9,8 +9,6 @@ from collections import Counter
 from datetime import datetime
 from html.parser import HTMLParser
 
-import pytest
-
 from dwellscope.jobs.facilities import directory_coverage_by_area, geocode_facility_directory
 from dwellscope.plans.cleaning import located_listings
 from dwellscope.plans.directory import entry_names, extract_facility_names, latest_answers
@@ -88,7 +86,9 @@ class EntryReader(HTMLParser):
 
 def test_awkward_pages(spark):
     pages = spark.createDataFrame(list(enumerate(PAGES)), "page_id long, html string")
-    expected = [(page, *entry) for page, names in enumerate(PAGES.values()) for entry in enumerate(names)]
+    expected = [
+        (page, *entry) for page, names in enumerate(PAGES.values()) for entry in enumerate(names)
+    ]
     assert sorted(entry_names(pages).collect()) == expected
 
 
@@ -105,7 +105,10 @@ def test_only_the_newest_proper_reply_counts(spark):
     early, late = datetime(2022, 9, 1), datetime(2022, 9, 2)
     rows = [(1, "tie", late, reply(("7", "8"))), (2, "tie", late, reply()), (3, "never", late, "{")]
     for number, body in enumerate(NEWER_REPLIES):
-        rows += [(200 + number, str(number), early, reply(("1", "2"))), (100 + number, str(number), late, body)]
+        rows += [
+            (200 + number, str(number), early, reply(("1", "2"))),
+            (100 + number, str(number), late, body),
+        ]
     answers = latest_answers(spark.createDataFrame(rows, INPUT_TABLES["geocoder_responses"]))
     expected = {str(number): answer for number, answer in enumerate(NEWER_REPLIES.values())}
     assert {row.name: row[1:] for row in answers.collect()} == expected | {"tie": MISSED}
@@ -114,8 +117,10 @@ def test_only_the_newest_proper_reply_counts(spark):
 def test_facility_list_and_its_coverage(spark, odd_dir, odd_tables, tmp_path):
     entries = geocode_facility_directory(spark, odd_dir, str(tmp_path)).collect()
     assert {entry.status for entry in entries} == {"found", "not_found", "unanswered"}
-    assert Counter(tuple(row.values()) for row in read_csv_folder(tmp_path / "facilities")) == Counter(
-        (entry.name, str(entry.lat or "Not Found"), str(entry.lng or "Not Found")) for entry in entries
+    written = Counter(tuple(row.values()) for row in read_csv_folder(tmp_path / "facilities"))
+    assert written == Counter(
+        (entry.name, str(entry.lat or "Not Found"), str(entry.lng or "Not Found"))
+        for entry in entries
     )
 
     sites = [brute_force.mercator(entry.lat, entry.lng) for entry in entries if entry.lat]

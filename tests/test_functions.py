@@ -27,7 +27,7 @@ def test_property_types(check):
         "hdb 4 room\n": "hdb 4 room",
         "hdb 4 room\r": "hdb",
         "12 rooms": "1",
-        " Land Only　": "landed",
+        "\u00a0Land Only\u3000": "landed",
         "Shophouse / shophouse": "walk-up / walk-up",
         "İKİZ ΟΙΚΟΣ": "İKİZ ΟΙΚΟΣ".lower(),
         " ": "",
@@ -49,7 +49,13 @@ def test_tenures(check):
 
 
 def test_bands_include_their_upper_edge(check):
-    cases = {0.0: None, 300_000.0: "Below 300K", 300_001.0: "300K-500K", 9e9: "Above 900K", None: None}
+    cases = {
+        0.0: None,
+        300_000.0: "Below 300K",
+        300_001.0: "300K-500K",
+        9e9: "Above 900K",
+        None: None,
+    }
     check(bands.PRICE_BANDS.of("value"), "double", cases)
 
 
@@ -58,7 +64,14 @@ def test_sales_types(check):
 
 
 def test_only_public_flats_have_a_lease_that_runs_out(check):
-    cases = {1923: None, 1983: "Below 60", 1984: "60-70", 2022: "90-99", 2023: "Non-HDB", None: None}
+    cases = {
+        1923: None,
+        1983: "Below 60",
+        1984: "60-70",
+        2022: "90-99",
+        2023: "Non-HDB",
+        None: None,
+    }
     check(bands.lease_band(F.lit("hdb"), "value", 2022), "int", cases)
     others = {"hdb executive": "Non-HDB", None: "Non-HDB"}
     check(bands.lease_band("value", F.lit(None), 2022), "string", others)

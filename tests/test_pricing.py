@@ -21,8 +21,6 @@ from dwellscope.sources.tables import Tables
 from dwellscope.streaming.scoring import price_scoring_stream
 from tests.comparison import read_csv_folder
 
-SMALL = Budget(trials=2, max_trees=4, max_depth=4)
-
 
 @pytest.fixture(scope="module")
 def features(spark, data_dir):
@@ -59,7 +57,9 @@ def report(folder: Path, name: str) -> pd.DataFrame:
 
 
 def assert_submitted(folder: Path, predictions: pd.DataFrame) -> None:
-    submitted = {int(r["Id"]): float(r["Predicted"]) for r in read_csv_folder(folder / "submission")}
+    submitted = {
+        int(r["Id"]): float(r["Predicted"]) for r in read_csv_folder(folder / "submission")
+    }
     assert submitted == dict(zip(predictions["listing_id"], predictions["predicted"]))
 
 
@@ -82,11 +82,12 @@ def test_holdout_prices_and_row_order_influence_no_prediction(features):
         }
     )
     spec = TreeSpec(trees=3, max_depth=4, learning_rate=0.5, row_share=0.7)
-    before, after = (
-        dict(pricing.holdout_predictions(pricing.TrainingSet.of(rows), spec).drop("split", "price").collect())
-        for rows in (features, tampered)
-    )
-    assert after == pytest.approx(before, rel=1e-9)
+
+    def predictions(rows) -> dict[int, float]:
+        predicted = pricing.holdout_predictions(pricing.TrainingSet.of(rows), spec)
+        return dict(predicted.select("listing_id", "predicted").collect())
+
+    assert predictions(tampered) == pytest.approx(predictions(features), rel=1e-9)
 
 
 def test_a_missing_input_or_label_is_an_error(features):
@@ -98,7 +99,9 @@ def test_a_missing_input_or_label_is_an_error(features):
 
 def test_baseline_ensemble(spark, exam, tmp_path):
     folder, mark = exam
-    job = submissions.run_baseline_ensemble(spark, folder, str(tmp_path), budget=pricing.QUICK_BUDGET)
+    job = submissions.run_baseline_ensemble(
+        spark, folder, str(tmp_path), budget=pricing.QUICK_BUDGET
+    )
     predictions = job.toPandas()
     models = predictions[list(pricing.MODELS)]
     assert mark(predictions) <= 0.6
@@ -111,16 +114,21 @@ def test_baseline_ensemble(spark, exam, tmp_path):
     errors = report(tmp_path, "cross_validation")
     assert len(errors) == 25
     for error in errors.itertuples():
-        own, others = rows["price"][rows["fold"] == error.fold], rows["price"][rows["fold"] != error.fold]
+        in_fold = rows["fold"] == error.fold
+        own, others = rows["price"][in_fold], rows["price"][~in_fold]
         assert error.row_count == len(own)
         assert error.baseline_rmse == pytest.approx(((own - others.mean()) ** 2).mean() ** 0.5)
-        assert error.mean_rmse == pytest.approx(errors["rmse"][errors["model"] == error.model].mean())
+        assert error.mean_rmse == pytest.approx(
+            errors["rmse"][errors["model"] == error.model].mean()
+        )
         assert 0 < error.mean_rmse <= 0.8 * errors["baseline_rmse"].mean()
 
 
 def test_tuned_ensemble(spark, exam, tmp_path):
     folder, mark = exam
-    predictions = submissions.run_tuned_ensemble(spark, folder, str(tmp_path), budget=SMALL).toPandas()
+    predictions = submissions.run_tuned_ensemble(
+        spark, folder, str(tmp_path), budget=pricing.QUICK_BUDGET
+    ).toPandas()
     assert mark(predictions) <= 0.6
     assert_submitted(tmp_path, predictions)
 
@@ -131,14 +139,16 @@ def test_tuned_ensemble(spark, exam, tmp_path):
         assert list(trials["trial"]) == [0, 1]
         assert list(trials.index[trials["is_best"]]) == [trials["mean_rmse"].idxmin()]
     assert len(report(tmp_path, "best_parameters")) == 5
-    assert set(report(tmp_path, "tuning").groupby(["model", "parameter"])["trial_count"].sum()) == {2}
+    effects = report(tmp_path, "tuning").groupby(["model", "parameter"])
+    assert set(effects["trial_count"].sum()) == {2}
     assert len(report(tmp_path, "feature_importance")) == 110
 
 
 def test_log_price_model(spark, exam, tmp_path):
     folder, mark = exam
-    job = submissions.run_log_price_model(spark, folder, str(tmp_path), budget=pricing.QUICK_BUDGET)
-    predictions = job.toPandas()
+    predictions = submissions.run_log_price_model(
+        spark, folder, str(tmp_path), budget=pricing.FEW_FITS_BUDGET
+    ).toPandas()
     assert mark(predictions) <= 0.6
     assert predictions["predicted"].equals(np.exp(predictions["log_prediction"]).round())
     assert_submitted(tmp_path, predictions)
@@ -167,7 +177,12 @@ def test_importances(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("errors", "expected"),
-    [([5, 4, 4, 4, 1], (2, 4)), ([5, 6, 4, 6, 3], (5, 5)), ([1, 2, 3], (1, 3)), ([2, 1, 3], (2, 3))],
+    [
+        ([5, 4, 4, 4, 1], (2, 4)),
+        ([5, 6, 4, 6, 3], (5, 5)),
+        ([1, 2, 3], (1, 3)),
+        ([2, 1, 3], (2, 3)),
+    ],
 )
 def test_stopping_point(errors, expected):
     assert stopping_point(errors, patience=2) == expected
@@ -181,8 +196,8 @@ def test_early_stopping_keeps_the_best_model(spark, data_dir, features, tmp_path
     assert list(curve.index[curve["is_best"]]) == [best]
 
     model = GBTRegressionModel.load(str(tmp_path / "model"))
-    with pricing.TrainingSet.of(features).holdout() as folds:
-        errors = [predict(model, rows, "p").agg(rmse("p", "label")).first()[0] for rows in folds.split(0)]
+    splits = pricing.TrainingSet.of(features).holdout().split(0)
+    errors = [predict(model, rows, "p").agg(rmse("p", "label")).first()[0] for rows in splits]
     assert model.getNumTrees == best
     assert errors == pytest.approx(list(curve.loc[best, ["train_rmse", "validation_rmse"]]))
 
@@ -191,10 +206,14 @@ def test_trials_are_repeatable_distinct_and_capped():
     base, space = pricing.MODELS["forest"], tuning.SEARCH_SPACES["forest"]
     trials = draw_trials(base, space, Budget(), "seed")
     assert len(set(trials)) == 20
-    assert trials == draw_trials(base, space, Budget(), "seed") != draw_trials(base, space, Budget(), "other")
-    assert all(getattr(trial, name) in options for trial in trials for name, options in space.items())
+    assert trials == draw_trials(base, space, Budget(), "seed")
+    assert trials != draw_trials(base, space, Budget(), "other")
+    assert all(
+        getattr(trial, name) in options for trial in trials for name, options in space.items()
+    )
     assert set(draw_trials(base, space, Budget(20, 5, 3), "seed")) == {
-        replace(base, trees=5, max_depth=3, feature_subset=subset) for subset in space["feature_subset"]
+        replace(base, trees=5, max_depth=3, feature_subset=subset)
+        for subset in space["feature_subset"]
     }
 
 

@@ -40,24 +40,30 @@ def requests(odd_dir, clusters) -> dict[int, dict]:
     """The requests with a known station, and that station's cluster."""
     centres = {row.cluster: (row.centre_lat, row.centre_lng) for row in clusters.values()}
     known = f"FROM search_requests JOIN ({REQUEST_STATIONS}) USING (request_id) WHERE status = 'ok'"
-    return {
-        row["request_id"]: row | {"cluster": brute_force.nearest((row["lat"], row["lng"]), centres, 1)[0][0]}
-        for row in run_sql(known, odd_dir).to_pylist()
-    }
+    rows = run_sql(known, odd_dir).to_pylist()
+    for row in rows:
+        [(row["cluster"], _)] = brute_force.nearest((row["lat"], row["lng"]), centres, 1)
+    return {row["request_id"]: row for row in rows}
 
 
-@pytest.fixture(scope="module")
-def by_preference(requests, attributes) -> dict[int, list]:
+def best_in_cluster(requests: dict, catalog, clusters: dict, wishes) -> dict[int, list]:
+    by_cluster = defaultdict(dict)
+    for row in catalog.to_pylist():
+        cluster = clusters[row["listing_id"]].cluster
+        by_cluster[cluster][row["listing_id"]] = (cluster, *(row[name] for name in wishes))
     return {
         key: brute_force.most_similar(
-            [request[name] for name in ("cluster", *WISHES)],
-            {listing: row for listing, row in attributes.items() if row[0] == request["cluster"]},
-            5,
+            [request[name] for name in ("cluster", *wishes)], by_cluster[request["cluster"]], 5
         )
         for key, request in requests.items()
     }
 
 
+@pytest.fixture(scope="module")
+def by_preference(requests, catalog, clusters) -> dict[int, list]:
+    return best_in_cluster(requests, catalog, clusters, WISHES)
+
+
 @pytest.fixture(scope="module")
 def by_history(odd_dir, attributes) -> dict[int, dict]:
     browsed = defaultdict(list)
@@ -85,6 +91,13 @@ def test_new_users(spark, odd_dir, requests, by_preference, tmp_path):
     assert sorted(int(row["request_id"]) for row in reported) == sorted(everyone - requests.keys())
 
 
+def test_rooms_can_be_left_out_of_the_comparison(spark, odd_dir, requests, catalog, clusters):
+    bands = ["sales_type", "price_cat", "size_cat", "lease_cat"]
+    rows = recommendations.new_user_recommendations(spark, odd_dir, wishes=bands).collect()
+    expected = best_in_cluster(requests, catalog, clusters, bands)
+    assert ranked_lists(rows, "request_id", "listing_id", "sim_score") == expected
+
+
 def test_history(spark, odd_dir, clusters, by_history):
     rows = recommender.history_recommendations(spark, odd_dir).collect()
     expected = {user: brute_force.by_score(scores) for user, scores in by_history.items()}
@@ -92,7 +105,9 @@ def test_history(spark, odd_dir, clusters, by_history):
     assert all(row.cluster == clusters[row.listing_id].cluster for row in rows)
 
 
-def test_hybrid(spark, odd_dir, catalog, clusters, requests, by_preference, by_history, at_any_size):
+def test_hybrid(
+    spark, odd_dir, catalog, clusters, requests, by_preference, by_history, at_any_size
+):
     stations = dict(zip(catalog["listing_id"].to_pylist(), catalog["nearest_mrt"].to_pylist()))
     expected = []
     for key, request in sorted(requests.items()):
@@ -127,5 +142,7 @@ def test_nearby_similar(spark, odd_dir, features_dir):
         for key, point in viewed.items()
         if offered[cluster]
     }
-    found = recommendations.nearby_similar_recommendations(spark, odd_dir, features_dir=features_dir)
+    found = recommendations.nearby_similar_recommendations(
+        spark, odd_dir, features_dir=features_dir
+    )
     assert ranked_lists(found.collect(), "viewed_id", "listing_id", "distance") == expected

@@ -31,7 +31,9 @@ def lumpy_points(count: int, seed: int) -> dict[int, tuple]:
 
 
 def table_of(spark, points: dict[int, tuple], columns: str):
-    return spark.createDataFrame([(key, *point) for key, point in points.items()], f"id long, {columns}")
+    return spark.createDataFrame(
+        [(key, *point) for key, point in points.items()], f"id long, {columns}"
+    )
 
 
 def point_table(spark, points: dict[int, tuple]):
@@ -89,12 +91,17 @@ def test_approximate_listing_graph_keeps_its_promise(spark, odd_dir):
     assert recall(approximate, exact) >= 0.9
 
 
+def place_table(spark, places: dict[int, tuple]):
+    return table_of(spark, places, "lat double, lng double")
+
+
 def scattered_places(count: int, seed: int) -> dict[int, tuple]:
-    """Most crowd around two hubs, one of them on the date line. Some repeat, and some are unusable."""
+    """Places around two hubs, one on the date line. Some repeat, and some are unusable."""
     chance = random.Random(seed)
     places = []
     for _ in range(count):
-        (lat, lng), spread = chance.choice([(1.3, 163.8), (-17.0, 180.0)]), chance.choice([0.002, 0.1])
+        lat, lng = chance.choice([(1.3, 163.8), (-17.0, 180.0)])
+        spread = chance.choice([0.002, 0.1])
         places.append((chance.gauss(lat, spread), (chance.gauss(lng, spread) + 180) % 360 - 180))
     places += [*places[:20], *ODD_POINTS[:3]]
     return dict(zip(chance.sample(range(10**6), len(places)), places))
@@ -105,29 +112,39 @@ def test_nearest_sites_are_exact(spark, at_any_size):
     anywhere = [(chance.uniform(-89, 89), chance.uniform(-180, 180)) for _ in range(60)]
     rows = scattered_places(150, seed=6) | dict(enumerate([*anywhere, *ODD_POINTS], start=10**6))
     places = scattered_places(600, seed=7)
-    sites = table_of(spark, places, "lat double, lng double").selectExpr("*", "IF(id % 5 = 0, 'a', 'b') kind")
-    found = with_nearest_sites(table_of(spark, rows, "lat double, lng double"), sites, "abc", "id", "id")
+    sites = place_table(spark, places).selectExpr("*", "IF(id % 5 = 0, 'a', 'b') AS kind")
+    found = with_nearest_sites(place_table(spark, rows), sites, ["a", "b", "c"], "id", "id")
 
     results = found.collect()
     assert sorted(row.id for row in results) == sorted(rows)
     assert all(row.nearest_c is None for row in results)
     for kind in "ab":
-        ids = [n for n in sorted(places) if (n % 5 == 0) == (kind == "a") and brute_force.is_usable(*places[n])]
+        ids = [
+            n
+            for n in sorted(places)
+            if (n % 5 == 0) == (kind == "a") and brute_force.is_usable(*places[n])
+        ]
         positions = brute_force.position(*np.array([places[n] for n in ids]).T)
         for row in results:
             nearest = row[f"nearest_{kind}"]
             if not brute_force.is_usable(row.lat, row.lng):
                 assert nearest is None
                 continue
-            metres = geodesic_metres(np.tile(brute_force.position(row.lat, row.lng), (len(ids), 1)), positions)
-            assert (nearest.site.id, nearest.metres) == (ids[metres.argmin()], pytest.approx(metres.min()))
+            metres = geodesic_metres(
+                np.tile(brute_force.position(row.lat, row.lng), (len(ids), 1)), positions
+            )
+            assert (nearest.site.id, nearest.metres) == (
+                ids[metres.argmin()], pytest.approx(metres.min())
+            )
 
 
 def test_facility_distances_are_exact(spark, at_any_size):
     rows, places = scattered_places(300, seed=8), scattered_places(300, seed=9)
-    tables = (table_of(spark, points, "lat double, lng double") for points in (rows, places))
+    tables = (place_table(spark, points) for points in (rows, places))
     found = with_facility_distance(*tables, radius=1500, spread_by=["id"])
-    sites = [brute_force.mercator(*place) for place in places.values() if brute_force.is_usable(*place)]
+    sites = [
+        brute_force.mercator(*place) for place in places.values() if brute_force.is_usable(*place)
+    ]
 
     def expected(point: tuple) -> float | None:
         if not brute_force.is_usable(*point):
@@ -141,12 +158,13 @@ def test_facility_distances_are_exact(spark, at_any_size):
 
 
 def test_the_edge_of_a_circle_is_outside(spark, at_any_size):
-    facility = table_of(spark, {0: (0.0, 0.0)}, "lat double, lng double")
-    rows = table_of(spark, {1: (0.0, 1.0), 2: (0.0, 0.999999)}, "lat double, lng double")
+    facility = place_table(spark, {0: (0.0, 0.0)})
+    rows = place_table(spark, {1: (0.0, 1.0), 2: (0.0, 0.999999)})
     edge = brute_force.mercator(0.0, 1.0)[0]
     found = with_facility_distance(rows, facility, edge, spread_by=["id"])
     assert [row.id for row in found.dropna().collect()] == [2]
-    assert with_facility_distance(rows, facility.limit(0), edge, spread_by=["id"]).dropna().isEmpty()
+    without_facilities = with_facility_distance(rows, facility.limit(0), edge, spread_by=["id"])
+    assert without_facilities.dropna().isEmpty()
 
 
 ATTRIBUTES = "a string, b double, c int, d string"
@@ -173,11 +191,9 @@ def test_pooled_scores_are_means_over_all_wishes(spark):
     search = SimilaritySearch.over(table_of(spark, catalog, ATTRIBUTES), "id", "abcd", k=4)
     owned = table_of(spark, wishes, ATTRIBUTES).selectExpr("*", "id % 60 AS owner")
     found = search.pool(owned, "owner").select("owner", "match_id", "sim_score").collect()
-    expected = [
-        (owner, key, pytest.approx(score))
-        for owner in range(60)
-        for key, score in sorted(
-            brute_force.pooled([w for n, w in wishes.items() if n % 60 == owner], catalog, 4).items()
-        )
-    ]
+    expected = []
+    for owner in range(60):
+        own_wishes = [wish for key, wish in wishes.items() if key % 60 == owner]
+        scores = brute_force.pooled(own_wishes, catalog, 4)
+        expected += [(owner, key, pytest.approx(scores[key])) for key in sorted(scores)]
     assert sorted(found) == expected

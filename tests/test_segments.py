@@ -121,7 +121,8 @@ def test_explained_variance(spark, odd_dir, components):
     centred, variances, _ = components
     found = segments.pca_explained_variance(spark, odd_dir).toPandas()
     assert list(found["variance_pct"]) == pytest.approx(100 * variances / variances.sum(), abs=1e-6)
-    assert found.iloc[-1][["component", "cumulative_pct", "row_count"]].tolist() == [23, 100, len(centred)]
+    last = found.iloc[-1]
+    assert (last.component, last.cumulative_pct, last.row_count) == (23, 100, len(centred))
 
 
 def test_loadings(spark, odd_dir, components):

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from dwellscope.plans.exchange import export_listings
+from dwellscope.sources import batch_table
 from dwellscope.sources.batch_table import BatchTable
 from dwellscope.sources.csv_files import read_csv, write_csv
 from dwellscope.sources.outputs import Outputs
@@ -32,8 +33,16 @@ def test_exported_listings_serve_as_input(spark, odd_tables, tmp_path):
     assert_same_rows(Tables(spark, tmp_path)["listings"].toArrow(), exported.toArrow())
 
 
+def test_csv_input_is_read_by_column_name(spark, tmp_path):
+    (tmp_path / "hospitals.csv").write_text(",lng,beds,name,lat\n0,2.5,90,NORTH,Not Found\n")
+    (tmp_path / "subzones.csv").write_text("population,name,area_size\n5,quay,1.5\n")
+    assert Tables(spark, tmp_path)["hospitals"].collect() == [("NORTH", "Not Found", "2.5")]
+    with pytest.raises(SchemaError, match="planning_area is missing"):
+        Tables(spark, tmp_path)["subzones"]
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", " x ", '"', '""', "\\", 'a\\"', "#", "\0", "﻿z", "", None]
+    texts = ["a\rb", "a\r\nb", "\n", " x ", '"', '""', "\\", 'a\\"', "#", "\0", "\ufeffz", "", None]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, None]
     columns = schema(text=TEXT, key=LONG, number=DOUBLE, last=TEXT)
     rows = [(text, 2**62 + n, numbers[n % 4], text) for n, text in enumerate(texts)]
@@ -84,6 +93,15 @@ def test_batches_upsert_and_can_be_replayed(spark, tmp_path):
     assert sorted(stored.read().collect()) == [(1, "a"), (2, "b"), (3, None)]
 
 
+def test_reading_starts_at_the_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "SNAPSHOT_EVERY", 2)
+    stored = BatchTable(spark, str(tmp_path), PAIRS, ["key"])
+    for batch in (0, 1, 2, 2, 3):
+        stored.write(literal_table(spark, [(batch, "own"), (9, str(batch))], PAIRS), batch)
+    assert sorted(stored.read().collect()) == [*((n, "own") for n in range(4)), (9, "3")]
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
 def test_a_half_written_batch_is_ignored_and_then_replaced(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), PAIRS)
     stored.write(literal_table(spark, [(1, "done")], PAIRS))

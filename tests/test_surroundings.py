@@ -34,12 +34,16 @@ def finder(sites, *columns: str):
 
 
 def amenity_finder(tables, kind: str, *columns: str):
-    return finder(tables["amenities"].where(f"kind = '{kind}'").orderBy("amenity_id").collect(), *columns)
+    return finder(
+        tables["amenities"].where(f"kind = '{kind}'").orderBy("amenity_id").collect(), *columns
+    )
 
 
 def test_amenity_features(spark, odd_dir, odd_tables, points, tmp_path):
     finders = [amenity_finder(odd_tables, "mrt", "code", "line")]
-    finders += [amenity_finder(odd_tables, kind, "amenity_id") for kind in surroundings.AMENITY_KINDS[1:]]
+    finders += [
+        amenity_finder(odd_tables, kind, "amenity_id") for kind in surroundings.AMENITY_KINDS[1:]
+    ]
     expected = [sum((find(points[key]) for find in finders), key) for key in sorted(points)]
     assert sorted(amenity_features(spark, odd_dir, str(tmp_path)).collect()) == expected
 
@@ -61,25 +65,37 @@ def test_distance_summary(spark, odd_dir, odd_tables, points):
 def test_nearest_directory_facility(spark, odd_dir, odd_tables, points):
     entries = geocode_entries(odd_tables["directory_pages"], odd_tables["geocoder_responses"])
     find = finder(entries.orderBy("name").collect(), "name")
-    expected = [(key, *find(point)[::-1]) for (source, key), point in points.items() if source == "listings"]
-    assert sorted(surroundings.nearest_directory_facility(spark, odd_dir).collect()) == sorted(expected)
+    expected = [
+        (key, *find(point)[::-1]) for (source, key), point in points.items() if source == "listings"
+    ]
+    found = surroundings.nearest_directory_facility(spark, odd_dir)
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_refreshed_stations_equal_a_rebuild(spark, odd_dir, odd_tables, points):
     find = amenity_finder(odd_tables, "mrt", "code")
-    own = {("listings", row.listing_id): (row.lat, row.lng) for row in odd_tables["listings"].collect()}
+    own = {
+        ("listings", row.listing_id): (row.lat, row.lng) for row in odd_tables["listings"].collect()
+    }
     actions = {key: "kept" if own[key] == points[key] else "updated" for key in own}
-    expected = [(*key, *find(points[key])[::-1], actions.get(key, "inserted")) for key in sorted(points)]
+    expected = [
+        (*key, *find(points[key])[::-1], actions.get(key, "inserted")) for key in sorted(points)
+    ]
     assert "updated" in actions.values()
     assert sorted(surroundings.nearest_station_refresh(spark, odd_dir).collect()) == expected
 
 
 def test_a_refresh_writes_only_what_changed(spark, odd_tables, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), surroundings.STATION_TABLE, surroundings.STATION_TABLE_KEY)
+    stored = BatchTable(
+        spark, str(tmp_path), surroundings.STATION_TABLE, surroundings.STATION_TABLE_KEY
+    )
     first = [("a", 1, 1.3, 163.7), ("a", 2, 1.3, 163.8), ("a", 3, None, None)]
     later = [first[0], ("a", 2, 1.4, 163.9), first[2], ("b", 1, 1.3, 163.7)]
     for rows in (first, later, later):
-        listings = spark.createDataFrame(rows, "source string, listing_id long, lat double, lng double")
+        listings = spark.createDataFrame(
+            rows, "source string, listing_id long, lat double, lng double"
+        )
         surroundings.refresh_stations(stored, listings, odd_tables["amenities"])
     assert [spark.read.parquet(f"{tmp_path}/batch={n}").count() for n in range(3)] == [3, 2, 0]
-    assert [row.action for row in sorted(stored.read().collect())] == ["kept", "updated", "kept", "inserted"]
+    actions = [row.action for row in sorted(stored.read().collect())]
+    assert actions == ["kept", "updated", "kept", "inserted"]

@@ -67,7 +67,9 @@ def test_positions_follow_the_order(spark, at_any_size):
 
 
 def test_columns_without_values_keep_their_row(spark):
-    table = spark.createDataFrame([(None, 0.1, 1.0), (None, 0.1, None)], "a double, b double, c double")
+    table = spark.createDataFrame(
+        [(None, 0.1, 1.0), (None, 0.1, None)], "a double, b double, c double"
+    )
     assert sorted(profiling.describe(table, table.columns).collect()) == [
         ("a", 0, *[None] * 7),
         ("b", 2, 0.1, 0.0, *[0.1] * 5),
@@ -79,8 +81,13 @@ def test_columns_without_values_keep_their_row(spark):
 
 
 def test_a_feature_that_fixes_the_label_has_all_its_information(spark):
-    table = spark.range(1000).selectExpr("double(id) AS label", "-double(id) AS same", "id % 2 AS coin")
-    scores = {row.feature: row.mi for row in mutual_information(table, ["same", "coin"], "label").collect()}
+    table = spark.range(1000).selectExpr(
+        "double(id) AS label", "-double(id) AS same", "id % 2 AS coin"
+    )
+    scores = {
+        row.feature: row.mi
+        for row in mutual_information(table, ["same", "coin"], "label").collect()
+    }
     assert scores == {"same": round(math.log(10), 6), "coin": 0}
 
 
@@ -109,13 +116,14 @@ def test_a_vocabulary_that_is_too_large_is_refused(spark, monkeypatch):
 
 
 def test_out_of_fold_means_use_only_other_folds(spark, odd_dir, odd_tables):
-    rows = out_of_fold_price_encoding(spark, odd_dir).join(odd_tables["listings"], "listing_id").collect()
+    encoded = out_of_fold_price_encoding(spark, odd_dir)
+    rows = encoded.join(odd_tables["listings"], "listing_id").toArrow().to_pylist()
     folds = dict(assign_splits(spark, odd_dir).select("listing_id", "fold").collect())
-    assert {row.listing_id: row.fold for row in rows} == folds
-    rows = [row.asDict() for row in rows]
+    assert {row["listing_id"]: row["fold"] for row in rows} == folds
+    keys = {"planning_area_mean": "planning_area", "mean_subzone_price": "subzone"}
     for row in rows:
         donors = [r for r in rows if r["fold"] != row["fold"] and r["price"] is not None]
-        for name, key in {"planning_area_mean": "planning_area", "mean_subzone_price": "subzone"}.items():
+        for name, key in keys.items():
             peers = [r for r in donors if row[key] is not None and r[key] == row[key]]
             assert row[name] == pytest.approx(fmean(r["price"] for r in peers or donors))
 
