@@ -119,6 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="dwellscope", description="Property-listing analytics.")
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
@@ -158,5 +161,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dwellscope").setLevel(logging.INFO)
-    with build_session(arguments.master) as spark:
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    with build_session(arguments.master, settings) as spark:
         run_job(spark, arguments).show()

@@ -27,7 +27,8 @@ _THREE_DIGIT_LEASE_LENGTH = len("999-year leasehold")
 
 def normal_property_type(text: ColumnOrName) -> Column:
     """Lower case without a room count or edge white space: ``HDB 4 Rooms`` gives ``hdb``."""
-    text = F.regexp_replace(F.lower(text), _ROOM_COUNT, "")
+    text = F.lower(text)
+    text = F.when(text.contains(" room"), F.regexp_replace(text, _ROOM_COUNT, "")).otherwise(text)
     text = F.regexp_replace(text, _EDGE_WHITE_SPACE, "")
     for rare, common in TYPE_SYNONYMS.items():
         text = F.replace(text, F.lit(rare), F.lit(common))

@@ -41,12 +41,12 @@ def hybrid_recommendations(
     station is unknown.
     """
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
-    recommender, requests = _recommender_and_requests(tables, outputs, wishes)
+    recommender, requests = _recommender_and_requests(tables, outputs, k, wishes)
     amenities = tables["amenities"]
     catalog, lists = run_concurrently(
         spark,
         lambda: outputs.table("catalog", with_nearest_station(recommender.catalog, amenities)),
-        lambda: recommender.hybrid(requests, tables["listing_views"], k),
+        lambda: recommender.hybrid(requests, tables["listing_views"]),
     )
     details = catalog.selectExpr("listing_id", "cluster AS listing_cluster", "nearest_mrt")
     answers = join_lookup(lists, details, ["listing_id"], spread_by=["request_id"]).select(
@@ -75,8 +75,8 @@ def new_user_recommendations(
     Writes the ``new_user_recommendations``, and reports the requests whose station is unknown.
     """
     outputs = Outputs(spark, output_dir)
-    recommender, requests = _recommender_and_requests(Tables(spark, input_dir), outputs, wishes)
-    return outputs.table("new_user_recommendations", recommender.near_station(requests, k))
+    recommender, requests = _recommender_and_requests(Tables(spark, input_dir), outputs, k, wishes)
+    return outputs.table("new_user_recommendations", recommender.near_station(requests))
 
 
 def nearby_similar_recommendations(
@@ -114,7 +114,7 @@ def rule_recommendations(
 
 
 def _recommender_and_requests(
-    tables: Tables, outputs: Outputs, wishes: Sequence[str]
+    tables: Tables, outputs: Outputs, k: int, wishes: Sequence[str]
 ) -> tuple[Recommender, DataFrame]:
     def check_requests() -> DataFrame:
         requests = distinct_requests(tables["search_requests"])
@@ -123,6 +123,6 @@ def _recommender_and_requests(
         return accepted(resolved)
 
     recommender, requests = run_concurrently(
-        tables.spark, lambda: Recommender.fit(tables, wishes), check_requests
+        tables.spark, lambda: Recommender.fit(tables, k, wishes), check_requests
     )
     return recommender, requests

@@ -12,13 +12,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellscope.operators.joins import salted_join
 from dwellscope.operators.ranking import with_position
-from dwellscope.session import shuffle_partitions
+from dwellscope.sizing import spread_for_growth
 from dwellscope.workspace import materialize
 
 BLOCK_SIZE = 16
@@ -90,22 +91,23 @@ class BlockIndex:
         With ``shrink`` below 1 the search is approximate: it is complete only up to the
         distance in the result's column ``searched``.
         """
-        keys = [*self.by, *self.axes]
+        keys, spans = [*self.by, *self.axes], self._spans()
+        distinct = queries.select(*keys).distinct().withColumn("_query", F.xxhash64(*keys))
+        top_block = F.expr(f"explode(sequence(0L, {self.size // spans[0]}L))")
         # One partitioning, by a hash of the query, serves the windows of all levels.
-        pairs = (
-            queries.select(*keys)
-            .distinct()
-            .withColumns({"_query": F.xxhash64(*keys), "block": F.lit(0), "_reach": F.lit(within)})
-            .repartition(shuffle_partitions(queries.sparkSession), "_query")
-        )
+        pairs = spread_for_growth(distinct, "_query")
+        pairs = pairs.withColumns({"_reach": F.lit(within), "block": top_block})
+
         reach = F.least("_reach", F.min("enough").over(Window.partitionBy(*self.query_key)))
         searched = F.col("_reach") * shrink
         may_matter = F.col("distance") <= searched * (1 + _RELATIVE_SLACK) + _ABSOLUTE_SLACK
         may_matter |= F.col("enough") <= F.col("_reach")
 
-        for span in self._spans():
-            opened = pairs.selectExpr(*self.query_key, "_reach", "bigint(block) AS parent")
-            pairs = self._join_members(opened, span)
+        for span in spans:
+            # A query meets the top blocks themselves, and then the members of those it kept.
+            link = "block" if span == spans[0] else "parent"
+            opened = pairs.selectExpr(*self.query_key, "_reach", f"block AS {link}")
+            pairs = self._join_blocks(opened, span, link)
             for bound in bounds:
                 pairs = bound(pairs).withColumn("_reach", reach).where(may_matter)
         payload = [name for name in self.points.columns if name not in (*keys, "position")]
@@ -118,13 +120,23 @@ class BlockIndex:
             spans.insert(0, spans[0] * BLOCK_SIZE)
         return spans
 
-    def _join_members(self, opened: DataFrame, span: int) -> DataFrame:
-        keys = [*self.by, "parent"]
+    def _join_blocks(self, opened: DataFrame, span: int, link: str) -> DataFrame:
+        keys = [*self.by, link]
         blocks = self._blocks(span).withColumn("parent", F.expr(f"block DIV {BLOCK_SIZE}"))
-        if self.size / span <= MAX_BROADCAST_BLOCKS:
+        if self._fits_broadcast(span):
             return opened.join(F.broadcast(blocks), keys)
         return salted_join(materialize(opened), blocks, keys, "inner", spread_by=self.axes)
 
+    def _fits_broadcast(self, span: int) -> bool:
+        if self.size <= MAX_BROADCAST_BLOCKS:
+            return True
+        # A block that reaches over several groups has a row for each.
+        return self.size // span + self._group_count <= MAX_BROADCAST_BLOCKS
+
+    @cached_property
+    def _group_count(self) -> int:
+        return self.points.select(*self.by).distinct().count()
+
     def _blocks(self, span: int) -> DataFrame:
         if span == 1:
             corners = [f"{a} AS {side}_{a}" for side in ("low", "high", "at") for a in self.axes]

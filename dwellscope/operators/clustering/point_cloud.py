@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellscope.functions.columns import ColumnOrName
-from dwellscope.session import partitions_for
+from dwellscope.sizing import partitions_for
 from dwellscope.workspace import materialize
 
 # With at most this many distinct points, each is a cell of its own.

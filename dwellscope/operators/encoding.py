@@ -66,24 +66,22 @@ def means_without_each_fold(
     the mean ``label`` of the row's group outside fold ``f``. Where the key is null, or has no
     label there, the entry is the mean of all rows outside that fold.
     """
-    everyone = "_everyone"
-    table = table.withColumn(everyone, F.lit(""))
+    keys = list(encodings.values())
     outside = ", ".join(f"avg(IF(fold != {fold}, `{label}`, NULL))" for fold in range(folds))
     means = materialize(
-        table.unpivot(["fold", label], [everyone, *encodings.values()], "key_column", "key")
-        .dropna()
-        .groupBy("key_column", "key")
-        .agg(F.expr(f"array({outside})").alias("means"))
+        table.groupingSets([[], *([key] for key in keys)], *keys).agg(
+            F.expr(f"array({outside})").alias("means"),
+            (F.bit_count(F.grouping_id()) == len(keys)).alias("is_overall"),
+        )
     )
-    for name, key in {"_overall": everyone, **encodings}.items():
-        lookup = means.where(F.col("key_column") == key).select("key", "means").toDF(key, name)
-        table = join_lookup(table.drop(name), lookup, [key], spread_by=[id_column])
-
-    def filled(name: str) -> Column:
-        entries = (f"coalesce(`{name}`[{fold}], _overall[{fold}])" for fold in range(folds))
-        return F.expr(f"array({', '.join(entries)})")
-
-    return table.withColumns({name: filled(name) for name in encodings}).drop(everyone, "_overall")
+    overall = means.where("is_overall").first()
+    fallbacks = overall.means if overall else [None] * folds
+    for name, key in encodings.items():
+        lookup = means.select(key, "means").dropna()
+        entries = (F.coalesce(F.col("means")[f], F.lit(mean)) for f, mean in enumerate(fallbacks))
+        table = join_lookup(table, lookup, [key], spread_by=[id_column])
+        table = table.withColumn(name, F.array(*entries)).drop("means")
+    return table
 
 
 def column_means(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

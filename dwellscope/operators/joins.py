@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellscope.session import shuffle_partitions
-from dwellscope.workspace import stored_bytes
+from dwellscope.sizing import shuffle_partitions, stored_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_SALTED_KEYS = 2000

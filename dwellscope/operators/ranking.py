@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dwellscope.functions.columns import ColumnOrName
-from dwellscope.workspace import is_tiny, materialize
+from dwellscope.sizing import is_tiny
+from dwellscope.workspace import materialize
 
 # Spark's increasing ids hold the partition above this bit, and the row within it below.
 _PARTITION_SHIFT = 33

@@ -11,7 +11,7 @@ rank before it in the list as well.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,44 +19,71 @@ from pyspark.sql import functions as F
 from dwellscope.functions.numbers import at_decimals
 from dwellscope.operators.joins import join_lookup
 from dwellscope.operators.ranking import lowest_ids, top_k
-from dwellscope.session import shuffle_partitions
+from dwellscope.sizing import spread_for_growth
 from dwellscope.workspace import materialize
 
 # Scores that agree to this many decimals tie, and the lowest id wins.
 SCORE_DECIMALS = 9
 
+# With its hash in front, a profile is cheap to partition and sort by.
+_PROFILE_KEY = ["_hash", "profile"]
 
-def best_first(score: str = "sim_score") -> Column:
-    """The sort order of similarity scores."""
-    return at_decimals(score, SCORE_DECIMALS).desc()
+
+def best_first() -> Column:
+    """The sort order of ``sim_score``."""
+    return at_decimals("sim_score", SCORE_DECIMALS).desc()
 
 
 @dataclass(frozen=True)
 class SimilaritySearch:
-    """The ``k`` most similar rows of a catalogue for any wish.
+    """The ``k`` most similar rows of a catalogue for any wish, which has the same attributes.
 
-    A wish has the catalogue's ``attributes``. It is only offered rows that equal it in the
-    ``required`` ones, which count towards the score like the others.
+    ``profiles`` holds each profile with its ``k`` lowest ids, and is keyed by the lowest one.
+    ``shelves`` holds each subset with the best profiles that are filed under it.
     """
 
     profiles: DataFrame
+    shelves: DataFrame
     attributes: Sequence[str]
+    profile: Column
     k: int
     required: Sequence[str] = ()
 
     @classmethod
     def over(
-        cls,
-        catalog: DataFrame,
-        id_column: str,
-        attributes: Sequence[str],
-        k: int,
-        required: Sequence[str] = (),
+        cls, catalog: DataFrame, id_column: str, attributes: Sequence[str], k: int
     ) -> SimilaritySearch:
-        """Reduce ``catalog`` to its profiles, each with the ``k`` ids that can be offered."""
-        profiles = lowest_ids(catalog, attributes, id_column, k)
-        profiles = profiles.select(F.struct(*attributes).alias("profile"), "ids", "first_id")
-        return cls(materialize(profiles), attributes, k, required)
+        """Index ``catalog``. The index grows with its distinct profiles, not with its rows."""
+        profile = _profile_of(catalog, attributes)
+        profiled = catalog.select(id_column, profile).withColumn("_hash", F.xxhash64("profile"))
+        profiles = materialize(lowest_ids(profiled, _PROFILE_KEY, id_column, k).drop("_hash"))
+
+        filed = _subsets(profiles.withColumn("size", F.size("ids")), attributes).selectExpr(
+            "xxhash64(subset) AS shelf",
+            "subset",
+            # Fewer attributes give a higher score, unless nothing is shared and all scores are 0.
+            "IF(shared > 0, filled, 1) AS filled",
+            "first_id",
+            "size",
+        )
+        shelves = (
+            top_k(filed, ["shelf", "subset"], ["filled", "first_id"], k)
+            .groupBy("shelf", "subset")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("filled", "first_id"))).alias("offers"),
+                F.sum("size").alias("offered_rows"),
+            )
+        )
+        return cls(profiles, materialize(shelves.drop("shelf")), attributes, profile, k)
+
+    def narrowed(self, k: int, required: Sequence[str] = ()) -> SimilaritySearch:
+        """This search for shorter lists, of rows that equal the wish in ``required`` attributes.
+
+        Those attributes count towards the score like the others.
+        """
+        if k > self.k:
+            raise ValueError(f"The index holds lists of {self.k}, not of {k}.")
+        return replace(self, k=k, required=required)
 
     def join(self, wishes: DataFrame, id_column: str) -> DataFrame:
         """Add ``rank``, ``match_id`` and ``sim_score``, with a row per wish and match."""
@@ -70,34 +97,39 @@ class SimilaritySearch:
     def pool(self, wishes: DataFrame, owner: str) -> DataFrame:
         """Unite the lists of each owner's wishes, scored by mean similarity to all of them.
 
-        Returns ``owner``, ``match_id``, the match's attributes and ``sim_score``. The mean of
+        Returns ``owner``, ``match_id``, the match's ``profile`` and ``sim_score``. The mean of
         cosines is one dot product with the mean of the wishes' unit vectors, so an owner with
         many wishes costs in proportion to them and not to their square.
         """
-        wished = materialize(wishes.groupBy(owner, self._profile()).count())
+        wished = materialize(wishes.groupBy(owner, self.profile).count())
         # A list takes a profile's ids from the lowest up, so a count says which were taken.
-        matches = self._matches(wished)
-        taken = matches.groupBy("profile", "first_id").agg(F.count("*").alias("taken"))
+        taken = self._matches(wished).groupBy(*_PROFILE_KEY, "first_id").count()
+        taken = materialize(taken.selectExpr("profile", "first_id", "count AS taken"))
+
+        # However many wishes an owner has, they are down to one row per profile by now.
+        wished = spread_for_growth(wished, owner)
         picks = (
-            join_lookup(wished, materialize(taken), ["profile"], "inner", spread_by=[owner])
+            join_lookup(wished, taken, ["profile"], "inner", spread_by=[owner])
             .groupBy(owner, "first_id")
             .agg(F.max("taken").alias("taken"))
         )
         picks = join_lookup(picks, self.profiles, ["first_id"], "inner", spread_by=[owner])
         dot_product = sum(F.coalesce(F.col("taste")[key], F.lit(0.0)) for key in self._entries())
-        score = F.coalesce(F.try_divide(dot_product, F.sqrt(self._filled())), F.lit(0.0))
-        tastes = self._tastes(wished, owner)
-        scored = picks.join(tastes, owner, "left").withColumn("sim_score", score)
+        score = F.try_divide(dot_product, F.sqrt(_filled(self.attributes)))
+        scored = picks.join(self._tastes(wished, owner), owner, "left").withColumn(
+            "sim_score", F.coalesce(score, F.lit(0.0))
+        )
         match_id = F.explode(F.slice("ids", 1, F.col("taken"))).alias("match_id")
-        return scored.select(owner, match_id, "profile.*", "sim_score")
+        return scored.select(owner, match_id, "profile", "sim_score")
 
     def _row_per_match(self, wishes: DataFrame, id_column: str, matches: Column) -> DataFrame:
-        profiled = wishes.select("*", self._profile())
+        profiled = wishes.select("*", self.profile)
         entry = F.struct("rank", "match_id", "sim_score")
         lists = materialize(
             self._matches(profiled)
-            .groupBy("profile")
+            .groupBy(*_PROFILE_KEY)
             .agg(F.sort_array(F.collect_list(entry)).alias("matches"))
+            .drop("_hash")
         )
         listed = join_lookup(profiled, lists, ["profile"], "inner", spread_by=[id_column])
         return listed.select("*", F.posexplode(matches).alias("_place", "_match")).select(
@@ -109,45 +141,36 @@ class SimilaritySearch:
 
     def _matches(self, profiled: DataFrame) -> DataFrame:
         """The ranked matches of each distinct ``profile``, with the ``first_id`` of their own."""
-        filed = self._subsets(self.profiles).select("subset", "shared", "filled", "first_id")
-        # Fewer attributes give a higher score, unless nothing is shared and all scores are 0.
-        merit = F.when(F.col("shared") > 0, F.col("filled"))
-        best = top_k(filed, [F.xxhash64("subset"), "subset"], [merit, "first_id"], self.k)
-        best = best.select("subset", "first_id", F.col("filled").alias("match_filled"))
 
-        cosine = F.try_divide("shared", F.sqrt(F.col("filled") * F.col("match_filled")))
+        def score(offer: Column) -> Column:
+            cosine = F.col("shared") / F.sqrt(F.col("filled") * offer["filled"])
+            return F.when(F.col("shared") > 0, cosine).otherwise(0.0)
+
+        sought = _subsets(profiled.select("profile").distinct(), self.attributes, self.required)
+        found = join_lookup(sought, self.shelves, ["subset"], "inner", spread_by=["_hash"])
+        # A shelf that could fill a list alone sets a score that other shelves have to reach.
+        worst = F.when(F.col("offered_rows") >= self.k, score(F.element_at("offers", -1)))
+        bar = F.coalesce(F.max(worst).over(Window.partitionBy(*_PROFILE_KEY)), F.lit(0.0))
         scores = (
-            self._subsets(profiled.select("profile").distinct())
-            .join(best, "subset")
-            .groupBy("profile", "first_id")
-            .agg(F.coalesce(F.max(cosine), F.lit(0.0)).alias("sim_score"))
-        )
-        leaders = top_k(scores, ["profile"], [best_first(), "first_id"], self.k)
-        members = self.profiles.select("first_id", F.explode("ids").alias("match_id"))
-        rows = leaders.join(members, "first_id")
-        return top_k(rows, ["profile"], [best_first(), "match_id"], self.k, rank="rank")
-
-    def _subsets(self, profiles: DataFrame) -> DataFrame:
-        """A row per profile and ``subset`` of its values that holds the required ones."""
-        bits = {name: 1 << place for place, name in enumerate(self.attributes)}
-        required = sum(bits[name] for name in self.required)
-        masks = [str(mask) for mask in range(1 << len(bits)) if mask & required == required]
-        absent = " + ".join(f"IF(profile.`{n}` IS NULL, {bit}, 0)" for n, bit in bits.items())
-        values = (f"IF(mask & {bit} > 0, profile.`{n}`, NULL) AS `{n}`" for n, bit in bits.items())
-        return (
-            profiles.repartition(shuffle_partitions(profiles.sparkSession), F.xxhash64("profile"))
-            .withColumn("filled", self._filled())
-            .selectExpr("*", f"explode(array({', '.join(masks)})) AS mask")
-            .where(f"mask & ({absent}) = 0")
-            .selectExpr("*", f"struct({', '.join(values)}) AS subset", "bit_count(mask) AS shared")
+            found.withColumn("bar", bar - 10.0**-SCORE_DECIMALS)
+            .where(score(F.element_at("offers", 1)) >= F.col("bar"))
+            .withColumn("offer", F.explode("offers"))
+            .groupBy(*_PROFILE_KEY, "offer.first_id")
+            .agg(F.max(score(F.col("offer"))).alias("sim_score"))
         )
+        leaders = top_k(scores, _PROFILE_KEY, [best_first(), "first_id"], self.k)
+        members = self.profiles.drop("profile")
+        rows = join_lookup(leaders, members, ["first_id"], "inner", spread_by=["_hash"])
+        rows = rows.withColumn("match_id", F.explode("ids")).drop("ids")
+        return top_k(rows, _PROFILE_KEY, [best_first(), "match_id"], self.k, rank="rank")
 
     def _tastes(self, wished: DataFrame, owner: str) -> DataFrame:
         """Each owner's mean unit vector, as a map with one entry per attribute value."""
         share = F.col("count") / F.sum("count").over(Window.partitionBy(owner))
-        weighted = wished.withColumn("weight", F.try_divide(share, F.sqrt(self._filled())))
+        weight = F.try_divide(share, F.sqrt(_filled(self.attributes)))
         return (
-            weighted.select(owner, "weight", F.explode(F.array(*self._entries())).alias("entry"))
+            wished.withColumn("weight", weight)
+            .select(owner, "weight", F.explode(F.array(*self._entries())).alias("entry"))
             .dropna()
             .groupBy(owner, "entry")
             .agg(F.sum("weight").alias("weight"))
@@ -155,16 +178,45 @@ class SimilaritySearch:
             .agg(F.map_from_entries(F.collect_list(F.struct("entry", "weight"))).alias("taste"))
         )
 
-    def _profile(self) -> Column:
-        profile = F.struct(*self.attributes).cast(self.profiles.schema["profile"].dataType)
-        return profile.alias("profile")
-
-    def _filled(self) -> Column:
-        return F.expr(" + ".join(f"int(profile.`{name}` IS NOT NULL)" for name in self.attributes))
-
     def _entries(self) -> list[Column]:
         """The name of the one-hot entry that each attribute sets; null for a null attribute."""
         return [
             F.expr(f"concat('{place}=', profile.`{name}`)")
             for place, name in enumerate(self.attributes)
         ]
+
+
+def _profile_of(catalog: DataFrame, attributes: Sequence[str]) -> Column:
+    """The attributes as a struct. Doubles become text, or Spark would rebuild it to compare it."""
+    types = dict(catalog.dtypes)
+    # Adding 0 turns -0.0 into 0.0.
+    fields = (
+        f"string(`{name}` + 0D) AS `{name}`" if types[name] == "double" else f"`{name}`"
+        for name in attributes
+    )
+    return F.expr(f"struct({', '.join(fields)})").alias("profile")
+
+
+def _subsets(
+    profiles: DataFrame, attributes: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
+    """A row per profile and ``subset`` of its values that holds the ``required`` ones.
+
+    ``filled`` counts the profile's values, and ``shared`` those in the subset.
+    """
+    bits = {name: 1 << place for place, name in enumerate(attributes)}
+    needed = sum(bits[name] for name in required)
+    masks = [str(mask) for mask in range(1 << len(bits)) if mask & needed == needed]
+    absent = " + ".join(f"IF(profile.`{n}` IS NULL, {bit}, 0)" for n, bit in bits.items())
+    values = (f"IF(mask & {bit} > 0, profile.`{n}`, NULL) AS `{n}`" for n, bit in bits.items())
+    return (
+        spread_for_growth(profiles.withColumn("_hash", F.xxhash64("profile")), "_hash")
+        .withColumn("filled", _filled(attributes))
+        .selectExpr("*", f"explode(array({', '.join(masks)})) AS mask")
+        .where(f"mask & ({absent}) = 0")
+        .selectExpr("*", f"struct({', '.join(values)}) AS subset", "bit_count(mask) AS shared")
+    )
+
+
+def _filled(attributes: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"int(profile.`{name}` IS NOT NULL)" for name in attributes))

@@ -51,7 +51,7 @@ def with_bands(listings: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 
 def banded_listings(tables: Tables) -> DataFrame:
     """The priced listings as they were advertised, with their bands."""
-    return with_bands(normalise_categories(tables["listings"]))
+    return with_bands(normalise_categories(tables.spread("listings")))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

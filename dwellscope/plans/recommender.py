@@ -18,7 +18,13 @@ from dwellscope.operators.similarity import SCORE_DECIMALS, SimilaritySearch, be
 from dwellscope.plans.browsing import browsed
 from dwellscope.plans.cleaning import AS_OF_YEAR, clean, fit_imputation, located_listings
 from dwellscope.plans.locations import CENTRE, WIDE_CLUSTERS, fit_locations, with_location_cluster
-from dwellscope.plans.preferences import WISHES, answer_requests, banded_listings, with_bands
+from dwellscope.plans.preferences import (
+    LIST_LENGTH,
+    WISHES,
+    answer_requests,
+    banded_listings,
+    with_bands,
+)
 from dwellscope.plans.surroundings import with_nearest_station
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
@@ -53,37 +59,43 @@ def build_catalog(tables: Tables, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 class Recommender:
     """A ``catalog`` with each listing's location ``cluster``, fitted once for all requests.
 
-    Listings are compared on their cluster and on ``wishes``.
+    Its ``search`` compares listings on their cluster and on the form's wishes. Each request gets
+    a list of ``k``.
     """
 
     catalog: DataFrame
     locations: Clustering
-    wishes: Sequence[str] = WISHES
+    search: SimilaritySearch
+    k: int
 
     @classmethod
-    def fit(cls, tables: Tables, wishes: Sequence[str] = WISHES) -> Recommender:
-        """Build the catalogue and its location clusters."""
+    def fit(
+        cls, tables: Tables, k: int = LIST_LENGTH, wishes: Sequence[str] = WISHES
+    ) -> Recommender:
+        """Build the catalogue, its location clusters and its index."""
         points = located_listings(tables)
         catalog, locations = run_concurrently(
             tables.spark,
             lambda: build_catalog(tables),
             lambda: fit_locations(points, WIDE_CLUSTERS),
         )
-        clustered = materialize(catalog.withColumn("cluster", locations.cluster()))
-        return cls(clustered, locations, wishes)
-
-    def near_station(self, requests: DataFrame, k: int) -> DataFrame:
-        """For each accepted request, the ``k`` best matches in the cluster of its station."""
+        catalog = materialize(catalog.withColumn("cluster", locations.cluster()))
+        longest_list = max(k, PICKS_PER_BROWSED_LISTING)
+        search = SimilaritySearch.over(catalog, "listing_id", ["cluster", *wishes], longest_list)
+        return cls(catalog, locations, search, k)
+
+    def near_station(self, requests: DataFrame) -> DataFrame:
+        """For each accepted request, the best matches in the cluster of its station."""
+        search = self.search.narrowed(self.k, required=["cluster"])
         wishes = with_location_cluster(requests, self.locations)
-        return answer_requests(wishes, self._search(k, required=["cluster"]), "cluster", *CENTRE)
+        return answer_requests(wishes, search, "cluster", *CENTRE)
 
     def like_browsed(self, views: DataFrame) -> DataFrame:
         """For each user, the listings most like any they opened, scored against all they opened."""
-        listings = self.catalog.select("listing_id", "cluster", *self.wishes)
-        return _like_browsed(views, listings, self._search(PICKS_PER_BROWSED_LISTING))
+        return _like_browsed(views, self.catalog, self.search.narrowed(PICKS_PER_BROWSED_LISTING))
 
-    def hybrid(self, requests: DataFrame, views: DataFrame, k: int) -> DataFrame:
-        """For each accepted request, the ``k`` best of both kinds of recommendation.
+    def hybrid(self, requests: DataFrame, views: DataFrame) -> DataFrame:
+        """For each accepted request, the best of both kinds of recommendation.
 
         A listing that both find keeps its higher score, and ``origin`` tells which gave it.
         """
@@ -95,12 +107,12 @@ class Recommender:
             users = requests.select("user_id").dropna().distinct()
             own_views = join_lookup(views, users, ["user_id"], "left_semi", spread_by=["view_id"])
             # Only a user's k best picks can reach any of their lists.
-            best = top_k(self.like_browsed(own_views), ["user_id"], _list_order(), k)
+            best = top_k(self.like_browsed(own_views), ["user_id"], _list_order(), self.k)
             best = materialize(best.select("user_id", "listing_id", "sim_score"))
             return join_lookup(asking, best, ["user_id"], "inner", spread_by=["request_id"])
 
         preferred, remembered = run_concurrently(
-            requests.sparkSession, lambda: self.near_station(requests, k), from_history
+            requests.sparkSession, lambda: self.near_station(requests), from_history
         )
         columns = ["request_id", "listing_id", "sim_score"]
         offers = preferred.selectExpr(*columns, "'preference' AS origin").union(
@@ -114,11 +126,7 @@ class Recommender:
             .agg(F.max(offer).alias("best"))
             .select(*asking.columns, "listing_id", "best.sim_score", "best.origin")
         )
-        return top_k(pooled, ["request_id"], _list_order(), k, rank="rank")
-
-    def _search(self, k: int, required: Sequence[str] = ()) -> SimilaritySearch:
-        attributes = ["cluster", *self.wishes]
-        return SimilaritySearch.over(self.catalog, "listing_id", attributes, k, required)
+        return top_k(pooled, ["request_id"], _list_order(), self.k, rank="rank")
 
 
 def _list_order() -> list[Column]:
@@ -126,7 +134,8 @@ def _list_order() -> list[Column]:
 
 
 def _like_browsed(views: DataFrame, listings: DataFrame, search: SimilaritySearch) -> DataFrame:
-    picks = search.pool(browsed(views, listings), owner="user_id")
+    profiles = listings.select("listing_id", *search.attributes)
+    picks = search.pool(browsed(views, profiles), owner="user_id")
     return picks.withColumnRenamed("match_id", "listing_id")
 
 
@@ -155,4 +164,4 @@ def history_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, listings like the ones they browsed, favouring the same location clusters."""
     tables = Tables(spark, data_dir)
     picks = Recommender.fit(tables).like_browsed(tables["listing_views"])
-    return _ranked_per_user(picks, "cluster")
+    return _ranked_per_user(picks, "profile.cluster")

@@ -1,8 +1,7 @@
-"""The Spark session of the command line, and sizing of work to whatever session is in use."""
+"""The Spark session of the command line. The library itself works with any session."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods, and wide feature tables can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job runs more distinct stages than the hundred whose code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column triples the time it takes to build a plan.
@@ -21,19 +22,11 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start a session with ``DEFAULT_SETTINGS``, as far as ``settings`` don't override them.
+
+    Without ``master``, the one given to ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName("dwellscope")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
-    """One partition per core, as far as each then holds between ``min_rows`` and ``max_rows``."""
-    per_core = min(spark.sparkContext.defaultParallelism, rows // min_rows)
-    return max(1, per_core, math.ceil(rows / max_rows))

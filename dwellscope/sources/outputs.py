@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellscope.concurrency import map_concurrently
+from dwellscope.sizing import gather_if_tiny
 from dwellscope.sources.csv_files import read_csv, write_csv
 from dwellscope.sources.filesystem import MARK_COMPLETE, exists
 from dwellscope.sources.schemas import DOUBLE, schema
 from dwellscope.sources.tables import literal_table
-from dwellscope.workspace import gather_if_tiny, scratch_path
+from dwellscope.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 

@@ -12,10 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dwellscope.functions.numbers import finite
+from dwellscope.sizing import spread_if_unsplit
 from dwellscope.sources.csv_files import read_csv_by_name
 from dwellscope.sources.filesystem import escape_glob, exists
 from dwellscope.sources.schemas import DOUBLE, INPUT_TABLES, check_schema
-from dwellscope.workspace import spread_if_unsplit
 
 LISTING_SOURCES = ("listings", "unpriced_listings")
 

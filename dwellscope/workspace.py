@@ -15,14 +15,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellscope.sizing import gather_if_tiny
 from dwellscope.sources.filesystem import locate
 
-# Below this size, a stage of its own costs a table more than the work in it.
-MAX_ONE_TASK_BYTES = 1024 * 1024
-# Spark cuts files into pieces of no less than 4 MiB.
-_TWO_SPLITS_BYTES = 8 * 1024 * 1024
-_MAX_SPREAD = 8
-
 _application_folders: dict[str, str] = {}
 _application_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -71,28 +66,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return gather_if_tiny(spark.read.schema(rows.schema).parquet(path))
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """Spark's measure of a table: the size of its files, scaled to the columns in use."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_tiny(table: DataFrame) -> bool:
-    """Whether a stored table is best handled by a single task."""
-    return stored_bytes(table) <= MAX_ONE_TASK_BYTES
-
-
-def gather_if_tiny(table: DataFrame) -> DataFrame:
-    """A tiny stored table as one partition, which Spark groups and sorts without a shuffle."""
-    return table.coalesce(1) if is_tiny(table) else table
-
-
-def spread_if_unsplit(table: DataFrame, id_column: str) -> DataFrame:
-    """Spread a stored table over the cores if it is too small for Spark to split, but not tiny."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    is_unsplit = MAX_ONE_TASK_BYTES < stored_bytes(table) <= _TWO_SPLITS_BYTES
-    return table.repartition(min(cores, _MAX_SPREAD), id_column) if is_unsplit else table
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables written inside the block as soon as it ends.

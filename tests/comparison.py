@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
@@ -11,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from dwellscope.sources.schemas import INPUT_TABLES
 
@@ -58,6 +59,17 @@ def _is_close(found, wanted, tolerance: float) -> bool:
     return found == wanted
 
 
+def physical_plan(table: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(table: DataFrame) -> None:
+    """Every join has keys, and no Python function is called row by row."""
+    plan = physical_plan(table)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+
+
 def ranked_lists(
     rows: Iterable[Row], owner: str, item: str, measure: str
 ) -> dict[int, list[tuple]]:

@@ -6,12 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from dwellscope import workspace
+from dwellscope import sizing
 from dwellscope.jobs.features import prepare_scoring_features, prepare_training_features
 from dwellscope.operators import block_search, joins, nearest_site, proximity
 from dwellscope.session import build_session
 from dwellscope.sources.tables import Tables
+from tests.comparison import assert_scalable_plan
 from tests.odd_tables import write_odd_tables
 
 
@@ -19,10 +21,10 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         # On tables this small, compiling code takes far longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -57,10 +59,22 @@ def features_dir(spark, odd_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(autouse=True)
+def no_plan_pairs_all_rows(monkeypatch):
+    """Fail any test in which a table is written by way of a cross join or a row-wise UDF."""
+    write_parquet = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert_scalable_plan(writer._df)
+        return write_parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Fail every size check, so that small tables take the paths that large ones do."""
-    monkeypatch.setattr(workspace, "MAX_ONE_TASK_BYTES", -1)
+    monkeypatch.setattr(sizing, "MAX_ONE_TASK_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(block_search, "MAX_BROADCAST_BLOCKS", block_search.BLOCK_SIZE)
     monkeypatch.setattr(nearest_site, "MAX_BROADCAST_SITES", 0)

@@ -39,7 +39,7 @@ from dwellscope.plans import (
     segments_sql,
 )
 from dwellscope.streaming import requests, scoring, totals
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, assert_scalable_plan, run_sql
 
 SQL = {
     facilities.hospital_coverage_by_area: coverage_sql.RANKED_AREA_COVERAGE,
@@ -115,7 +115,9 @@ SIZE_DEPENDENT = [
 def test_query_agrees_with_sql(spark, odd_dir, query):
     expected = run_sql(SQL[query], odd_dir)
     assert len(expected) > 0
-    assert_same_rows(query(spark, odd_dir).toArrow(), expected)
+    result = query(spark, odd_dir)
+    assert_scalable_plan(result)
+    assert_same_rows(result.toArrow(), expected)
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)

@@ -17,10 +17,7 @@ from dwellscope.operators.splits import fold_of, split_of
 from dwellscope.plans.encodings import out_of_fold_price_encoding
 from dwellscope.plans.pricing import assign_splits
 from dwellscope.plans.profiles import describe_listings_approx
-
-
-def physical_plan(table) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
+from tests.comparison import physical_plan
 
 
 @pytest.fixture
