@@ -30,6 +30,7 @@ _ABSOLUTE_SLACK = 2e-6
 _RELATIVE_SLACK = 1e-9
 
 Bounds = Callable[[DataFrame], DataFrame]
+Effort = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class BlockIndex:
 
     Coordinates are the columns ``axes``, and ``weight`` tells how many rows a point stands for.
     During a search, a block's box is ``low_<axis>`` to ``high_<axis>``, and ``at_<axis>`` is
-    one of its points.
+    its first point.
     """
 
     points: DataFrame
@@ -63,8 +64,12 @@ class BlockIndex:
         """The Euclidean distance from a query to the nearest place in a block's box."""
         return self._norm("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
 
+    def box_diagonal(self) -> Column:
+        """The Euclidean distance that no two points of a block exceed."""
+        return self._norm("high_{0} - low_{0}")
+
     def member_distance(self) -> Column:
-        """The Euclidean distance from a query to one of a block's points."""
+        """The Euclidean distance from a query to a block's first point."""
         return self._norm("{0} - at_{0}")
 
     def euclidean_bounds(self, k: int) -> Bounds:
@@ -77,19 +82,20 @@ class BlockIndex:
     def search(
         self,
         queries: DataFrame,
-        bounds: Sequence[Bounds],
+        bounds: Bounds,
+        refine: Bounds | None = None,
         within: float = math.inf,
-        shrink: float = 1.0,
+        effort: Effort = lambda reach: reach,
     ) -> DataFrame:
         """Pair each distinct query with a few points that include its nearest ones.
 
-        Each of ``bounds`` gives a query and block a ``distance`` that none of the block's points
+        ``bounds`` gives a query and block a ``distance`` that none of the block's points
         undercuts, and the radius ``enough`` within which the block alone would answer the query.
-        They are applied in turn, so a cheap one can spare a costly one most pairs. Points
-        farther than ``within`` are not looked for.
+        ``refine`` gives costlier and tighter ones to the pairs that are left. Points farther
+        than ``within`` are not looked for.
 
-        With ``shrink`` below 1 the search is approximate: it is complete only up to the
-        distance in the result's column ``searched``.
+        ``effort`` turns the radius that holds a query's answer into the radius to search, which
+        is returned as ``searched``. If that is smaller, the answer may not be the best one.
         """
         keys, spans = [*self.by, *self.axes], self._spans()
         distinct = queries.select(*keys).distinct().withColumn("_query", F.xxhash64(*keys))
@@ -99,7 +105,7 @@ class BlockIndex:
         pairs = pairs.withColumns({"_reach": F.lit(within), "block": top_block})
 
         reach = F.least("_reach", F.min("enough").over(Window.partitionBy(*self.query_key)))
-        searched = F.col("_reach") * shrink
+        searched = effort(F.col("_reach"))
         may_matter = F.col("distance") <= searched * (1 + _RELATIVE_SLACK) + _ABSOLUTE_SLACK
         may_matter |= F.col("enough") <= F.col("_reach")
 
@@ -107,10 +113,13 @@ class BlockIndex:
             # A query meets the top blocks themselves, and then the members of those it kept.
             link = "block" if span == spans[0] else "parent"
             opened = pairs.selectExpr(*self.query_key, "_reach", f"block AS {link}")
-            pairs = self._join_blocks(opened, span, link)
-            for bound in bounds:
-                pairs = bound(pairs).withColumn("_reach", reach).where(may_matter)
+            # The reach of the level above already spares the window most pairs.
+            pairs = bounds(self._join_blocks(opened, span, link)).where(may_matter)
+            pairs = pairs.withColumn("_reach", reach).where(may_matter)
+            if refine:
+                pairs = refine(pairs).withColumn("_reach", reach).where(may_matter)
         payload = [name for name in self.points.columns if name not in (*keys, "position")]
+        payload += [f"at_{axis}" for axis in self.axes]
         return pairs.select(*self.query_key, *payload, "distance", searched.alias("searched"))
 
     def _spans(self) -> list[int]:
@@ -142,12 +151,11 @@ class BlockIndex:
             corners = [f"{a} AS {side}_{a}" for side in ("low", "high", "at") for a in self.axes]
             points = self.points.selectExpr("*", "position AS block", *corners)
             return points.drop("position", *self.axes)
-        middle_first = f"abs(position % {span} - {span / 2 + 0.25}D)"
         return self.points.groupBy(*self.by, F.expr(f"position DIV {span} AS block")).agg(
             F.sum("weight").alias("weight"),
             *(F.expr(f"min({axis}) AS low_{axis}") for axis in self.axes),
             *(F.expr(f"max({axis}) AS high_{axis}") for axis in self.axes),
-            *(F.expr(f"min_by({axis}, {middle_first}) AS at_{axis}") for axis in self.axes),
+            *(F.expr(f"min_by({axis}, position) AS at_{axis}") for axis in self.axes),
         )
 
     def _norm(self, offset: str) -> Column:

@@ -194,5 +194,5 @@ class Dbscan:
 
         curve = z_order(*_AXES, self.eps / 2**20)
         index = BlockIndex.build(points_of("b"), _AXES, curve, by=["a", "b"])
-        near = index.search(points_of("a"), [index.euclidean_bounds(1)], within=self.eps)
+        near = index.search(points_of("a"), index.euclidean_bounds(1), within=self.eps)
         return near.where(F.col("distance") <= self.eps).select("a", "b").distinct()

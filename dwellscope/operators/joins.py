@@ -59,7 +59,9 @@ def salted_join(
 
 def _among_most_frequent(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
     """Whether a key is one of the ``count`` most frequent. No other holds 1/count of the rows."""
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    # The cast makes equal keys hash alike where the lookup holds them in another type.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
     sizes = rows.groupBy(F.expr(key_hash)).count()
     hashes = [f"{row[0]}L" for row in sizes.orderBy(F.desc("count")).take(count)]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else F.lit(False)

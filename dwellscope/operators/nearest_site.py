@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellscope.functions.geo import earth_centred, usable_point, z_order
+from dwellscope.functions.geo import EQUATOR_RADIUS, earth_centred, usable_point, z_order
 from dwellscope.functions.geodesic import geodesic, geodesic_metres, longest_geodesic
 from dwellscope.functions.numbers import at_decimals
 from dwellscope.operators.block_search import BlockIndex
@@ -24,7 +24,8 @@ MAX_BROADCAST_SITES = 5000
 _AXES = ("x", "y", "z")
 # Distances that agree to a micrometre tie.
 _METRE_DECIMALS = 6
-_CURVE_DEGREES = 1e-6
+_CURVE_METRES = 0.1
+_NEARBY_METRES = 100_000.0
 _MATRIX_CELLS = 250_000
 
 
@@ -67,35 +68,41 @@ def _with_position(table: DataFrame) -> DataFrame:
 def _search_blocks(
     points: DataFrame, places: DataFrame, kinds: Sequence[str], tie_break: str
 ) -> DataFrame:
-    """One row per distinct point. Straight lines rule out most blocks, and geodesics the rest."""
-    curve = z_order(F.degrees(F.atan2("y", "x")), F.col("z") / 111_000, _CURVE_DEGREES)
+    """One row per distinct point.
+
+    Nearby, a chord is so close to its geodesic that chords alone leave only a site or two to
+    measure. Points without a site nearby are searched again, with geodesics at every level.
+    """
+    curve = z_order(F.atan2("y", "x") * EQUATOR_RADIUS, "z", _CURVE_METRES)
     index = BlockIndex.build(places.withColumn("weight", F.lit(1)), _AXES, curve, by=["kind"])
-    by_chord = {
-        "distance": index.box_distance(),
-        "enough": longest_geodesic(index.member_distance()),
-    }
     to_member = geodesic([F.col(a) for a in _AXES], [F.col(f"at_{a}") for a in _AXES])
-    diagonal = F.sqrt(sum((F.col(f"high_{a}") - F.col(f"low_{a}")) ** 2 for a in _AXES))
-    # By the triangle inequality, no site of a block is nearer than this.
-    to_block = F.coalesce(F.col("enough") - longest_geodesic(diagonal), F.lit(0.0))
-
-    queries = points.select(*_AXES).dropna().withColumn("kind", F.explode(F.lit(list(kinds))))
-    pairs = index.search(
-        queries,
-        [
-            lambda pairs: pairs.withColumns(by_chord),
-            lambda pairs: pairs.withColumn("enough", to_member).withColumn("distance", to_block),
-        ],
-    )
-    closeness = at_decimals("distance", _METRE_DECIMALS)
-    winners = top_k(pairs, index.query_key, [closeness, f"site.{tie_break}"], 1)
-    found = F.struct("site", F.col("distance").alias("metres"))
-    return winners.groupBy(*_AXES).agg(
-        *(F.max(F.when(F.col("kind") == kind, found)).alias(f"nearest_{kind}") for kind in kinds)
-    )
-
-
-def _register_scan(register: pa.Table, kinds: Sequence[str]):
+
+    def by_chord(pairs: DataFrame) -> DataFrame:
+        enough = longest_geodesic(index.member_distance())
+        return pairs.withColumns({"distance": index.box_distance(), "enough": enough})
+
+    def by_geodesic(pairs: DataFrame) -> DataFrame:
+        # By the triangle inequality, no site of a block is nearer than this.
+        to_block = F.coalesce(F.col("enough") - longest_geodesic(index.box_diagonal()), F.lit(0.0))
+        return pairs.withColumn("enough", to_member).withColumn("distance", to_block)
+
+    def winners(pairs: DataFrame) -> DataFrame:
+        order = [at_decimals("metres", _METRE_DECIMALS), f"site.{tie_break}"]
+        best = top_k(pairs.withColumn("metres", to_member), index.query_key, order, 1)
+        return best.select("kind", *_AXES, F.struct("site", "metres").alias("found"))
+
+    distinct = materialize(points.select(*_AXES).dropna().distinct())
+    queries = distinct.withColumn("kind", F.explode(F.lit(list(kinds))))
+    near = winners(index.search(queries, by_chord, within=_NEARBY_METRES))
+    near = materialize(near.where(F.col("found.metres") <= _NEARBY_METRES))
+    remote = materialize(queries.join(near, ["kind", *_AXES], "left_anti"))
+    far = winners(index.search(remote, by_chord, refine=by_geodesic))
+
+    by_kind = near.union(far).groupBy(*_AXES).pivot("kind", list(kinds)).agg(F.max("found"))
+    return by_kind.toDF(*_AXES, *(f"nearest_{kind}" for kind in kinds))
+
+
+def _register_scan(register: pa.Table, kinds: Sequence[str]) -> Callable[..., pa.Array]:
     """An Arrow function that compares a batch of positions with every site of the register."""
     by_kind = {kind: register.filter(pc.field("kind") == kind) for kind in kinds}
 

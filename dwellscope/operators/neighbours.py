@@ -82,7 +82,8 @@ class NeighbourSearch:
 
     def _lists(self, queries: DataFrame, shrink: float = 1.0) -> DataFrame:
         """Per distinct query: its ``neighbours`` in order, and how many of them are ``proven``."""
-        pairs = self.index.search(queries, [self.index.euclidean_bounds(self.k)], shrink=shrink)
+        bounds = self.index.euclidean_bounds(self.k)
+        pairs = self.index.search(queries, bounds, effort=lambda reach: reach * shrink)
         closeness = at_decimals("distance", DISTANCE_DECIMALS)
         points = top_k(pairs, self.index.query_key, [closeness, "first_id"], self.k)
         rows = points.withColumn("neighbour_id", F.explode("ids"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,13 @@ def with_facility_distance(
     by: Sequence[str] = (),
     *,
     spread_by: Sequence[str],
+    near_enough: float = 0.0,
 ) -> DataFrame:
     """Add ``facility_distance``: to the nearest facility strictly within ``radius``, else null.
 
     Both tables have ``lat`` and ``lng``, and only facilities with a row's ``by`` columns count
-    for it. Unusable points are near nothing.
+    for it. Unusable points are near nothing. The search may end at any facility that is nearer
+    than ``near_enough``.
 
     Up to ``MAX_BROADCAST_FACILITIES`` places are sent to the rows, which are not shuffled and
     may be a stream. With more, both sides stay distributed.
@@ -47,10 +50,7 @@ def with_facility_distance(
     elif rows.isStreaming:
         raise ValueError(f"A stream can be matched with {MAX_BROADCAST_FACILITIES} places at most.")
     else:
-        curve = z_order(*_AXES, _CURVE_UNITS)
-        index = BlockIndex.build(places.withColumn("weight", F.lit(1)), _AXES, curve, by)
-        pairs = index.search(points.dropna(subset=keys), [index.euclidean_bounds(1)], radius)
-        nearest = materialize(pairs.groupBy(*keys).agg(F.min("distance").alias("_nearest")))
+        nearest = materialize(_search_blocks(points, places, radius, near_enough, by))
         measured = join_lookup(points, nearest, keys, spread_by=spread_by)
     in_range = F.when(F.col("_nearest") < radius, F.col("_nearest"))
     return measured.select(*rows.columns, in_range.alias("facility_distance"))
@@ -61,6 +61,22 @@ def _projected(table: DataFrame) -> DataFrame:
     return table.withColumns({"x": F.when(usable, mercator_x()), "y": F.when(usable, mercator_y())})
 
 
+def _search_blocks(
+    points: DataFrame, places: DataFrame, radius: float, near_enough: float, by: Sequence[str]
+) -> DataFrame:
+    """One row per distinct point that has a place within ``radius``."""
+    keys, curve = [*by, *_AXES], z_order(*_AXES, _CURVE_UNITS)
+    index = BlockIndex.build(places.withColumn("weight", F.lit(1)), _AXES, curve, by)
+    pairs = index.search(
+        points.dropna(subset=keys),
+        index.euclidean_bounds(1),
+        within=radius,
+        effort=lambda reach: F.when(reach < near_enough, -math.inf).otherwise(reach),
+    )
+    nearest = pairs.groupBy(*index.query_key).agg(F.min("distance").alias("_nearest"))
+    return nearest.select(*keys, "_nearest")
+
+
 def _scan_cells(
     points: DataFrame, places: DataFrame, radius: float, by: Sequence[str]
 ) -> DataFrame:

@@ -59,7 +59,9 @@ HOSPITAL_STUDY = CoverageStudy()
 
 def with_coverage(listings: DataFrame, facilities: DataFrame, radius: float) -> DataFrame:
     """Add ``coverage``: 1 if a facility is strictly within ``radius`` of the listing, else 0."""
-    measured = with_facility_distance(listings, facilities, radius, spread_by=["listing_id"])
+    measured = with_facility_distance(
+        listings, facilities, radius, spread_by=["listing_id"], near_enough=radius
+    )
     covered = F.col("facility_distance").isNotNull().cast("int")
     return measured.withColumn("coverage", covered).drop("facility_distance")
 
@@ -97,6 +99,7 @@ def coverage_by_kind(listings: DataFrame, amenities: DataFrame, radii: Sequence[
         max(radii),
         by=["kind"],
         spread_by=place,
+        near_enough=min(radii),
     )
     covered = F.when(F.col("facility_distance") < F.col("radius"), F.col("count")).otherwise(0)
     return (

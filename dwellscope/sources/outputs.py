@@ -74,6 +74,8 @@ class Outputs:
 
     def reports(self, **reports: DataFrame) -> None:
         """Store tables meant for people as CSV under ``reports/<name>``."""
-        map_concurrently(
-            self.spark, lambda name: self.csv(f"reports/{name}", reports[name]), reports
-        )
+
+        def store(name: str) -> None:
+            self.csv(f"reports/{name}", gather_if_tiny(reports[name]))
+
+        map_concurrently(self.spark, store, reports)

@@ -29,7 +29,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, at_any_size, how):
-    lookup = spark.range(4000).selectExpr("id % 3000 AS key", "id AS value")
+    lookup = spark.range(4000).selectExpr("int(id % 3000) AS key", "id AS value")
     joined = join_lookup(skewed, lookup, ["key"], how, spread_by=["id"])
     assert Counter(joined.collect()) == Counter(skewed.join(lookup, "key", how).collect())
 
