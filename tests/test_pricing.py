@@ -19,7 +19,7 @@ from dwellscope.plans.features import MODEL_INPUTS, training_features
 from dwellscope.sources.schemas import INPUT_TABLES, SchemaError
 from dwellscope.sources.tables import Tables
 from dwellscope.streaming.scoring import price_scoring_stream
-from tests.comparison import read_csv_folder
+from tests.comparison import assert_same_rows, read_csv_folder
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +144,13 @@ def test_tuned_ensemble(spark, exam, tmp_path):
     assert len(report(tmp_path, "feature_importance")) == 110
 
 
+def test_the_report_describes_the_trials_of_a_separate_search(spark, data_dir):
+    budget = Budget(trials=2, max_trees=2, max_depth=3)
+    log = tuning.parameter_search(spark, data_dir, budget)
+    expected = parameter_effects(log, log.columns[2:-2]).toArrow()
+    assert_same_rows(tuning.tuning_report(spark, data_dir, budget).toArrow(), expected)
+
+
 def test_log_price_model(spark, exam, tmp_path):
     folder, mark = exam
     predictions = submissions.run_log_price_model(

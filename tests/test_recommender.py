@@ -14,7 +14,7 @@ from dwellscope.plans.preferences_sql import REQUEST_STATIONS, banded
 from dwellscope.plans.shared_sql import OPENED, USABLE
 from tests import brute_force
 from tests.comparison import assert_same_rows, ranked_lists, read_csv_folder, run_sql
-from tests.test_surroundings import amenity_finder
+from tests.site_finders import amenity_finder
 
 
 @pytest.fixture(scope="module")

@@ -3,14 +3,13 @@
 import numpy as np
 import pytest
 
-from dwellscope.functions.geodesic import geodesic_metres
 from dwellscope.jobs.features import amenity_features
 from dwellscope.plans import surroundings
 from dwellscope.plans.directory import geocode_entries
 from dwellscope.plans.shared_sql import BOTH_SOURCES, with_fixes
 from dwellscope.sources.batch_table import BatchTable
-from tests import brute_force
 from tests.comparison import read_csv_folder, run_sql
+from tests.site_finders import amenity_finder, finder
 
 
 @pytest.fixture(scope="module")
@@ -19,26 +18,6 @@ def points(odd_dir) -> dict[tuple[str, int], tuple]:
     return {(row["source"], row["listing_id"]): (row["lat"], row["lng"]) for row in rows}
 
 
-def finder(sites, *columns: str):
-    """A function from a point to the metres to, and the ``columns`` of, its first nearest site."""
-    sites = [site for site in sites if brute_force.is_usable(site.lat, site.lng)]
-    places = brute_force.position(*np.array([(site.lat, site.lng) for site in sites]).T)
-
-    def nearest(point: tuple) -> tuple:
-        if not brute_force.is_usable(*point):
-            return (None,) * (1 + len(columns))
-        metres = geodesic_metres(np.tile(brute_force.position(*point), (len(sites), 1)), places)
-        return pytest.approx(metres.min()), *(sites[metres.argmin()][name] for name in columns)
-
-    return nearest
-
-
-def amenity_finder(tables, kind: str, *columns: str):
-    return finder(
-        tables["amenities"].where(f"kind = '{kind}'").orderBy("amenity_id").collect(), *columns
-    )
-
-
 def test_amenity_features(spark, odd_dir, odd_tables, points, tmp_path):
     finders = [amenity_finder(odd_tables, "mrt", "code", "line")]
     finders += [
