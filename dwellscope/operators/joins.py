@@ -14,6 +14,11 @@ MAX_SALTED_KEYS = 2000
 STREAM_SALTS = 16
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its size allows it, for a join in which no key is hot."""
+    return F.broadcast(lookup) if stored_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

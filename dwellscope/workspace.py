@@ -58,12 +58,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return gather_if_tiny(spark.read.schema(rows.schema).parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``store`` the rows, and spare them later shuffles if they turn out to be tiny."""
+    return gather_if_tiny(store(rows))
 
 
 @contextmanager
