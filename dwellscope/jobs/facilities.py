@@ -19,12 +19,13 @@ from dwellscope.plans.coverage import (
 from dwellscope.plans.directory import FOUND, geocode_entries
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
 
 # What a facility list holds in place of a missing coordinate.
 NO_COORDINATE = "Not Found"
 
 
+@releasing_scratch
 def geocode_facility_directory(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -38,6 +39,7 @@ def geocode_facility_directory(
     return entries
 
 
+@releasing_scratch
 def hospital_coverage_by_area(
     spark: SparkSession,
     input_dir: str,
@@ -64,6 +66,7 @@ def hospital_coverage_by_area(
     return ranking
 
 
+@releasing_scratch
 def directory_coverage_by_area(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, radius: float = RADIUS
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from dwellscope.operators.quantiles import count_values
 from dwellscope.plans import segments
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
+from dwellscope.workspace import releasing_scratch
 
 _METHODS = ["ward_segment", "kmeans_segment", "dbscan_cluster", "pca_segment"]
 _STUDY_COLUMNS = (
@@ -29,6 +30,7 @@ _STUDY_COLUMNS = (
 )
 
 
+@releasing_scratch
 def market_segmentation_study(
     spark: SparkSession,
     input_dir: str,

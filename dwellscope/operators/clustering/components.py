@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellscope.operators.joins import join_lookup
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
 
 MAX_EDGES_IN_ONE_TASK = 500_000
 
 
+@releasing_scratch
 def connected_components(
     edges: DataFrame, max_task_edges: int = MAX_EDGES_IN_ONE_TASK
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from dwellscope.operators.clustering.point_cloud import PointCloud
 from dwellscope.operators.clustering.silhouette import cluster_sweep
 from dwellscope.plans.cleaning import fix_locations, located_listings
 from dwellscope.sources.tables import Tables
+from dwellscope.workspace import releasing_scratch
 
 WIDE_CLUSTERS = 10
 NARROW_CLUSTERS = 30
@@ -31,12 +32,14 @@ def with_location_cluster(rows: DataFrame, locations: Clustering) -> DataFrame:
     return locations.with_centre(clustered, "cluster", CENTRE)
 
 
+@releasing_scratch
 def location_clusters(spark: SparkSession, data_dir: str, k: int = WIDE_CLUSTERS) -> DataFrame:
     """The priced listings, split into ten location clusters."""
     points = located_listings(Tables(spark, data_dir)).select("listing_id", *POINT)
     return with_location_cluster(points, fit_locations(points, k))
 
 
+@releasing_scratch
 def assign_location_clusters(
     spark: SparkSession, data_dir: str, k: int = NARROW_CLUSTERS
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def assign_location_clusters(
     return with_location_cluster(points, fit_locations(located_listings(tables), k))
 
 
+@releasing_scratch
 def location_silhouette_sweep(
     spark: SparkSession, data_dir: str, ks: Iterable[int] = range(2, 30)
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from dwellscope.operators.neighbours import NeighbourSearch
 from dwellscope.plans.browsing import browsed
 from dwellscope.plans.locations import CENTRE, NARROW_CLUSTERS, fit_locations, with_location_cluster
 from dwellscope.sources.tables import Tables
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
 
 NEIGHBOURS = 10
 MIN_RECALL = 0.9
@@ -55,6 +55,7 @@ def _search_priced(tables: Tables, k: int) -> tuple[DataFrame, NeighbourSearch]:
     return listings, NeighbourSearch.over(listings, "listing_id", SIZE_AND_ROOMS, k)
 
 
+@releasing_scratch
 def nearest_listings_search(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """For each unpriced listing, the priced ones nearest in size and rooms, wherever they lie."""
     tables = Tables(spark, data_dir)
@@ -64,12 +65,14 @@ def nearest_listings_search(spark: SparkSession, data_dir: str, k: int = NEIGHBO
     )
 
 
+@releasing_scratch
 def listing_neighbour_graph(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """The exact nearest-neighbour graph of the priced listings. Rank 1 is the listing itself."""
     listings, search = _search_priced(Tables(spark, data_dir), k)
     return search.graph(listings, "listing_id").drop(*SIZE_AND_ROOMS)
 
 
+@releasing_scratch
 def listing_neighbour_graph_approx(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, min_recall: float = MIN_RECALL
 ) -> DataFrame:
@@ -78,6 +81,7 @@ def listing_neighbour_graph_approx(
     return search.approximate_graph(listings, "listing_id", min_recall).drop(*SIZE_AND_ROOMS)
 
 
+@releasing_scratch
 def history_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """For each listing that a user has visited, its nearest listings in size and rooms."""
     tables = Tables(spark, data_dir)

@@ -19,6 +19,7 @@ from dwellscope.operators.joins import join_lookup
 from dwellscope.operators.similarity import SimilaritySearch
 from dwellscope.plans.cleaning import AS_OF_YEAR, normalise_categories
 from dwellscope.sources.tables import Tables
+from dwellscope.workspace import releasing_scratch
 
 LIST_LENGTH = 5
 SIMILAR_LISTINGS = 10
@@ -117,6 +118,7 @@ def preference_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("source", "row_id", flags.alias("flags"))
 
 
+@releasing_scratch
 def preference_matches(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every search request, the listings anywhere that match its wishes best."""
     tables = Tables(spark, data_dir)
@@ -124,6 +126,7 @@ def preference_matches(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
     return answer_requests(distinct_requests(tables["search_requests"]), search)
 
 
+@releasing_scratch
 def similar_listings_cosine(
     spark: SparkSession, data_dir: str, k: int = SIMILAR_LISTINGS
 ) -> DataFrame:

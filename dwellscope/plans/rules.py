@@ -13,7 +13,7 @@ from dwellscope.operators.ranking import lowest_ids, top_k
 from dwellscope.plans.browsing import browsed
 from dwellscope.plans.features import training_features
 from dwellscope.sources.tables import Tables
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
 
 MAX_RULE_TOKENS = 3
 
@@ -127,6 +127,7 @@ def listing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(training_features(Tables(spark, data_dir), _TRAIT_COLUMNS))
 
 
+@releasing_scratch
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of up to three traits that at least a tenth of the listings share."""
     tokens = listing_tokens(spark, data_dir)
@@ -139,11 +140,13 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing_scratch
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules between listing traits, with support, confidence, lift and conviction."""
     return RuleBook.mine(training_features(Tables(spark, data_dir), _TRAIT_COLUMNS)).readable()
 
 
+@releasing_scratch
 def matched_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each user's browsing triggers, to explain and suggest further traits."""
     tables = Tables(spark, data_dir)

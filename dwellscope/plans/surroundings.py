@@ -12,7 +12,7 @@ from dwellscope.plans.directory import directory_facilities
 from dwellscope.sources.batch_table import BatchTable
 from dwellscope.sources.schemas import DOUBLE, LONG, TEXT, schema
 from dwellscope.sources.tables import Tables
-from dwellscope.workspace import materialize, scratch_path
+from dwellscope.workspace import materialize, releasing_scratch, scratch_path
 
 METRO = "mrt"
 AMENITY_KINDS = (METRO, "mall", "commercial_centre", "primary_school", "secondary_school")
@@ -100,6 +100,7 @@ def nearest_station_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read().drop("lat", "lng")
 
 
+@releasing_scratch
 def nearest_directory_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's nearest care facility, where both listings and facilities may be many."""
     tables = Tables(spark, data_dir)

@@ -19,12 +19,13 @@ from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
 from dwellscope.sources.tables import Tables
 from dwellscope.streaming.sinks import CATCH_UP, Pace, process_stream
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
 
 ANSWERS = schema(request_id=LONG, rank=INT, listing_id=LONG, sim_score=DOUBLE)
 UNKNOWN_STATIONS = schema(request_id=LONG, user_id=LONG, station_name=TEXT)
 
 
+@releasing_scratch
 def preference_matches_stream(
     spark: SparkSession,
     input_dir: str,

@@ -1,61 +1,68 @@
 """Intermediate tables in the cluster's shared folder.
 
 Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. A written table outlives any
-executor, can be read by column, and has a measured size for the joins that follow.
+executor, can be read by column, and has a measured size for the joins that follow. Only paths that
+this module has made are ever removed.
 """
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellscope.sizing import gather_if_tiny
 from dwellscope.sources.filesystem import locate
 
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
+
 _application_folders: dict[str, str] = {}
 _application_lock = threading.Lock()
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, which also takes MLlib's checkpoints.
+    """The folder that every executor can reach.
 
-    Only a session that runs on one machine may leave ``spark.checkpoint.dir`` unset.
+    Only a session on one machine may leave ``spark.checkpoint.dir`` unset. Spark's own scratch
+    folder serves there.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="dwellscope-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        default = spark._jvm.System.getProperty("java.io.tmpdir")
+        folder = spark.conf.get("spark.local.dir", default).split(",")[0]
     return folder.rstrip("/")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """A folder made for this application alone, and removed when it ends."""
-    application = spark.sparkContext.applicationId
+    context = spark.sparkContext
     with _application_lock:
-        if application not in _application_folders:
+        if context.applicationId not in _application_folders:
             folder = f"{shared_folder(spark)}/dwellscope-{uuid.uuid4().hex}"
             filesystem, path = locate(spark, folder)
             filesystem.mkdirs(path)
             filesystem.deleteOnExit(path)
-            _application_folders[application] = folder
-        return _application_folders[application]
+            if not context.getCheckpointDir():
+                context.setCheckpointDir(f"{folder}/checkpoints")
+            _application_folders[context.applicationId] = folder
+        return _application_folders[context.applicationId]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
-    parent = _scope_folder.get() or _application_folder(spark)
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    path = f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _release_with_scope(path)
+    return path
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -71,17 +78,52 @@ def materialize(rows: DataFrame) -> DataFrame:
     return gather_if_tiny(store(rows))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, keeping their partitions and order. They last as long as the scope."""
+    application_folder(rows.sparkSession)
+    saved = rows.checkpoint()
+    _release_with_scope(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables written inside the block as soon as it ends.
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the scratch paths made inside the block, but for those taken off the yielded list.
 
     A stream wraps each micro-batch in a scope, so that it can run for months.
     """
-    folder = scratch_path(spark, "scope")
-    token = _scope_folder.set(folder)
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
-        _scope_folder.reset(token)
-        filesystem, path = locate(spark, folder)
-        filesystem.delete(path, True)
+        _made_in_scope.reset(token)
+        for name in made:
+            filesystem, path = locate(spark, name)
+            filesystem.delete(path, True)
+
+
+def releasing_scratch(job: Job) -> Job:
+    """Make a job leave only those of its intermediate tables that its result reads.
+
+    The job's first argument is the session or a table.
+    """
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        given = (getattr(value, "sparkSession", value) for value in (*arguments, *options.values()))
+        spark = next(value for value in given if isinstance(value, SparkSession))
+        with scratch_scope(spark) as made:
+            result = job(*arguments, **options)
+            folders = {folder for file in result.inputFiles() for folder in file.split("/")}
+            needed = [path for path in made if path.rpartition("/")[2] in folders]
+            made[:] = set(made).difference(needed)
+        _release_with_scope(*needed)
+        return result
+
+    return run
+
+
+def _release_with_scope(*paths: str) -> None:
+    if (made := _made_in_scope.get()) is not None:
+        made.extend(paths)
