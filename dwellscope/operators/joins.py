@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellscope.sizing import shuffle_partitions, stored_bytes
+from dwellscope.sizing import is_tiny, shuffle_partitions, stored_bytes
+from dwellscope.workspace import materialize
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# Files can be a tenth of their size in memory, so the rows are bounded too.
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_SALTED_KEYS = 2000
-STREAM_SALTS = 16
+
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Sort|\w*(Python|Arrow|Pandas))", re.M)
+
+# Gives the ``key_hash`` of each key that is to be spread. It is only called for a shuffle join.
+HotKeys = Callable[[], Sequence[int]]
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough, in bytes and in rows, to be sent to every executor."""
+    if stored_bytes(table) > MAX_BROADCAST_BYTES:
+        return False
+    return is_tiny(table) or table.count() <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its size allows it, for a join in which no key is hot."""
-    return F.broadcast(lookup) if stored_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
+def entries_for(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+    """The part of a lookup that ``rows`` need. A few rows then don't shuffle a large lookup."""
+    if fits_broadcast(lookup):
+        return lookup
+    needed = materialize(rows.select(*keys).distinct())
+    return materialize(lookup.join(broadcast_if_small(needed), list(keys), "left_semi"))
 
 
 def join_lookup(
@@ -26,15 +51,16 @@ def join_lookup(
     how: str = "left",
     *,
     spread_by: Sequence[str],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key.
 
     A small lookup is broadcast, and ``rows`` is not shuffled at all. A large one is joined
     with salt. ``spread_by`` names columns of ``rows`` that differ within a key, such as its id.
     """
-    if stored_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, spread_by=spread_by)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, hot_keys=hot_keys)
 
 
 def salted_join(
@@ -44,29 +70,59 @@ def salted_join(
     how: str = "left",
     *,
     spread_by: Sequence[str],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each frequent key of ``rows`` over all partitions.
 
-    Only the lookup rows of those keys are copied. A stream's frequent keys aren't known in
-    advance, so there every key is spread a little. The salt is a hash, so a task that is
-    retried sends each row where it went before.
+    Only the lookup rows of those keys are copied. The salt is a hash, so a task that is retried
+    sends each row where it went before. Unless the caller knows the ``hot_keys``, they are counted
+    on a scan: rows that take more than that to compute are stored first, and not computed twice.
     """
-    if rows.isStreaming:
-        salts = F.lit(STREAM_SALTS)
-    else:
-        partitions = shuffle_partitions(rows.sparkSession)
-        is_frequent = _among_most_frequent(rows, keys, min(2 * partitions, MAX_SALTED_KEYS))
-        salts = F.when(is_frequent, partitions).otherwise(1)
+    if not hot_keys and not is_scan(rows.select(*keys)):
+        rows = materialize(rows)
+    is_hot = has_key_among(rows, keys, hot_keys() if hot_keys else frequent_keys(rows, keys))
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _among_most_frequent(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
-    """Whether a key is one of the ``count`` most frequent. No other holds 1/count of the rows."""
-    # The cast makes equal keys hash alike where the lookup holds them in another type.
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from storage without a join, aggregate, sort or Python step."""
+    return not _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString())
+
+
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a key's hash. Equal keys hash alike also where a lookup holds them in other types."""
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    sizes = rows.groupBy(F.expr(key_hash)).count()
-    hashes = [f"{row[0]}L" for row in sizes.orderBy(F.desc("count")).take(count)]
-    return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else F.lit(False)
+    return f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+
+
+def has_key_among(rows: DataFrame, keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether a row's ``key_hash`` is one of ``hashes``."""
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{key_hash(rows, keys)} IN ({listed})") if hashes else F.lit(False)
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> Sequence[int]:
+    """The hashes of the keys that could overfill a partition. Each column is counted only once."""
+    hashes, spark = rows.selectExpr(f"{key_hash(rows, keys)} AS key"), rows.sparkSession
+    plan = hashes._jdf.queryExecution().optimizedPlan()
+    identity = (spark.sparkContext.applicationId, plan.semanticHash(), stored_bytes(hashes))
+    count = min(2 * shuffle_partitions(spark), MAX_SALTED_KEYS)
+    return _most_frequent(_KeyColumn(identity, hashes), count)
+
+
+@dataclass(frozen=True)
+class _KeyColumn:
+    """Equal for the same plan on the same files. A mix-up could cost balance, but never a row."""
+
+    identity: tuple
+    hashes: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _most_frequent(column: _KeyColumn, count: int) -> tuple[int, ...]:
+    """No other key holds 1/count of the rows."""
+    sizes = column.hashes.groupBy("key").count()
+    return tuple(row.key for row in sizes.orderBy(F.desc("count"), "key").take(count))

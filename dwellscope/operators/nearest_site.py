@@ -54,6 +54,7 @@ def with_nearest_sites(
             _register_scan(register, kinds), schema(**{f"nearest_{kind}": found for kind in kinds})
         )
         return points.withColumn("_found", scan(*_AXES)).select(*rows.columns, "_found.*")
+    points = materialize(points)
     nearest = materialize(_search_blocks(points, places, kinds, tie_break))
     joined = join_lookup(points, nearest, _AXES, spread_by=[id_column])
     return joined.select(*rows.columns, *(f"nearest_{kind}" for kind in kinds))

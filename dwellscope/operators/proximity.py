@@ -34,8 +34,8 @@ def with_facility_distance(
     for it. Unusable points are near nothing. The search may end at any facility that is nearer
     than ``near_enough``.
 
-    Up to ``MAX_BROADCAST_FACILITIES`` places are sent to the rows, which are not shuffled and
-    may be a stream. With more, both sides stay distributed.
+    Up to ``MAX_BROADCAST_FACILITIES`` places are sent to the rows, which are not shuffled. With
+    more, both sides stay distributed.
     """
     if radius <= 0:
         raise ValueError(f"The radius must be above 0, not {radius}.")
@@ -47,9 +47,8 @@ def with_facility_distance(
     if len(register) <= MAX_BROADCAST_FACILITIES:
         places = rows.sparkSession.createDataFrame(register, places.schema)
         measured = _scan_cells(points, places, radius, by)
-    elif rows.isStreaming:
-        raise ValueError(f"A stream can be matched with {MAX_BROADCAST_FACILITIES} places at most.")
     else:
+        points = materialize(points)
         nearest = materialize(_search_blocks(points, places, radius, near_enough, by))
         measured = join_lookup(points, nearest, keys, spread_by=spread_by)
     in_range = F.when(F.col("_nearest") < radius, F.col("_nearest"))

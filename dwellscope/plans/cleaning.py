@@ -12,7 +12,7 @@ from dwellscope.functions.categories import (
     normal_tenure,
 )
 from dwellscope.operators.encoding import column_means, fill_nulls
-from dwellscope.operators.joins import join_lookup
+from dwellscope.operators.joins import HotKeys, frequent_keys, has_key_among, join_lookup, key_hash
 from dwellscope.operators.quantiles import distribution, quantile
 from dwellscope.sources.batch_table import BatchTable
 from dwellscope.sources.outputs import Outputs
@@ -37,9 +37,11 @@ _IMPUTATION_KEYS = {
 }
 
 
-def enrich(listings: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+def enrich(
+    listings: DataFrame, lookup: DataFrame, *keys: str, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add a lookup's columns to listings, of which any share may have the same key."""
-    return join_lookup(listings, lookup, keys, spread_by=["listing_id"])
+    return join_lookup(listings, lookup, keys, spread_by=["listing_id"], hot_keys=hot_keys)
 
 
 def normalise_categories(listings: DataFrame) -> DataFrame:
@@ -67,6 +69,21 @@ def fix_locations(listings: DataFrame, fixes: DataFrame) -> DataFrame:
     return enrich(listings, fixes, "address").withColumns(columns).drop("fix")
 
 
+def hot_points(listings: DataFrame, fixes: DataFrame) -> HotKeys:
+    """The points that are frequent once raw listings are corrected, found without that join.
+
+    They are the frequent raw points, and the points that the frequent addresses are moved to.
+    """
+
+    def find() -> list[int]:
+        point, addresses = ["lat", "lng"], frequent_keys(listings, ["address"])
+        moves = fixes.where(has_key_among(listings, ["address"], addresses))
+        targets = moves.selectExpr(key_hash(listings, point)).take(len(addresses))
+        return [*frequent_keys(listings, point), *(row[0] for row in targets)]
+
+    return find
+
+
 def located_listings(tables: Tables, source: str = "listings") -> DataFrame:
     """A raw listing table with its locations corrected."""
     return fix_locations(tables[source], tables["address_fixes"])

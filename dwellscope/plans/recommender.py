@@ -16,7 +16,7 @@ from dwellscope.operators.joins import join_lookup
 from dwellscope.operators.ranking import top_k
 from dwellscope.operators.similarity import SCORE_DECIMALS, SimilaritySearch, best_first
 from dwellscope.plans.browsing import browsed
-from dwellscope.plans.cleaning import AS_OF_YEAR, clean, fit_imputation, located_listings
+from dwellscope.plans.cleaning import AS_OF_YEAR, clean, fit_imputation
 from dwellscope.plans.locations import CENTRE, WIDE_CLUSTERS, fit_locations, with_location_cluster
 from dwellscope.plans.preferences import (
     LIST_LENGTH,
@@ -28,7 +28,7 @@ from dwellscope.plans.preferences import (
 from dwellscope.plans.surroundings import with_nearest_station
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
 
 PICKS_PER_BROWSED_LISTING = 10
 
@@ -73,13 +73,9 @@ class Recommender:
         cls, tables: Tables, k: int = LIST_LENGTH, wishes: Sequence[str] = WISHES
     ) -> Recommender:
         """Build the catalogue, its location clusters and its index."""
-        points = located_listings(tables)
-        catalog, locations = run_concurrently(
-            tables.spark,
-            lambda: build_catalog(tables),
-            lambda: fit_locations(points, WIDE_CLUSTERS),
-        )
-        catalog = materialize(catalog.withColumn("cluster", locations.cluster()))
+        catalog = materialize(build_catalog(tables))
+        locations = fit_locations(catalog, WIDE_CLUSTERS)
+        catalog = catalog.withColumn("cluster", locations.cluster())
         longest_list = max(k, PICKS_PER_BROWSED_LISTING)
         search = SimilaritySearch.over(catalog, "listing_id", ["cluster", *wishes], longest_list)
         return cls(catalog, locations, search, k)
@@ -152,6 +148,7 @@ def recommender_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.select(*CATALOG_COLUMNS, "nearest_mrt_code", "nearest_mrt")
 
 
+@releasing_scratch
 def history_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, listings like the ones they browsed, wherever they lie."""
     tables = Tables(spark, data_dir)
@@ -160,6 +157,7 @@ def history_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked_per_user(_like_browsed(tables["listing_views"], listings, search))
 
 
+@releasing_scratch
 def history_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, listings like the ones they browsed, favouring the same location clusters."""
     tables = Tables(spark, data_dir)
