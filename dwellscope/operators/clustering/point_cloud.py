@@ -21,7 +21,7 @@ from dwellscope.workspace import materialize
 
 # With at most this many distinct points, each is a cell of its own.
 CELLS_PER_PASS = 1024
-MAX_PASSES = 10
+MAX_CELLS = 50_000
 SPLITS_PER_PASS = 32
 # Cells are fine enough once their spreads are this share of what so many clusters would cost.
 FINE_SHARE = 0.25
@@ -57,6 +57,23 @@ class Cells:
             centre = costs.argmax()
         return self.spreads().sum() <= FINE_SHARE * costs.sum()
 
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each summarised point. Halving the points soon leaves few boxes to try."""
+        found = np.zeros(len(points), dtype=int)
+        parts = [(np.arange(len(points)), np.arange(len(self)))] if len(points) else []
+        while parts:
+            members, cells = parts.pop()
+            own = points[members]
+            low, high = own.min(axis=0), own.max(axis=0)
+            cells = cells[((self.lows[cells] <= high) & (self.highs[cells] >= low)).all(axis=1)]
+            if len(cells) > 1 and len(members) > _POINTS_PER_STEP:
+                halves = np.array_split(members[own[:, (high - low).argmax()].argsort()], 2)
+                parts += [(half, cells) for half in halves]
+            else:
+                inside = (self.lows[cells] <= own[:, None]) & (own[:, None] <= self.highs[cells])
+                found[members] = cells[inside.all(axis=2).argmax(axis=1)]
+        return found
+
     def __getitem__(self, chosen: np.ndarray) -> Cells:
         return Cells(*(array[chosen] for array in astuple(self)))
 
@@ -74,8 +91,11 @@ class PointCloud:
     cells: Cells
 
     @classmethod
-    def of(cls, table: DataFrame, columns: Sequence[str]) -> PointCloud:
-        """Summarise the rows that have all ``columns``, each row weighing one."""
+    def of(cls, table: DataFrame, columns: Sequence[str], max_cells: int = MAX_CELLS) -> PointCloud:
+        """Summarise the rows that have all ``columns``, each row weighing one.
+
+        The cells are refined until they are fine. If ``max_cells`` aren't enough, that is an error.
+        """
         doubles = table.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
         points = materialize(doubles.dropna().groupBy(*columns).agg(F.count("*").alias("weight")))
         size = points.count()
@@ -83,9 +103,9 @@ class PointCloud:
             return cls(points, columns, size, _gather(points, columns, columns))
 
         cells = _gather(points, columns, [])
-        for _ in range(MAX_PASSES):
-            if cells.is_fine():
-                break
+        while not cells.is_fine():
+            if len(cells) >= max_cells:
+                raise ValueError(f"{max_cells} cells are too few to summarise {list(columns)}.")
             spreads = cells.spreads()
             splits = min(SPLITS_PER_PASS, np.count_nonzero(spreads))
             coarse, fine = np.split(np.argsort(-spreads), [splits])

@@ -11,13 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellscope.operators.clustering.kmeans import Clustering
 from dwellscope.operators.clustering.point_cloud import Cells, PointCloud
-from dwellscope.sources.schemas import DOUBLE, INT, LONG, schema
-from dwellscope.sources.tables import literal_table
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,32 +79,19 @@ def undo_merges(cells: Cells, count: int) -> tuple[list[Branch], list[Branch]]:
 def with_ward_segments(rows: DataFrame, cloud: PointCloud, segments: int) -> DataFrame:
     """Add ``segment``, numbered by ascending mean, and ``segment_size`` to the cloud's rows.
 
-    Where the summary isn't exact, each point finally goes to the nearest of the segments' means
-    rather than with its cell. That can only lower the sum of squares.
+    Every point goes with its cell, so the segments are a cut of the hierarchy at any size.
     """
-    spark, columns = rows.sparkSession, list(cloud.columns)
-    clusters = undo_merges(cloud.cells, segments - 1)[1]
-
-    def with_cluster(table: DataFrame) -> DataFrame:
-        if not cloud.is_exact:
-            means = np.array([branch.mean for branch in clusters])
-            return table.withColumn("_cluster", Clustering(columns, means, np.nan).cluster())
-        points = [
-            (*cloud.cells.means[cell], number)
-            for number, branch in enumerate(clusters)
-            for cell in branch.cells()
-        ]
-        labelled = schema(**dict.fromkeys(columns, DOUBLE), _cluster=INT)
-        labels = literal_table(spark, points, labelled)
-        return table.join(F.broadcast(labels), columns, "left")
-
-    mean = F.array(*(F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in columns))
-    found = with_cluster(cloud.points).groupBy("_cluster").agg(F.sum("weight"), mean).collect()
-    found.sort(key=lambda row: row[2])
-    numbering = literal_table(
-        spark,
-        [(cluster, number, size) for number, (cluster, size, _) in enumerate(found)],
-        schema(_cluster=INT, segment=INT, segment_size=LONG),
-    )
-    numbered = with_cluster(rows).join(F.broadcast(numbering), "_cluster", "left")
-    return numbered.select(*rows.columns, "segment", "segment_size")
+    cells = cloud.cells
+    clusters = sorted(undo_merges(cells, segments - 1)[1], key=lambda branch: branch.mean.tolist())
+    segment_of_cell = np.zeros(len(cells), dtype=np.int32)
+    for number, branch in enumerate(clusters):
+        segment_of_cell[branch.cells()] = number
+
+    def label(points: pa.Array) -> pa.Array:
+        coordinates = points.flatten().to_numpy().reshape(len(points), -1)
+        return pa.array(segment_of_cell[cells.locate(coordinates)])
+
+    point = F.array(*(F.col(name).cast("double") for name in cloud.columns))
+    sizes = F.lit([branch.size for branch in clusters]).cast("array<long>")
+    labelled = rows.withColumn("segment", F.arrow_udf(label, "int")(point))
+    return labelled.withColumn("segment_size", sizes[F.col("segment")])
