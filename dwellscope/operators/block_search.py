@@ -94,8 +94,8 @@ class BlockIndex:
         ``refine`` gives costlier and tighter ones to the pairs that are left. Points farther
         than ``within`` are not looked for.
 
-        ``effort`` turns the radius that holds a query's answer into the radius to search, which
-        is returned as ``searched``. If that is smaller, the answer may not be the best one.
+        ``effort`` turns the radius that holds a query's answer into the radius to search. If that
+        is smaller, the answer may not be the best one.
         """
         keys, spans = [*self.by, *self.axes], self._spans()
         distinct = queries.select(*keys).distinct().withColumn("_query", F.xxhash64(*keys))
@@ -120,7 +120,7 @@ class BlockIndex:
                 pairs = refine(pairs).withColumn("_reach", reach).where(may_matter)
         payload = [name for name in self.points.columns if name not in (*keys, "position")]
         payload += [f"at_{axis}" for axis in self.axes]
-        return pairs.select(*self.query_key, *payload, "distance", searched.alias("searched"))
+        return pairs.select(*self.query_key, *payload, "distance")
 
     def _spans(self) -> list[int]:
         """The number of points in a block at each level, from the top down to single points."""

@@ -6,11 +6,15 @@ appear in any list. So a point that holds a third of all rows costs no more than
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellscope.functions.geo import z_order
 from dwellscope.functions.numbers import at_decimals
@@ -22,13 +26,22 @@ from dwellscope.workspace import materialize
 # Distances that agree to this many decimals tie, and the lowest id wins.
 DISTANCE_DECIMALS = 6
 CURVE_RESOLUTION = 0.01
+# An approximate search compares a point with so many on either side of it.
+BAND = 48
+
+_BAND_RESULT = "neighbour_ids array<long>, distances array<double>, proven long, compared long"
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """The ``k`` nearest candidates of any query, among those with the query's ``by`` columns."""
+    """The ``k`` nearest candidates of any query, among those with the query's ``by`` columns.
+
+    ``points`` holds the distinct candidates, each with its lowest ``ids`` and their ``weight``.
+    """
 
-    index: BlockIndex
+    points: DataFrame
+    axes: Sequence[str]
+    by: Sequence[str]
     k: int
 
     @classmethod
@@ -40,11 +53,15 @@ class NeighbourSearch:
         k: int,
         by: Sequence[str] = (),
     ) -> NeighbourSearch:
-        """Index ``candidates`` on non-null double ``axes``. Name the two widest axes first."""
+        """Search ``candidates`` on non-null double ``axes``. Name the two widest axes first."""
         points = lowest_ids(candidates, [*by, *axes], id_column, k)
-        points = points.withColumn("weight", F.size("ids"))
-        curve = z_order(axes[0], axes[1], CURVE_RESOLUTION)
-        return cls(BlockIndex.build(points, axes, curve, by), k)
+        return cls(points.withColumn("weight", F.size("ids")), axes, by, k)
+
+    @cached_property
+    def index(self) -> BlockIndex:
+        """The blocks that an exact search descends through, built when they are first needed."""
+        curve = z_order(self.axes[0], self.axes[1], CURVE_RESOLUTION)
+        return BlockIndex.build(self.points, self.axes, curve, self.by)
 
     def join(self, queries: DataFrame, id_column: str) -> DataFrame:
         """Add ``rank``, ``neighbour_id`` and ``distance``, with a row per query and neighbour."""
@@ -60,55 +77,112 @@ class NeighbourSearch:
         return _row_per_neighbour(listed, self._self_first(id_column))
 
     def approximate_graph(
-        self, members: DataFrame, id_column: str, min_recall: float, shrink: float = 0.25
+        self, members: DataFrame, id_column: str, min_recall: float, band: int = BAND
     ) -> DataFrame:
-        """Like ``graph``, but looks through only the share ``shrink`` of each search radius.
+        """Like ``graph`` for all the candidates, from ``band_lists``: one sort and no index.
 
-        Edges within the radius that was searched are provably right. If they fall short of
-        ``min_recall``, the points with unproven edges are searched again, exactly.
+        If the proven edges fall short of ``min_recall``, the points with unproven ones are
+        searched again, exactly.
         """
-        lists = self._lists(members, shrink)
-        sizes = members.groupBy(*self._keys).count().join(lists, self._keys)
-        proven, rows = sizes.agg(F.expr("sum(count * (proven - 1))"), F.sum("count")).first()
-        if rows and proven < min_recall * rows * (min(self.k, rows) - 1):
+        lists = self.band_lists(band)
+        unproven = F.sum(F.col("weight") * (self.k - F.col("proven")))
+        doubtful, listed_rows = lists.agg(unproven, F.sum("weight")).first()
+        tolerated = (1 - min_recall) * (self.k - 1)
+        # The weights leave out a point's rows beyond its k lowest, so those are counted if need be.
+        may_fall_short = doubtful and doubtful > tolerated * listed_rows
+        if may_fall_short and doubtful > tolerated * members.count():
             is_complete = F.col("proven") == self.k
-            lists = lists.where(is_complete).union(self._lists(lists.where(~is_complete)))
+            exact = self._lists(lists.where(~is_complete))
+            lists = lists.where(is_complete).select(*exact.columns).union(exact)
         listed = self._attach(members, id_column, lists)
         return _row_per_neighbour(listed, self._self_first(id_column))
 
+    def band_lists(self, band: int) -> DataFrame:
+        """Each point's ``neighbours`` among the ``band`` points either side along the first axis.
+
+        Those nearer than the band's ends are ``proven`` right. ``compared`` counts the pairs, and
+        a point with ``k`` rows of its own needs none.
+        """
+        ordered = self.points.select(*self._keys, "weight", "ids").orderBy(*self._keys)
+        columns = StructType([*ordered.schema[:-1], *StructType.fromDDL(_BAND_RESULT)])
+        found = ordered.mapInArrow(partial(_scan_bands, self.by, self.axes, self.k, band), columns)
+        neighbours = F.sort_array(F.zip_with("neighbour_ids", "distances", _entry))
+        lists = found.withColumn("neighbours", neighbours).drop("neighbour_ids", "distances")
+        return materialize(lists)
+
     @property
     def _keys(self) -> list[str]:
-        return [*self.index.by, *self.index.axes]
+        return [*self.by, *self.axes]
 
-    def _lists(self, queries: DataFrame, shrink: float = 1.0) -> DataFrame:
-        """Per distinct query: its ``neighbours`` in order, and how many of them are ``proven``."""
-        bounds = self.index.euclidean_bounds(self.k)
-        pairs = self.index.search(queries, bounds, effort=lambda reach: reach * shrink)
+    def _lists(self, queries: DataFrame) -> DataFrame:
+        """Per distinct query, its ``neighbours`` in order."""
+        pairs = self.index.search(queries, self.index.euclidean_bounds(self.k))
         closeness = at_decimals("distance", DISTANCE_DECIMALS)
         points = top_k(pairs, self.index.query_key, [closeness, "first_id"], self.k)
-        rows = points.withColumn("neighbour_id", F.explode("ids"))
-        entry = F.struct(closeness.alias("closeness"), "neighbour_id", "distance")
-        proven = F.count_if(F.col("distance") <= F.col("searched"))
+        entries = F.collect_list(_entry(F.col("neighbour_id"), F.col("distance")))
         return materialize(
-            rows.groupBy(*self.index.query_key)
-            .agg(
-                F.slice(F.sort_array(F.collect_list(entry)), 1, self.k).alias("neighbours"),
-                F.least(proven, F.lit(self.k)).alias("proven"),
-            )
-            .select(*self._keys, "neighbours", "proven")
+            points.withColumn("neighbour_id", F.explode("ids"))
+            .groupBy(*self.index.query_key)
+            .agg(F.slice(F.sort_array(entries), 1, self.k).alias("neighbours"))
+            .select(*self._keys, "neighbours")
         )
 
     def _attach(self, queries: DataFrame, spread_by: str, lists: DataFrame) -> DataFrame:
-        listed = join_lookup(queries, lists, self._keys, "inner", spread_by=[spread_by])
-        return listed.drop("proven")
+        lookup = lists.select(*self._keys, "neighbours")
+        return join_lookup(queries, lookup, self._keys, "inner", spread_by=[spread_by])
 
     def _self_first(self, id_column: str) -> Column:
-        own = F.expr(f"struct(0D AS closeness, `{id_column}` AS neighbour_id, 0D AS distance)")
+        own = _entry(F.col(id_column), F.lit(0.0))
         return F.slice(F.array_prepend(F.array_remove("neighbours", own), own), 1, self.k)
 
 
+def _entry(neighbour_id: Column, distance: Column) -> Column:
+    closeness = at_decimals(distance, DISTANCE_DECIMALS).alias("closeness")
+    return F.struct(closeness, neighbour_id.alias("neighbour_id"), distance.alias("distance"))
+
+
 def _row_per_neighbour(listed: DataFrame, neighbours: Column) -> DataFrame:
     kept = [name for name in listed.columns if name != "neighbours"]
     return listed.select(*kept, F.posexplode(neighbours).alias("_place", "_entry")).select(
         *kept, (F.col("_place") + 1).alias("rank"), "_entry.neighbour_id", "_entry.distance"
     )
+
+
+def _scan_bands(
+    by: Sequence[str], axes: Sequence[str], k: int, band: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A band ends with its batch or group, which only shortens the radius that it proves."""
+    for batch in batches:
+        firsts = np.flatnonzero(~batch.select(by).to_pandas().duplicated()) if by else [0]
+        for first, end in zip(firsts, [*firsts[1:], len(batch)], strict=True):
+            yield _scan_band(batch.slice(first, end - first), axes, k, band)
+
+
+def _scan_band(points: pa.RecordBatch, axes: Sequence[str], k: int, band: int) -> pa.RecordBatch:
+    size, weights = len(points), points["weight"].to_numpy()
+    is_id = np.arange(k) < weights[:, None]
+    ids, distances = np.zeros((size, k), np.int64), np.where(is_id, 0.0, np.inf)
+    ids[is_id] = points["ids"].flatten().to_numpy()
+
+    lacking = np.flatnonzero(weights < k)
+    reach = lacking[:, None] + np.arange(-band, band + 1)
+    others = reach.clip(0, size - 1)
+    offsets = [axis[others] - axis[lacking, None] for axis in (points[a].to_numpy() for a in axes)]
+    gaps = np.where(others == reach, np.sqrt(sum(offset**2 for offset in offsets)), np.inf)
+    nearest = np.argsort(gaps, axis=1, kind="stable")[:, :k]
+    others, gaps = (np.take_along_axis(table, nearest, axis=1) for table in (others, gaps))
+    shape = (len(lacking), k * nearest.shape[1])
+    offered = ids[others].reshape(shape), (gaps[:, :, None] + distances[others]).reshape(shape)
+    best = np.lexsort(offered, axis=1)[:, :k]
+    ids[lacking], distances[lacking] = (np.take_along_axis(part, best, axis=1) for part in offered)
+
+    radius = np.zeros(size)
+    radius[lacking] = np.minimum(-offsets[0][:, 0], offsets[0][:, -1])
+    is_found = np.isfinite(distances)
+    bounds = pa.array(np.append(0, is_found.sum(axis=1).cumsum()), pa.int32())
+    columns = {name: points[name] for name in points.column_names if name != "ids"}
+    columns["neighbour_ids"] = pa.ListArray.from_arrays(bounds, ids[is_found])
+    columns["distances"] = pa.ListArray.from_arrays(bounds, distances[is_found])
+    columns["proven"] = (distances <= radius[:, None]).sum(axis=1)
+    columns["compared"] = np.where(weights < k, 2 * band, 0)
+    return pa.record_batch(columns)
