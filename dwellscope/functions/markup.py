@@ -6,6 +6,7 @@ import html
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,12 +39,18 @@ def first_lines(page: ColumnOrName, tag: str, css_class: str) -> Column:
 
 
 def displayed_text(fragments: ColumnOrName) -> Column:
-    """An array of markup as a browser shows it: no tags, entities decoded, single spaces."""
+    """An array of markup as a browser shows it: no tags, entities decoded, single spaces.
+
+    Only the few texts with an ampersand leave the JVM to be decoded.
+    """
     bare = F.transform(fragments, lambda markup: F.regexp_replace(markup, _ANY_TAG, ""))
-    decoded = F.arrow_udf(_decode_entities, "array<string>")(bare)
-    return F.transform(decoded, lambda text: F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
+    encoded = F.transform(bare, lambda text: F.when(text.contains("&"), text))
+    decoded = F.arrow_udf(_decode_entities, "array<string>")(encoded)
+    texts = F.zip_with(decoded, bare, lambda changed, plain: F.coalesce(changed, plain))
+    return F.transform(texts, lambda text: F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
 
 
 def _decode_entities(pages: pa.Array) -> pa.Array:
-    decoded = [texts and [html.unescape(text) for text in texts] for texts in pages.to_pylist()]
-    return pa.array(decoded, pages.type)
+    texts, is_encoded = pages.values, pages.values.is_valid()
+    decoded = pa.array(map(html.unescape, texts.drop_null().to_pylist()), texts.type)
+    return type(pages).from_arrays(pages.offsets, pc.replace_with_mask(texts, is_encoded, decoded))

@@ -15,15 +15,18 @@ from dwellscope.workspace import materialize
 MAX_VOCABULARY = 100_000
 
 
-def fit_vocabularies(table: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def fit_vocabularies(
+    table: DataFrame, columns: Sequence[str], max_values: int = MAX_VOCABULARY
+) -> dict[str, list[str]]:
     """Each text column's distinct values, sorted by code point.
 
-    Fails beyond ``MAX_VOCABULARY`` values, where ``factorize`` is the encoding to use.
+    They are held in memory, so this fails beyond ``max_values`` in all. ``factorize`` is the
+    encoding for columns with more.
     """
     values = table.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-    found = values.take(MAX_VOCABULARY + 1)
-    if len(found) > MAX_VOCABULARY:
-        raise ValueError(f"{list(columns)} hold more than {MAX_VOCABULARY} distinct values.")
+    found = values.take(max_values + 1)
+    if len(found) > max_values:
+        raise ValueError(f"{list(columns)} hold more than {max_values} distinct values.")
     return {name: sorted(value for column, value in found if column == name) for name in columns}
 
 

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from dwellscope.functions.geo import usable_point
 from dwellscope.functions.numbers import parse_decimal, percentage
-from dwellscope.operators.encoding import fit_vocabularies
+from dwellscope.operators.encoding import MAX_VOCABULARY, fit_vocabularies
 from dwellscope.operators.proximity import with_facility_distance
 from dwellscope.plans.cleaning import located_listings
-from dwellscope.sources.schemas import DOUBLE, TEXT, schema
+from dwellscope.sources.schemas import DOUBLE, LONG, TEXT, schema
 from dwellscope.sources.tables import Tables, literal_table
 
 RADIUS = 3000
 AMENITY_RADII = (500, 1000, 3000)
 CENSUS_YEAR = 2020
 
+AREA_COUNTS = schema(planning_area=TEXT, listing_count=LONG, covered_count=LONG)
+
 
 @dataclass(frozen=True)
 class CoverageStudy:
@@ -66,16 +68,25 @@ def with_coverage(listings: DataFrame, facilities: DataFrame, radius: float) ->
     return measured.withColumn("coverage", covered).drop("facility_distance")
 
 
-def coverage_by_area(flagged: DataFrame) -> DataFrame:
-    """The listings, the covered listings and their percentage in each planning area."""
+def count_by_area(flagged: DataFrame) -> DataFrame:
+    """The listings and the covered listings in each planning area."""
     return (
         flagged.dropna(subset=["planning_area"])
         .groupBy("planning_area")
         .agg(F.count("*").alias("listing_count"), F.sum("coverage").alias("covered_count"))
-        .withColumn("percentage", percentage("covered_count", "listing_count", decimals=2))
     )
 
 
+def with_percentage(counts: DataFrame) -> DataFrame:
+    """Add the ``percentage`` of the counted listings that are covered."""
+    return counts.withColumn("percentage", percentage("covered_count", "listing_count", decimals=2))
+
+
+def coverage_by_area(flagged: DataFrame) -> DataFrame:
+    """The listings, the covered listings and their percentage in each planning area."""
+    return with_percentage(count_by_area(flagged))
+
+
 def overall_uncovered(flagged: DataFrame) -> DataFrame:
     """One row: how many listings are uncovered, and how many of those lack a usable point."""
     return flagged.agg(
@@ -85,12 +96,14 @@ def overall_uncovered(flagged: DataFrame) -> DataFrame:
     ).withColumn("uncovered_pct", percentage("uncovered_count", "listing_count", decimals=2))
 
 
-def coverage_by_kind(listings: DataFrame, amenities: DataFrame, radii: Sequence[int]) -> DataFrame:
+def coverage_by_kind(
+    listings: DataFrame, amenities: DataFrame, radii: Sequence[int], max_kinds: int = MAX_VOCABULARY
+) -> DataFrame:
     """The coverage of each planning area by each kind of amenity at each radius.
 
     Each distinct point is measured once per kind, and that distance answers all radii.
     """
-    kinds = F.lit(fit_vocabularies(amenities, ["kind"])["kind"]).cast("array<string>")
+    kinds = F.lit(fit_vocabularies(amenities, ["kind"], max_kinds)["kind"]).cast("array<string>")
     place = ["planning_area", "lat", "lng"]
     points = listings.dropna(subset=["planning_area"]).groupBy(*place).count()
     measured = with_facility_distance(
@@ -106,7 +119,7 @@ def coverage_by_kind(listings: DataFrame, amenities: DataFrame, radii: Sequence[
         measured.withColumn("radius", F.explode(F.lit(list(radii))))
         .groupBy("planning_area", "kind", "radius")
         .agg(F.sum("count").alias("listing_count"), F.sum(covered).alias("covered_count"))
-        .withColumn("percentage", percentage("covered_count", "listing_count", decimals=2))
+        .transform(with_percentage)
     )
 
 
@@ -152,7 +165,9 @@ def uncovered_town_population(
     )
 
 
-def amenity_coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def amenity_coverage_by_area(
+    spark: SparkSession, data_dir: str, max_kinds: int = MAX_VOCABULARY
+) -> DataFrame:
     """The coverage study for stations, malls, centres and schools, at three radii."""
     tables = Tables(spark, data_dir)
-    return coverage_by_kind(located_listings(tables), tables["amenities"], AMENITY_RADII)
+    return coverage_by_kind(located_listings(tables), tables["amenities"], AMENITY_RADII, max_kinds)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellscope.operators.encoding import (
+    MAX_VOCABULARY,
     column_means,
     factorize,
     fit_vocabularies,
@@ -63,11 +64,14 @@ def aligned_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_categories(
+    spark: SparkSession, data_dir: str, max_values: int = MAX_VOCABULARY
+) -> DataFrame:
     """Tenure and property type as 0/1 flags, over the vocabulary of the priced listings."""
     tables = Tables(spark, data_dir)
     flags = {"tenure": "tenure_flags", "property_type": "type_flags"}
-    vocabularies = fit_vocabularies(normalise_categories(tables["listings"]), list(flags))
+    priced = normalise_categories(tables["listings"])
+    vocabularies = fit_vocabularies(priced, list(flags), max_values)
     columns = [one_hot(name, vocabularies[name]).alias(alias) for name, alias in flags.items()]
     return tables.per_listing_source(
         lambda listings: normalise_categories(listings).select("listing_id", *columns)
