@@ -22,6 +22,7 @@ from dwellscope.jobs import (
     submissions,
 )
 from dwellscope.operators.trees import TreeSpec
+from dwellscope.plans.features import DEFAULT_SETTINGS
 from dwellscope.session import build_session
 from dwellscope.sources.outputs import Outputs
 from dwellscope.streaming import requests, scoring, totals
@@ -42,14 +43,16 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
     "training-features": features.prepare_training_features,
     "scoring-features": features.prepare_scoring_features,
     "amenity-features": features.amenity_features,
-    "baseline-ensemble": submissions.run_baseline_ensemble,
+    "baseline-ensemble": submissions.baseline_ensemble_submission,
+    "tune-models": submissions.run_tuning,
     "tuned-ensemble": submissions.run_tuned_ensemble,
-    "log-price-model": submissions.run_log_price_model,
-    "early-stopping": submissions.run_early_stopping,
+    "log-price-model": submissions.log_price_submission,
+    "early-stopping": submissions.early_stopped_boosting,
     "recommend-hybrid": recommendations.hybrid_recommendations,
     "recommend-new-users": recommendations.new_user_recommendations,
     "recommend-nearby": recommendations.nearby_similar_recommendations,
     "recommend-by-rules": recommendations.rule_recommendations,
+    "recommend-all": recommendations.recommendations_with_listings,
     "segment-market": segmentation.market_segmentation_study,
     "geocode-directory": facilities.geocode_facility_directory,
     "hospital-coverage": facilities.hospital_coverage_by_area,
@@ -59,7 +62,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
     "stream-coverage": totals.hospital_coverage_stream,
     "stream-requests": requests.preference_matches_stream,
     "stream-features": scoring.scoring_features_stream,
-    "stream-prices": scoring.run_price_scoring,
+    "stream-prices": scoring.price_scoring_stream,
     "query": run_query,
 }
 
@@ -92,6 +95,9 @@ OPTIONS = (
     Option("lookup_dir", None, str, "lookups folder of training-features; else they are refitted"),
     Option("seed", None, int, "seed of splits, trials and fits"),
     Option("k", None, int, "length of each list"),
+    Option("lengths", "hybrid", int, "length of each request's list"),
+    Option("lengths", "nearby", int, "length of each list of nearby lookalikes"),
+    Option("lengths", "rules", int, "length of each list by association rules"),
     Option("wishes", None, lambda text: text.split(","), "the form's fields that count, by commas"),
     Option("radius", None, float, "reach of a facility in Web Mercator units"),
     Option("patience", None, int, "trees without a lower error after which boosting stops"),
@@ -151,7 +157,8 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             continue
         if option.field:
             settings = given.get(option.parameter, parameters[option.parameter].default)
-            value = replace(settings, **{option.field: value})
+            # Scoring jobs have no settings by default, since they read those of the training run.
+            value = replace(settings or DEFAULT_SETTINGS, **{option.field: value})
         given[option.parameter] = value
     return job(spark, arguments.input, arguments.output, **given)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellscope.concurrency import run_concurrently
 from dwellscope.jobs.features import FeatureTables
 from dwellscope.operators.joins import join_lookup
+from dwellscope.plans.cleaning import clean, fit_imputation
 from dwellscope.plans.lookalikes import NEIGHBOURS, nearby_lookalikes
 from dwellscope.plans.preferences import (
     LIST_LENGTH,
@@ -23,11 +25,29 @@ from dwellscope.plans.rules import DEFAULT_THRESHOLDS, RuleBook, Thresholds
 from dwellscope.plans.surroundings import with_nearest_station
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
 
 RULE_LIST_LENGTH = 3
 
+# What is shown of a recommended listing: as advertised, as cleaned, and from the catalogue.
+_ADVERTISED = ("title", "address", "property_name")
+_CLEANED = ("property_type", "tenure", "built_year", "num_beds", "num_baths", "size_sqft", "price")
+_CATALOGUED = ("sales_type", "price_cat", "size_cat", "lease_cat", "nearest_mrt")
 
+
+@dataclass(frozen=True)
+class ListLengths:
+    """How many listings each of the three recommenders offers."""
+
+    hybrid: int = LIST_LENGTH
+    nearby: int = NEIGHBOURS
+    rules: int = RULE_LIST_LENGTH
+
+
+USUAL_LENGTHS = ListLengths()
+
+
+@releasing_scratch
 def hybrid_recommendations(
     spark: SparkSession,
     input_dir: str,
@@ -63,6 +83,7 @@ def hybrid_recommendations(
     return outputs.table("hybrid_recommendations", answers)
 
 
+@releasing_scratch
 def new_user_recommendations(
     spark: SparkSession,
     input_dir: str,
@@ -79,6 +100,7 @@ def new_user_recommendations(
     return outputs.table("new_user_recommendations", recommender.near_station(requests))
 
 
+@releasing_scratch
 def nearby_similar_recommendations(
     spark: SparkSession,
     input_dir: str,
@@ -95,6 +117,7 @@ def nearby_similar_recommendations(
     return Outputs(spark, output_dir).table("nearby_similar_recommendations", lists)
 
 
+@releasing_scratch
 def rule_recommendations(
     spark: SparkSession,
     input_dir: str,
@@ -113,6 +136,51 @@ def rule_recommendations(
     return outputs.table("rule_recommendations", book.recommend(tables["listing_views"], k))
 
 
+@releasing_scratch
+def recommendations_with_listings(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    lengths: ListLengths = USUAL_LENGTHS,
+) -> DataFrame:
+    """Run the three recommenders, and deliver their lists with what to show of each listing.
+
+    ``query_id`` is a request for ``hybrid``, whose ``score`` is a similarity. It is a viewed
+    listing for ``nearby``, whose score is a distance, and for ``rules``, which has none. Writes
+    ``recommendations_with_listings`` beside the hybrid job's own tables and report.
+    """
+    tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
+
+    def for_requests() -> DataFrame:
+        hybrid = hybrid_recommendations(spark, input_dir, outputs.folder, lengths.hybrid)
+        return hybrid.selectExpr("'hybrid'", "request_id", "listing_id", "rank", "sim_score")
+
+    def for_viewed() -> DataFrame:
+        features = FeatureTables(tables, features_dir)
+        nearby, rules = run_concurrently(
+            spark,
+            lambda: nearby_lookalikes(features.scoring(), features.training, lengths.nearby),
+            lambda: RuleBook.mine(features.training).recommend(views, lengths.rules),
+        )
+        return nearby.selectExpr("'nearby'", "viewed_id", "listing_id", "rank", "distance").union(
+            rules.selectExpr("'rules'", "viewed_id", "listing_id", "rank", "double(NULL)")
+        )
+
+    listings, views = tables["listings"], tables["listing_views"]
+    requested, viewed, imputation = run_concurrently(
+        spark, for_requests, for_viewed, lambda: fit_imputation(listings, Outputs(spark))
+    )
+    lists = requested.union(viewed).toDF("recommender", "query_id", "listing_id", "rank", "score")
+    shown = [*_ADVERTISED, *_CLEANED, "lat", "lng"]
+    cleaned = clean(listings, tables["address_fixes"], imputation).select("listing_id", *shown)
+    catalog = spark.read.parquet(outputs.path("catalog")).select("listing_id", *_CATALOGUED)
+    details = materialize(cleaned.join(catalog, "listing_id", "left"))
+    joined = join_lookup(lists, details, ["listing_id"], spread_by=["query_id"])
+    delivered = joined.select(*lists.columns, *shown, *_CATALOGUED)
+    return outputs.table("recommendations_with_listings", delivered)
+
+
 def _recommender_and_requests(
     tables: Tables, outputs: Outputs, k: int, wishes: Sequence[str]
 ) -> tuple[Recommender, DataFrame]:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from dwellscope.functions.numbers import percentage
 from dwellscope.operators.quantiles import count_values, distribution, quantile
 from dwellscope.operators.ranking import rank_report, running_totals
+from dwellscope.sources.schemas import LONG, TEXT, schema
+from dwellscope.sources.tables import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 WHISKER_REACH = 1.5
@@ -41,8 +44,23 @@ def table_info(table: DataFrame) -> DataFrame:
 
 def missing_values(table: DataFrame) -> DataFrame:
     """The columns that have nulls, ranked worst first, with the count and percentage."""
+    return _rank_gaps(table_info(table))
+
+
+def missing_values_while(write: Callable[[DataFrame], object], table: DataFrame) -> DataFrame:
+    """``missing_values``, counted as ``write`` stores the table instead of in a pass of its own."""
+    counted = Observation()
+    counts = F.array(F.count("*"), *(F.count(table[name]) for name in table.columns))
+    write(table.observe(counted, F.to_json(counts).alias("counts")))
+    rows, *values = json.loads(counted.get["counts"])
+    columns = schema(column_name=TEXT, row_count=LONG, non_null_count=LONG)
+    info = [(name, rows, count) for name, count in zip(table.columns, values, strict=True)]
+    return _rank_gaps(literal_table(table.sparkSession, info, columns))
+
+
+def _rank_gaps(info: DataFrame) -> DataFrame:
     missing = F.col("row_count") - F.col("non_null_count")
-    gaps = table_info(table).where(missing > 0)
+    gaps = info.where(missing > 0)
     report = gaps.select(
         "column_name",
         missing.alias("missing_count"),

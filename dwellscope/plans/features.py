@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from pyspark.sql.types import StructField, StructType
 from dwellscope.functions.categories import FREEHOLD, LEASEHOLD, lease_years
 from dwellscope.functions.numbers import finite, parse_kilometres
 from dwellscope.operators.encoding import column_means, fill_nulls
-from dwellscope.plans.cleaning import AS_OF_YEAR, clean, enrich, located_listings
+from dwellscope.plans.cleaning import AS_OF_YEAR, clean, enrich, hot_points, located_listings
 from dwellscope.plans.lookups import Lookups, group_lookup
 from dwellscope.plans.quality import repair_or_remove
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
-from dwellscope.sources.tables import Tables
+from dwellscope.sources.tables import Tables, literal_table
 from dwellscope.workspace import materialize
 
 SCORING_FEATURES = schema(
@@ -77,6 +78,9 @@ MEAN_FILLED = (
 )
 FALLBACK_MEANS = "fallback_means"
 
+_SETTINGS = "settings"
+_STORED_SETTINGS = schema(json=TEXT)
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -101,6 +105,23 @@ class FeatureSettings:
         """Whether the group lookups must hold medians."""
         return self.group_statistic == "median"
 
+    def save(self, store: Outputs) -> None:
+        """Keep the settings beside the lookups that were fitted with them."""
+        row = [json.dumps(asdict(self), default=dict)]
+        store.table(_SETTINGS, literal_table(store.spark, [row], _STORED_SETTINGS))
+
+    @classmethod
+    def for_scoring(cls, store: Outputs, wanted: FeatureSettings | None = None) -> FeatureSettings:
+        """The settings saved in ``store``, or the ``wanted`` ones if they give the same inputs."""
+        if not store.has(_SETTINGS):
+            raise ValueError(f"{store.folder} holds no complete lookups. Fit them again.")
+        stored = cls(**json.loads(store.read_table(_SETTINGS, _STORED_SETTINGS).first().json))
+        for name in ("as_of_year", "group_statistic"):
+            fitted, given = getattr(stored, name), getattr(wanted or stored, name)
+            if fitted != given:
+                raise ValueError(f"The lookups were fitted with {name}={fitted}, not {given}.")
+        return wanted or stored
+
 
 DEFAULT_SETTINGS = FeatureSettings()
 
@@ -124,7 +145,7 @@ def derive_features(
 ) -> DataFrame:
     """Clean raw listings and add all features, leaving the gaps in ``MEAN_FILLED`` open.
 
-    Each row is handled on its own, so ``listings`` may be a stream.
+    Each row is handled on its own, so ``listings`` may be any batch of a stream.
     """
     rows = clean(listings, fixes, lookups.imputation, settings.as_of_year)
     for key, price_feature in PRICE_FEATURES.items():
@@ -133,7 +154,8 @@ def derive_features(
             SIZE_FEATURES[key]: f"{settings.group_statistic}_sqft",
         }
         rows = enrich(rows, group_lookup(lookups.groups, key, **statistics), key)
-    rows = enrich(enrich(rows, lookups.areas, "planning_area"), stations, "lat", "lng")
+    rows = enrich(rows, lookups.areas, "planning_area")
+    rows = enrich(rows, stations, "lat", "lng", hot_keys=hot_points(listings, fixes))
 
     built, tenure = F.col("built_year"), F.col("tenure")
     rooms = finite(F.col("num_beds") + F.col("num_baths"))
@@ -150,16 +172,19 @@ def derive_features(
     return rows.withColumns(derived).select(*columns.names)
 
 
-def borrow_area_prices(
-    features: DataFrame, donors: DataFrame, borrowed_areas: Mapping[str, str]
-) -> DataFrame:
-    """Give each borrowing area its neighbour's highest ``planning_area_mean`` in ``donors``."""
-    neighbours = donors.where(F.col("planning_area").isin(*borrowed_areas.values()))
+def borrowed_prices(donors: DataFrame, areas: Mapping[str, str]) -> dict[str, float | None]:
+    """For each borrowing area, its neighbour's highest ``planning_area_mean`` in ``donors``."""
+    neighbours = donors.where(F.col("planning_area").isin(*areas.values()))
     prices = dict(neighbours.groupBy("planning_area").max("planning_area_mean").collect())
-    price = F.col("planning_area_mean")
-    for area, neighbour in borrowed_areas.items():
-        price = F.when(F.col("planning_area") == area, prices.get(neighbour)).otherwise(price)
-    return features.withColumn("planning_area_mean", price)
+    return {area: prices.get(neighbour) for area, neighbour in areas.items()}
+
+
+def with_area_prices(features: DataFrame, prices: Mapping[str, float | None]) -> DataFrame:
+    """Replace the ``planning_area_mean`` of the areas in ``prices``."""
+    column = F.col("planning_area_mean")
+    for area, price in prices.items():
+        column = F.when(F.col("planning_area") == area, price).otherwise(column)
+    return features.withColumn("planning_area_mean", column)
 
 
 def training_tables(tables: Tables, settings: FeatureSettings) -> Tables:
@@ -175,23 +200,31 @@ def training_features(tables: Tables, columns: Sequence[str] = ("*",)) -> DataFr
     return _filled_features(tables, "listings", lookups, DEFAULT_SETTINGS, columns)[0]
 
 
+def fit_lookups(tables: Tables, store: Outputs, settings: FeatureSettings) -> Lookups:
+    """Fit the lookups into ``store``, together with the settings that scoring must repeat."""
+    lookups = Lookups.fit(tables, store, settings.needs_medians)
+    settings.save(store)
+    return lookups
+
+
 def fit_features(
     tables: Tables, store: Outputs, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The features of the priced listings. Their lookups and fallback means go to ``store``."""
     tables = training_tables(tables, settings)
-    lookups = Lookups.fit(tables, store, settings.needs_medians)
+    lookups = fit_lookups(tables, store, settings)
     features, means = _filled_features(tables, "listings", lookups, settings)
     store.numbers(FALLBACK_MEANS, means)
     return features
 
 
 def scoring_features(
-    tables: Tables, store: Outputs, settings: FeatureSettings = DEFAULT_SETTINGS
+    tables: Tables, store: Outputs, settings: FeatureSettings | None = None
 ) -> DataFrame:
     """The features of the unpriced listings, from stored lookups and their own fallback means."""
+    settings = FeatureSettings.for_scoring(store, settings)
     features, _ = _filled_features(tables, "unpriced_listings", Lookups.load(store), settings)
-    return borrow_area_prices(features, features, settings.borrowed_areas)
+    return with_area_prices(features, borrowed_prices(features, settings.borrowed_areas))
 
 
 def _filled_features(
@@ -213,7 +246,8 @@ def min_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's shortest route to a station; ``imputed`` where the mean has to stand in."""
     tables = Tables(spark, data_dir)
     stations = shortest_station_distances(tables["station_distances"])
-    matched = enrich(located_listings(tables), stations, "lat", "lng")
+    hot_keys = hot_points(tables["listings"], tables["address_fixes"])
+    matched = enrich(located_listings(tables), stations, "lat", "lng", hot_keys=hot_keys)
     distances = materialize(matched.select("listing_id", "distance"))
     flagged = distances.withColumn("imputed", F.col("distance").isNull())
     return fill_nulls(flagged, column_means(distances, ["distance"]))

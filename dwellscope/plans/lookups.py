@@ -30,9 +30,19 @@ GROUP_LOOKUPS = schema(
     mean_sqft=DOUBLE,
     median_sqft=DOUBLE,
 )
+GROUP_SUMS = schema(
+    group_column=TEXT,
+    group_value=TEXT,
+    listing_count=LONG,
+    price_sum=DOUBLE,
+    price_count=LONG,
+    sqft_sum=DOUBLE,
+    sqft_count=LONG,
+)
 AREA_LOOKUPS = schema(planning_area=TEXT, planning_area_density=DOUBLE, num_shopping_malls=LONG)
 
 GROUP_KEY = ["group_column", "group_value"]
+GROUP_MEANS = [*GROUP_KEY, "listing_count", "mean_price", "mean_sqft"]
 
 
 @dataclass(frozen=True)
@@ -70,19 +80,25 @@ def grouped_listings(tables: Tables) -> DataFrame:
     return normalise_categories(located_listings(tables))
 
 
-def group_means(listings: DataFrame, columns: tuple[str, ...] = GROUP_COLUMNS) -> DataFrame:
-    """The count, mean price and mean size for each value of each of ``columns``, in one pass."""
-    return (
-        _by_group(listings, columns)
-        .groupBy(*GROUP_KEY)
-        .agg(
-            F.count("*").alias("listing_count"),
-            F.avg("price").alias("mean_price"),
-            F.avg("sqft").alias("mean_sqft"),
-        )
+def group_sums(listings: DataFrame, columns: tuple[str, ...] = GROUP_COLUMNS) -> DataFrame:
+    """The ``GROUP_SUMS`` for each value of each of ``columns``, in one pass."""
+    groups = _by_group(listings, columns).groupBy(*GROUP_KEY)
+    sums = [total(measure) for measure in ("price", "sqft") for total in (F.sum, F.count)]
+    return groups.agg(F.count("*"), *sums).toDF(*GROUP_SUMS.names)
+
+
+def with_means(sums: DataFrame) -> DataFrame:
+    """Add the mean price and size to ``GROUP_SUMS``."""
+    return sums.withColumns(
+        {f"mean_{name}": F.try_divide(f"{name}_sum", f"{name}_count") for name in ("price", "sqft")}
     )
 
 
+def group_means(listings: DataFrame) -> DataFrame:
+    """The count, mean price and mean size per subzone, planning area and property type."""
+    return with_means(group_sums(listings)).select(*GROUP_MEANS)
+
+
 def group_lookup(groups: DataFrame, column: str, **statistics: str) -> DataFrame:
     """The groups of one ``column`` keyed by it, with the ``statistics`` under new names."""
     chosen = groups.where(F.col("group_column") == column)

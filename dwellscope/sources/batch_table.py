@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dwellscope.sources.filesystem import MARK_COMPLETE, find
+from dwellscope.sources.filesystem import MARK_COMPLETE, find, locate
 from dwellscope.sources.schemas import LONG
 from dwellscope.sources.tables import literal_table
 
@@ -22,8 +23,9 @@ class BatchTable:
     Writing a batch again replaces it, so a replay after a failure neither loses nor repeats
     rows. With ``keys``, a row replaces the row with the same key in earlier batches, and an
     upsert costs as much as the rows that changed. A key may occur only once in a batch.
-    Every ``SNAPSHOT_EVERY``-th batch then holds the whole table, so that reading stays cheap and
-    the folders before it are no longer needed.
+    Every ``SNAPSHOT_EVERY``-th batch then holds the whole table, so that reading stays cheap. Once
+    a later batch shows that it won't be replayed, this object removes the earlier ones that it
+    wrote itself. Those of earlier runs are left alone, and never read.
     """
 
     def __init__(
@@ -33,6 +35,7 @@ class BatchTable:
         self.folder = folder
         self.columns = columns
         self.keys = list(keys)
+        self._written: set[int] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -41,19 +44,19 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store ``rows`` as the given batch, by default the one after the last complete one."""
-        complete = self.batches()
         if batch is None:
-            batch = max(complete, default=-1) + 1
+            batch = max(self.batches(), default=-1) + 1
         rows = rows.select(*self.columns.names)
-        earlier = [number for number in complete if number < batch]
-        if earlier and self._is_snapshot(batch):
-            newest = rows.withColumn("batch", F.lit(batch))
-            rows = self._latest(self._scan(self._since_snapshot(earlier)).union(newest))
+        if self._is_snapshot(batch) and (earlier := self._current(before=batch)):
+            rows = self._latest(self._scan(earlier).union(rows.withColumn("batch", F.lit(batch))))
         rows.write.mode("overwrite").options(**MARK_COMPLETE).parquet(self._path(batch))
+        if self.keys:
+            self._written.add(batch)
+            self._remove_own_before((batch - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        batches = self._since_snapshot(self.batches())
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or those as they were ``before`` a batch."""
+        batches = self._current(before)
         if not batches:
             return literal_table(self.spark, [], self.columns)
         if not self.keys or len(batches) == 1:
@@ -66,10 +69,20 @@ class BatchTable:
     def _is_snapshot(self, batch: int) -> bool:
         return bool(self.keys) and batch % SNAPSHOT_EVERY == 0
 
-    def _since_snapshot(self, batches: Sequence[int]) -> list[int]:
+    def _current(self, before: float) -> list[int]:
+        """The last snapshot before a batch, and the changes since."""
+        batches = [batch for batch in self.batches() if batch < before]
         start = max(filter(self._is_snapshot, batches), default=0)
         return [batch for batch in batches if batch >= start]
 
+    def _remove_own_before(self, snapshot: int) -> None:
+        if snapshot not in self._written:
+            return
+        for batch in [batch for batch in self._written if batch < snapshot]:
+            filesystem, path = locate(self.spark, self._path(batch))
+            filesystem.delete(path, True)
+            self._written.remove(batch)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where("_age = 1").select(*self.columns.names)

@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 class Outputs:
     """Writes each result to a subfolder of its own. A rerun replaces those and nothing else.
 
-    Without a ``folder``, results go to the shared workspace and last as long as the application.
+    Without a ``folder``, results go to the shared workspace, as scratch data.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

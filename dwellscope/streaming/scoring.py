@@ -5,95 +5,113 @@ All fallbacks are frozen at training time, so a listing's result never depends o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellscope.operators.encoding import fill_nulls
-from dwellscope.operators.tuning import Budget
+from dwellscope.operators.joins import entries_for
+from dwellscope.operators.tuning import NO_LIMITS, Budget
+from dwellscope.plans.cleaning import fix_locations
 from dwellscope.plans.features import (
     DEFAULT_SETTINGS,
     FALLBACK_MEANS,
+    SCORING_FEATURES,
     FeatureSettings,
-    borrow_area_prices,
+    borrowed_prices,
     derive_features,
     fit_features,
     shortest_station_distances,
+    with_area_prices,
 )
 from dwellscope.plans.lookups import Lookups, group_lookup
-from dwellscope.plans.pricing import FEW_FITS_BUDGET, FULL_BUDGET, MODELS, Ensemble, TrainingSet
+from dwellscope.plans.pricing import MODELS, Ensemble, TrainingSet
 from dwellscope.sources.outputs import Outputs
+from dwellscope.sources.schemas import DOUBLE, LONG, schema
 from dwellscope.sources.tables import Tables
 from dwellscope.streaming.sinks import CATCH_UP, Pace, append_stream
-from dwellscope.workspace import materialize
+from dwellscope.workspace import materialize, releasing_scratch
+
+PRICES = schema(listing_id=LONG, predicted=DOUBLE)
 
 _SCORING_MODEL = "boost_b"
 _INPUT_MEANS = "input_means"
 
 
-def arriving_features(
-    tables: Tables, store: Outputs, settings: FeatureSettings, pace: Pace
-) -> DataFrame:
-    """The stream of unpriced listings with their features, from a training run's ``store``."""
-    lookups = Lookups.load(store)
+def frozen_features(
+    tables: Tables, store: Outputs, settings: FeatureSettings | None
+) -> Callable[[DataFrame], DataFrame]:
+    """The step that gives a batch of listings its features, from a training run's ``store``."""
+    settings, lookups = FeatureSettings.for_scoring(store, settings), Lookups.load(store)
     stations = materialize(shortest_station_distances(tables["station_distances"]))
-    arrivals = tables.stream("unpriced_listings", pace.files_per_batch)
-    features = derive_features(arrivals, tables["address_fixes"], stations, lookups, settings)
     area_prices = group_lookup(
         lookups.groups, "planning_area", planning_area_mean=f"{settings.group_statistic}_price"
     )
-    filled = fill_nulls(features, store.read_numbers(FALLBACK_MEANS))
-    return borrow_area_prices(filled, area_prices, settings.borrowed_areas)
+    borrowed = borrowed_prices(area_prices, settings.borrowed_areas)
+    means = store.read_numbers(FALLBACK_MEANS)
 
+    def prepare(batch: DataFrame) -> DataFrame:
+        fixes = entries_for(batch, tables["address_fixes"], "address")
+        routes = entries_for(fix_locations(batch, fixes), stations, "lat", "lng")
+        features = derive_features(batch, fixes, routes, lookups, settings)
+        return with_area_prices(fill_nulls(features, means), borrowed)
 
+    return prepare
+
+
+@releasing_scratch
 def scoring_features_stream(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     lookup_dir: str | None = None,
-    settings: FeatureSettings = DEFAULT_SETTINGS,
+    settings: FeatureSettings | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append the features of arriving listings to ``streamed_features``.
 
-    ``lookup_dir`` is the ``lookups`` folder of a training run. Without it, the first start fits
-    lookups into the output folder, and later starts use those.
+    ``lookup_dir`` is the ``lookups`` folder of a training run, whose settings then apply. Without
+    it, the first start fits lookups into the output folder, and later starts use those.
     """
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
     store = Outputs(spark, lookup_dir or outputs.path("lookups"))
     if not lookup_dir and not store.has(FALLBACK_MEANS):
-        fit_features(tables, store, settings)
-    features = arriving_features(tables, store, settings, pace)
-    return append_stream(features, outputs, "streamed_features", pace)
+        fit_features(tables, store, settings or DEFAULT_SETTINGS)
+    arrivals = tables.stream("unpriced_listings", pace.files_per_batch)
+    prepare = frozen_features(tables, store, settings)
+    return append_stream(arrivals, prepare, SCORING_FEATURES, outputs, "streamed_features", pace)
 
 
-def run_price_scoring(
+@releasing_scratch
+def price_scoring_stream(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    budget: Budget = FULL_BUDGET,
-    settings: FeatureSettings = DEFAULT_SETTINGS,
+    budget: Budget = NO_LIMITS,
+    settings: FeatureSettings | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append the price of each arriving listing to ``streamed_prices``.
 
-    The first start trains a model and saves it with its lookups as ``price_model``. Every start
-    scores with the saved copy.
+    The first start trains a model and saves it with its lookups and settings as ``price_model``.
+    Every start scores with the saved copy.
     """
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
     saved = outputs.subfolder("price_model")
     # The means are saved last, so they mark a model as complete.
     if not saved.has(_INPUT_MEANS):
-        training = TrainingSet.of(fit_features(tables, saved, settings))
+        training = TrainingSet.of(fit_features(tables, saved, settings or DEFAULT_SETTINGS))
         fitted = training.fit({_SCORING_MODEL: budget.cap(MODELS[_SCORING_MODEL])})
         fitted.models[_SCORING_MODEL].write().overwrite().save(saved.path("trees"))
         saved.numbers(_INPUT_MEANS, fitted.input_means)
 
     trees = GBTRegressionModel.load(saved.path("trees"))
     model = Ensemble({_SCORING_MODEL: trees}, saved.read_numbers(_INPUT_MEANS))
-    prices = model.predict(arriving_features(tables, saved, settings, pace))
-    return append_stream(prices.select("listing_id", "predicted"), outputs, "streamed_prices", pace)
+    prepare = frozen_features(tables, saved, settings)
 
+    def price(batch: DataFrame) -> DataFrame:
+        return model.predict(prepare(batch))
 
-def price_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of every unpriced listing, streamed through a small saved model."""
-    return run_price_scoring(spark, data_dir, budget=FEW_FITS_BUDGET)
+    arrivals = tables.stream("unpriced_listings", pace.files_per_batch)
+    return append_stream(arrivals, price, PRICES, outputs, "streamed_prices", pace)

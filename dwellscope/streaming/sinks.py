@@ -10,11 +10,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from dwellscope.sources.batch_table import BatchTable
 from dwellscope.sources.outputs import Outputs
-from dwellscope.workspace import scratch_scope
+from dwellscope.sources.tables import literal_table
+from dwellscope.workspace import materialize, scratch_scope
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -32,10 +37,43 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def append_stream(rows: DataFrame, outputs: Outputs, name: str, pace: Pace) -> DataFrame:
-    """Append the rows to the Parquet table ``name``, and return the table."""
-    _run(rows.writeStream.format("parquet").option("path", outputs.path(name)), outputs, name, pace)
-    return outputs.read_table(name, rows.schema)
+@dataclass(frozen=True)
+class RunningSums:
+    """Sums per group that are kept in the stored table itself, and need no other state.
+
+    ``of_batch`` gives a batch's own ``columns``: the ``keys`` and the numbers to add up. ``finish``
+    adds what follows from the sums, such as a mean.
+    """
+
+    columns: StructType
+    keys: Sequence[str]
+    of_batch: Step
+    finish: Step
+
+    def follow(self, rows: DataFrame, outputs: Outputs, name: str, pace: Pace) -> DataFrame:
+        """Upsert the groups that each batch adds to, and return the table."""
+        finished = self.finish(literal_table(outputs.spark, [], self.columns)).schema
+        stored = BatchTable(outputs.spark, outputs.path(name), finished, self.keys)
+        sums = [F.sum(sum_).alias(sum_) for sum_ in self.columns.names if sum_ not in self.keys]
+
+        def add(batch: DataFrame, number: int) -> None:
+            new = materialize(self.of_batch(batch))
+            # A batch that is replayed must not see what its first attempt added.
+            earlier = stored.read(before=number).join(new, list(self.keys), "left_semi")
+            both = earlier.select(*new.columns).union(new)
+            stored.write(self.finish(both.groupBy(*self.keys).agg(*sums)), number)
+
+        process_stream(rows, add, outputs, name, pace)
+        return stored.read()
+
+
+def append_stream(
+    rows: DataFrame, step: Step, columns: StructType, outputs: Outputs, name: str, pace: Pace
+) -> DataFrame:
+    """Append the ``columns`` that ``step`` makes of each batch to a table, and return the table."""
+    stored = BatchTable(outputs.spark, outputs.path(name), columns)
+    process_stream(rows, lambda batch, n: stored.write(step(batch), n), outputs, name, pace)
+    return stored.read()
 
 
 def upsert_stream(

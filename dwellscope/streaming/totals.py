@@ -1,19 +1,26 @@
 """Streams that keep an aggregate current. Each applies its batch query's own logic.
 
-They set no watermark: a row counts however late it comes, at the price of keeping all state.
+They set no watermark: a row counts however late it comes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellscope.operators.joins import entries_for
 from dwellscope.plans.browsing import HISTORY_KEY, summarise_views
 from dwellscope.plans.cleaning import fix_locations
-from dwellscope.plans.coverage import HOSPITAL_STUDY, CoverageStudy, coverage_by_area
-from dwellscope.plans.lookups import GROUP_KEY, group_means
+from dwellscope.plans.coverage import (
+    AREA_COUNTS,
+    HOSPITAL_STUDY,
+    CoverageStudy,
+    count_by_area,
+    with_percentage,
+)
+from dwellscope.plans.lookups import GROUP_KEY, GROUP_MEANS, GROUP_SUMS, group_sums, with_means
 from dwellscope.sources.outputs import Outputs
 from dwellscope.sources.tables import Tables
-from dwellscope.streaming.sinks import CATCH_UP, Pace, upsert_stream
+from dwellscope.streaming.sinks import CATCH_UP, Pace, RunningSums, upsert_stream
 
 
 def browsing_history_stream(
@@ -29,8 +36,14 @@ def group_lookups_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep mean price and size per subzone and planning area current as priced listings arrive."""
-    means = group_means(_arrivals(Tables(spark, input_dir), pace), ("subzone", "planning_area"))
-    return upsert_stream(means, GROUP_KEY, Outputs(spark, output_dir), "group_lookups", pace)
+    tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return group_sums(_located(batch, tables), ("subzone", "planning_area"))
+
+    arrivals = tables.stream("listings", pace.files_per_batch)
+    totals = RunningSums(GROUP_SUMS, GROUP_KEY, sums, with_means)
+    return totals.follow(arrivals, outputs, "group_lookups", pace).select(*GROUP_MEANS)
 
 
 def hospital_coverage_stream(
@@ -42,9 +55,14 @@ def hospital_coverage_stream(
 ) -> DataFrame:
     """Keep each planning area's hospital coverage current as listings arrive."""
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
-    areas = coverage_by_area(study.flag(_arrivals(tables, pace), tables["hospitals"]))
-    return upsert_stream(areas, ["planning_area"], outputs, "hospital_coverage", pace)
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return count_by_area(study.flag(_located(batch, tables), tables["hospitals"]))
+
+    arrivals = tables.stream("listings", pace.files_per_batch)
+    totals = RunningSums(AREA_COUNTS, ["planning_area"], counts, with_percentage)
+    return totals.follow(arrivals, outputs, "hospital_coverage", pace)
 
 
-def _arrivals(tables: Tables, pace: Pace) -> DataFrame:
-    return fix_locations(tables.stream("listings", pace.files_per_batch), tables["address_fixes"])
+def _located(batch: DataFrame, tables: Tables) -> DataFrame:
+    return fix_locations(batch, entries_for(batch, tables["address_fixes"], "address"))
