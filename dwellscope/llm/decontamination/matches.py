@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellscope.llm.core.arrays import Ragged
 from dwellscope.llm.core.corpus import Columns, corpus_of, map_texts, shuffles_released
 from dwellscope.llm.core.words import plain_words
 from dwellscope.llm.decontamination.latent_index import LatentIndex, Retrieval
 from dwellscope.llm.decontamination.passages import TermWeights
-from dwellscope.workspace import store
+from dwellscope.sources.tables import literal_table
+from dwellscope.workspace import releasing_scratch, store
 
 # The benchmark is indexed in blocks of about this much text, which bounds what tasks are sent.
 BLOCK_BYTES = 512 * 1024
@@ -45,6 +48,7 @@ class Evidence:
         return common >= max(self.min_words, share * item_words)
 
 
+@releasing_scratch
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -69,17 +73,15 @@ def benchmark_matches(
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
     blocks = math.ceil(size / block_bytes)
 
-    found = [docs.sparkSession.createDataFrame([], _MATCHES).limit(0)]
+    found = [literal_table(docs.sparkSession, [], StructType.fromDDL(_MATCHES))]
     with shuffles_released(docs.sparkSession):
         weights = TermWeights.fit(corpus)
         for number in range(blocks):
-            block = items.where(F.pmod(F.xxhash64(*items), F.lit(blocks)) == number).toArrow()
-            block = block.sort_by([(name, "ascending") for name in items.columns])
-            words, answers = (plain_words(block[name].combine_chunks()) for name in items.columns[1:])
-            if len(words.values):
-                index = LatentIndex.fit(corpus, words, weights, retrieval)
-                known = _Items(block["item_id"].to_pylist(), words, answers)
-                found.append(store(map_texts(corpus, partial(known.find, index, evidence), _MATCHES)))
+            in_block = F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number
+            block = _Items.of(items.where(in_block).toArrow(), evidence)
+            if len(block.words.values):
+                index = LatentIndex.fit(corpus, block.words, weights, retrieval)
+                found.append(store(map_texts(corpus, partial(block.find, index), _MATCHES)))
     best = [F.max(name).alias(name) for name in ("lcs_share", "has_answer")]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
 
@@ -113,33 +115,46 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
 
 @dataclass(frozen=True)
 class _Items:
+    """A block of the benchmark, as the tasks get it."""
+
     ids: Sequence[int | None]
     words: Ragged
     answers: Ragged
+    evidence: Evidence
+
+    @classmethod
+    def of(cls, block: pa.Table, evidence: Evidence) -> _Items:
+        block = block.sort_by([(name, "ascending") for name in block.column_names])
+        words, answers = (plain_words(block[name].combine_chunks()) for name in ("text", "answer"))
+        return cls(block["item_id"].to_pylist(), words, answers, evidence)
 
-    def find(self, index: LatentIndex, evidence: Evidence, docs: pa.RecordBatch) -> Columns:
+    def find(self, index: LatentIndex, docs: pa.RecordBatch) -> Columns:
         """Check the stretches around each candidate window. They start half an item apart."""
         texts, stretches = plain_words(docs["text"]), defaultdict(set)
         for text, item, start, end in index.candidates(texts).tolist():
-            length = len(self.words[item])
-            stride = max(1, length // 2)
-            stretches[text, item].update(range(max(0, start - length) // stride * stride, end, stride))
-
-        found = {name: [] for name in ("doc_id", "item_id", "lcs_share", "has_answer")}
-        for (text, item), starts in stretches.items():
-            wanted = self.words[item].tolist()
-            answer = self.answers[item].tolist() or wanted[-evidence.closing_words :]
-            for start in starts:
-                nearby = texts[text][start : start + 3 * len(wanted) + len(answer)].tolist()
-                common = common_subsequence_length(wanted, nearby[: 2 * len(wanted)])
-                if not evidence.suffices(common, len(wanted), has_answer=True):
-                    continue
+            stride = max(1, len(self.words[item]) // 2)
+            earliest = max(0, start - len(self.words[item]))
+            stretches[text, item].update(range(earliest - earliest % stride, end, stride))
+        rows = [
+            (docs["doc_id"][text].as_py(), self.ids[item], *found)
+            for (text, item), starts in stretches.items()
+            for found in self._confirmed(item, texts[text], starts)
+        ]
+        names = ("doc_id", "item_id", "lcs_share", "has_answer")
+        return {name: [row[place] for row in rows] for place, name in enumerate(names)}
+
+    def _confirmed(
+        self, item: int, text: np.ndarray, starts: set[int]
+    ) -> Iterator[tuple[float, bool]]:
+        wanted = self.words[item].tolist()
+        answer = self.answers[item].tolist() or wanted[-self.evidence.closing_words :]
+        for start in starts:
+            nearby = text[start : start + 3 * len(wanted) + len(answer)].tolist()
+            common = common_subsequence_length(wanted, nearby[: 2 * len(wanted)])
+            if self.evidence.suffices(common, len(wanted), has_answer=True):
                 has_answer = _holds(nearby, answer)
-                if evidence.suffices(common, len(wanted), has_answer):
-                    row = docs["doc_id"][text].as_py(), self.ids[item], common / len(wanted)
-                    for column, value in zip(found.values(), (*row, has_answer), strict=True):
-                        column.append(value)
-        return found
+                if self.evidence.suffices(common, len(wanted), has_answer):
+                    yield common / len(wanted), has_answer
 
 
 def _holds(words: list[int], phrase: list[int]) -> bool:

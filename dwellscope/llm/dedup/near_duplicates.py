@@ -9,7 +9,8 @@
 4. That settles a group of copies in linear time. The lists that still span several components are
    finished block against block, after dropping documents with too many shingles of their own.
 
-No step lists the pairs of a group, and no list is capped.
+No step lists the pairs of a group, and no list is capped. Hot values, hubs and digests are
+aggregated before any shuffle, and joined back from stored tables, so Spark can split their joins.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from dwellscope.llm.core.corpus import (
 )
 from dwellscope.llm.dedup.sketches import Likeness, Linker
 from dwellscope.operators.clustering.components import connected_components
-from dwellscope.workspace import store
+from dwellscope.workspace import releasing_scratch, store
 
 BLOCK_DOCUMENTS = 256
 # A longer document takes up one place in a block for every so many shingles.
@@ -40,6 +41,7 @@ _SHINGLES_PER_PLACE = 2000
 _SKETCHES = "doc_id long, n_shingles long, digest binary, sketch array<long>"
 
 
+@releasing_scratch
 def near_duplicate_groups(
     docs: DataFrame, likeness: Likeness | None = None, block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -59,12 +61,13 @@ def near_duplicate_groups(
         components = _components(corpus, postings, likeness, block_documents)
         groups = store(_with_component(originals, components).select("digest", "component"))
     component_id = F.coalesce("component", "doc_id")
-    return sketches.join(groups, "digest", "left").select(
+    verdicts = sketches.join(groups, "digest", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
         (component_id == F.col("doc_id")).alias("kept"),
     )
+    return store(verdicts)
 
 
 def _sketch(likeness: Likeness, docs: pa.RecordBatch) -> Columns:
@@ -166,7 +169,9 @@ def _within_reach(postings: DataFrame, texts: DataFrame, likeness: Likeness) ->
     """
     listed = texts.join(postings.select("doc_id").distinct(), "doc_id")
     shingles = map_texts(listed, partial(_list_shingles, likeness), "doc_id long, shingle long")
-    owners = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    owners = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id")
+    )
     own = owners.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
     top, bottom = likeness.ratio.as_integer_ratio()
     size = F.col("n_shingles")

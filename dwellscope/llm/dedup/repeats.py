@@ -33,7 +33,7 @@ from dwellscope.llm.core.corpus import (
 )
 from dwellscope.llm.dedup.anchors import anchored_runs
 from dwellscope.llm.dedup.suffix_array import longest_previous_factors
-from dwellscope.workspace import store
+from dwellscope.workspace import releasing_scratch, store
 
 MIN_BYTES = 100
 # The runs of one anchor that meet in one suffix array, and the usual size of such an array.
@@ -45,6 +45,7 @@ _EXCERPTS = "bucket long, doc_id long, offset long, text binary"
 _VERDICTS = "doc_id long, offset long, length int, text binary"
 
 
+@releasing_scratch
 def repeated_spans(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_runs: int = SHARD_RUNS
 ) -> DataFrame:
@@ -103,6 +104,7 @@ def removed_bytes(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, s: sum_ + s["end"] - s["start"])
 
 
+@releasing_scratch
 def _judge(pieces: DataFrame, min_bytes: int, level: int, shard_runs: int) -> DataFrame:
     """One pass over the ``text`` found at ``offset`` of each ``doc_id``.
 

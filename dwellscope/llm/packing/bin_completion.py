@@ -110,7 +110,7 @@ class _Search:
             singles.add(size)
         gaps = [(1, waste), *((size + 1, size + waste) for size in singles)]
         gaps += [(total, total + waste) for total in sums]
-        return any(bisect_left(self.stock, low) < bisect_right(self.stock, high) for low, high in gaps)
+        return any(bisect_left(self.stock, a) < bisect_right(self.stock, b) for a, b in gaps)
 
     def _unavoidable_waste(self) -> int:
         """The room beside sizes above half a bin that all smaller sizes together cannot fill."""

@@ -1,13 +1,14 @@
 """Packing pieces of documents into as few sequences as possible, without cutting them further.
 
 The pieces are dealt by hash into shards, which therefore all have the corpus's mix of lengths.
-Each shard is packed by bin completion with best fit as its incumbent. A shard loses most in its
-emptiest sequence, so those are taken apart and packed together in a further, much smaller pass.
+Each shard is packed by bin completion with best fit as its incumbent. What a shard cannot fill, the
+pieces of another may: the emptiest sequences of all shards meet again in further, smaller passes.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from functools import partial, reduce
 
 import numpy as np
@@ -19,15 +20,18 @@ from dwellscope.llm.core.arrays import Ragged, offsets_of
 from dwellscope.llm.core.corpus import Columns, map_groups
 from dwellscope.llm.packing.bin_completion import pack_sizes
 from dwellscope.llm.packing.tokens import SEQUENCE_TOKENS
-from dwellscope.workspace import store
+from dwellscope.workspace import releasing_scratch, store
 
 SHARD_PIECES = 8192
 SEARCH_STEPS_PER_PIECE = 20
+# The sequences that a shard passes on hold at most this share of its pieces.
+SPARE_SHARE = 0.2
 
 _KEY = ["doc_id", "piece"]
 _PLACES = "doc_id long, piece int, length long, sequence_id long, offset long, is_spare boolean"
 
 
+@releasing_scratch
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
@@ -40,21 +44,18 @@ def pack_pieces(
     length are placed in the order of their ids, so the result doesn't depend on partitioning.
     Further columns come along, and earlier ones with the two new names are replaced.
     """
-    if shard_pieces < 2:
-        raise ValueError("A shard must hold at least two pieces.")
     pieces = store(pieces.drop("sequence_id", "offset"))
-    pending, placed = pieces.select(*_KEY, "length"), []
-    first_shard, shards = 0, math.ceil(pending.count() / shard_pieces) or 1
+    pending = pieces.select(*_KEY, "length", F.xxhash64(*_KEY).alias("sequence_id"))
+    pack, placed, first_shard = partial(_pack_shard, capacity, steps_per_piece), [], 0
     while True:
-        shard = first_shard + F.pmod(F.xxhash64(*_KEY, F.lit(first_shard)), F.lit(shards))
-        pack = partial(_pack_shard, capacity, steps_per_piece)
+        shards = math.ceil(pending.count() / shard_pieces) or 1
+        shard = first_shard + F.pmod(F.xxhash64("sequence_id"), F.lit(shards))
         places = store(map_groups(pending.withColumn("shard", shard), "shard", pack, _PLACES))
         if shards == 1:
             places = reduce(DataFrame.union, placed, places)
             return pieces.join(places.select(*_KEY, "sequence_id", "offset"), _KEY)
         placed.append(places.where("NOT is_spare"))
         pending, first_shard = places.where("is_spare"), first_shard + shards
-        shards = min(math.ceil(pending.count() / shard_pieces), shards // 2)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -69,17 +70,26 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_shard(capacity: int, steps_per_piece: int, pieces: pa.RecordBatch) -> Columns:
+    """Never takes more sequences than the pieces arrive in. At first each has its own."""
     pieces = pieces.sort_by([(name, "ascending") for name in ("length", *_KEY)])
     lengths = pieces["length"].to_pylist()
     if not 0 < lengths[0] <= lengths[-1] <= capacity:
         raise ValueError(f"Every piece must hold from 1 to {capacity} tokens.")
-    bins = sorted(pack_sizes(lengths, capacity, steps_per_piece * max(len(pieces), 1000)), key=sum)
-    slots = Ragged.of_lists(pa.array(bins))
+    bins = pack_sizes(lengths, capacity, steps_per_piece * max(len(pieces), 1000))
+    arrived = defaultdict(list)
+    for sequence_id, length in zip(pieces["sequence_id"].to_pylist(), lengths, strict=True):
+        arrived[sequence_id].append(length)
+    if len(arrived) < len(bins) and max(map(sum, arrived.values())) <= capacity:
+        bins = arrived.values()
+
+    by_room_per_piece = sorted(bins, key=lambda sizes: (sum(sizes) - capacity) / len(sizes))
+    slots = Ragged.of_lists(pa.array(by_room_per_piece))
+    is_spare = (slots.sums() < capacity) & (slots.offsets[1:] <= SPARE_SHARE * len(pieces))
     before, by_length = offsets_of(slots.values), np.argsort(slots.values, kind="stable")
     sequence = slots.owners[by_length]
     return {
         **{name: pieces[name] for name in (*_KEY, "length")},
         "sequence_id": (pieces["shard"][0].as_py() << 32) + sequence,
         "offset": before[by_length] - before[slots.starts[sequence]],
-        "is_spare": sequence == 0,
+        "is_spare": is_spare[sequence],
     }

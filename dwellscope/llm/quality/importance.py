@@ -23,7 +23,7 @@ from dwellscope.llm.core.sampling import uniform
 from dwellscope.llm.core.tallies import tally_texts
 from dwellscope.llm.core.words import WHITESPACE, hash_spans, ngram_hashes, spans_between
 from dwellscope.operators.ranking import with_position
-from dwellscope.workspace import store
+from dwellscope.workspace import releasing_scratch, store
 
 BUCKET_BITS = 18
 # Added to both counts of a bucket, which draws the ratio of a rare one towards 1.
@@ -81,6 +81,7 @@ def hashed_ngrams(texts: pa.Array, bits: int) -> list[Ragged]:
     return [kind.holding(buckets_of(kind.values, bits)) for kind in grams]
 
 
+@releasing_scratch
 def resample_by_importance(
     docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from dwellscope.llm.core.corpus import labels_of
 from dwellscope.llm.core.sampling import hash_sample
 from dwellscope.llm.quality.isolation_forest import IsolationForest
 from dwellscope.llm.quality.statistics import rule_statistics
-from dwellscope.workspace import store
+from dwellscope.workspace import releasing_scratch, store
 
 # What the forest looks at: each count as a share of another.
 _SHARES = (
@@ -39,6 +39,7 @@ class QualityRules:
     seed: int = 0
 
 
+@releasing_scratch
 def judge_quality(
     docs: DataFrame, labels: DataFrame, rules: QualityRules | None = None
 ) -> DataFrame:
@@ -72,6 +73,6 @@ def _shares() -> list[Column]:
 
 
 def _split_odds(labelled: DataFrame, is_junk: Column) -> np.ndarray:
-    """Favour the shares that go with junk, lest a harmless rarity count as much as a harmful one."""
+    """Favour the shares that go with junk, so that a harmless rarity counts for less."""
     explained = labelled.agg(*(F.regr_r2(share, is_junk.cast("int")) for share in _shares()))
     return np.array([part or 0 for part in explained.first()]) + _LEAST_ODDS

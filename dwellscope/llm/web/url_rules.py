@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dwellscope.llm.core.corpus import one_row_per_id
 from dwellscope.operators.joins import join_lookup
-from dwellscope.workspace import store
+from dwellscope.workspace import releasing_scratch, store
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -83,6 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
 
+@releasing_scratch
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule's ``regex`` and ``strength``, under its ``token`` that the fewest URLs have."""
     strength = F.struct(

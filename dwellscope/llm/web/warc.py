@@ -38,7 +38,8 @@ class Message(NamedTuple):
         fields: dict[str, str] = {}
         for name, colon, value in (line.partition(":") for line in lines):
             if colon:
-                fields[name] = f"{fields[name]}, {value.strip()}" if name in fields else value.strip()
+                earlier = f"{fields[name]}, " if name in fields else ""
+                fields[name] = earlier + value.strip()
         return cls(first_line, fields, body)
 
     def by_lower_name(self) -> dict[str, str]:
@@ -59,7 +60,7 @@ def digest(data: bytes) -> str:
 
 
 def contradicts(stated: str | None, data: bytes) -> bool:
-    """Whether a stated digest of a known algorithm, in base 16, 32 or 64, is not that of ``data``."""
+    """Whether a digest by a known algorithm, in base 16, 32 or 64, is not that of ``data``."""
     algorithm, _, value = (stated or "").partition(":")
     if (algorithm := algorithm.lower().replace("-", "")) not in ("md5", "sha1", "sha256", "sha512"):
         return False
