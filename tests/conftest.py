@@ -31,10 +31,22 @@ def spark():
     return session
 
 
+def tables_of_size(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest set of tables, as it is."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return tables_of_size("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Ten times as many rows, which is too many for clustering to take point by point."""
+    return tables_of_size("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -89,6 +89,13 @@ def test_silhouette_of_few_points_is_exact_and_a_loner_scores_zero(spark):
     assert found == pytest.approx(brute_force.silhouette(points, np.array([0, 0, 0, 1, 1, 2])))
 
 
+def test_a_summary_is_fine_or_an_error(spark):
+    table = table_of(spark, np.random.default_rng(0).lognormal(size=(3000, 2)))
+    assert PointCloud.of(table, XY).cells.is_fine()
+    with pytest.raises(ValueError, match="too few"):
+        PointCloud.of(table, XY, max_cells=2)
+
+
 def test_ward_is_exact_on_few_points(spark):
     points = np.random.default_rng(1).lognormal(size=(100, 2))
     points = np.vstack([points, points[:15], points[:15]])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellscope.jobs import submissions
 from dwellscope.operators.splits import HOLDOUT, split_of
-from dwellscope.operators.trees import TreeSpec, predict, rmse, stopping_point
+from dwellscope.operators.trees import TreeSpec, feature_vector, predict, rmse, stopping_point
 from dwellscope.operators.tuning import Budget, draw_trials, parameter_effects
 from dwellscope.plans import pricing, tuning
 from dwellscope.plans.encodings import complete_inputs
@@ -99,10 +99,7 @@ def test_a_missing_input_or_label_is_an_error(features):
 
 def test_baseline_ensemble(spark, exam, tmp_path):
     folder, mark = exam
-    job = submissions.run_baseline_ensemble(
-        spark, folder, str(tmp_path), budget=pricing.QUICK_BUDGET
-    )
-    predictions = job.toPandas()
+    predictions = submissions.baseline_ensemble_submission(spark, folder, str(tmp_path)).toPandas()
     models = predictions[list(pricing.MODELS)]
     assert mark(predictions) <= 0.6
     assert list(predictions["predicted"]) == pytest.approx(list(models.mean(axis=1)))
@@ -126,9 +123,9 @@ def test_baseline_ensemble(spark, exam, tmp_path):
 
 def test_tuned_ensemble(spark, exam, tmp_path):
     folder, mark = exam
-    predictions = submissions.run_tuned_ensemble(
-        spark, folder, str(tmp_path), budget=pricing.QUICK_BUDGET
-    ).toPandas()
+    budget = Budget(trials=3, max_trees=6, max_depth=4)
+    job = submissions.run_tuned_ensemble(spark, folder, str(tmp_path), budget=budget)
+    predictions = job.toPandas()
     assert mark(predictions) <= 0.6
     assert_submitted(tmp_path, predictions)
 
@@ -136,25 +133,62 @@ def test_tuned_ensemble(spark, exam, tmp_path):
     for model, trials in log.groupby("model"):
         searched = trials.drop(columns=["model", "trial", "mean_rmse", "is_best"]).dropna(axis=1)
         assert set(searched) == set(tuning.SEARCH_SPACES[model]) and not searched.duplicated().any()
-        assert list(trials["trial"]) == [0, 1]
+        assert list(trials["trial"]) == [0, 1, 2] and (searched.nunique() > 1).all()
         assert list(trials.index[trials["is_best"]]) == [trials["mean_rmse"].idxmin()]
     assert len(report(tmp_path, "best_parameters")) == 5
     effects = report(tmp_path, "tuning").groupby(["model", "parameter"])
-    assert set(effects["trial_count"].sum()) == {2}
+    assert set(effects["trial_count"].sum()) == {3}
+    assert effects["importance"].first().between(0, 1, "neither").all()
+    assert len(report(tmp_path, "fold_errors")) == 25
     assert len(report(tmp_path, "feature_importance")) == 110
 
 
-def test_the_report_describes_the_trials_of_a_separate_search(spark, data_dir):
+def test_the_reports_describe_the_trials_of_a_separate_search(spark, data_dir):
     budget = Budget(trials=2, max_trees=2, max_depth=3)
     log = tuning.parameter_search(spark, data_dir, budget)
     expected = parameter_effects(log, log.columns[2:-2]).toArrow()
     assert_same_rows(tuning.tuning_report(spark, data_dir, budget).toArrow(), expected)
 
+    best = {trial.model: trial for trial in log.where("is_best").collect()}
+    errors = submissions.tuned_model_fold_errors(spark, data_dir, budget).toPandas()
+    for model, folds in errors.groupby("model"):
+        assert sorted(folds["fold"]) == list(range(5))
+        assert set(folds["trial"]) == {best[model].trial}
+        assert [*folds["mean_rmse"], folds["rmse"].mean()] == pytest.approx(
+            [best[model].mean_rmse] * 6
+        )
+
+
+def test_two_models_stop_early_inside_the_search(spark, data_dir):
+    budget = Budget(trials=2, max_trees=8, max_depth=3)
+    errors = submissions.run_tuning(spark, data_dir, budget=budget, patience=1).toPandas()
+    may_stop = errors["model"].isin(tuning.STOPPED_EARLY)
+    assert errors["stop_round"].equals(np.minimum(errors["tree_limit"], errors["trees_kept"] + 1))
+    assert (errors["trees_kept"] == errors["tree_limit"])[~may_stop].all()
+    assert (errors["stop_round"] < errors["tree_limit"])[may_stop].any()
+
+
+def test_the_scored_fold_has_no_say_in_when_a_fit_stops(features):
+    folds = pricing.TrainingSet.of(features).folds()
+    label = F.when(F.col("fold") == 0, -F.col("label")).otherwise(F.col("label"))
+    tampered = replace(folds, rows=folds.rows.withColumn("label", label))
+    fit = (TreeSpec(trees=6, max_depth=2, learning_rate=0.3), 3)
+    honest, other = (rows.scores([fit])[0][0] for rows in (folds, tampered))
+    assert honest.trees_kept == other.trees_kept > 1 and honest.rmse < other.rmse
+
+
+@pytest.mark.parametrize(("rate", "errors"), [(1.0, [1, 0]), (0.5, [1, 0.5])])
+def test_a_round_removes_the_learning_rate_of_the_residual(spark, rate, errors):
+    rows = spark.range(40).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b")
+    examples = rows.select(feature_vector(["a", "b"]), F.expr("10D * a + 2 * b AS label"))
+    model = TreeSpec(trees=2, max_depth=1, learning_rate=rate).fit(examples, seed=0)
+    assert list(np.sqrt(model.evaluateEachIteration(examples, "squared"))) == pytest.approx(errors)
+
 
 def test_log_price_model(spark, exam, tmp_path):
     folder, mark = exam
-    predictions = submissions.run_log_price_model(
-        spark, folder, str(tmp_path), budget=pricing.FEW_FITS_BUDGET
+    predictions = submissions.log_price_submission(
+        spark, folder, str(tmp_path), budget=Budget(max_trees=10)
     ).toPandas()
     assert mark(predictions) <= 0.6
     assert predictions["predicted"].equals(np.exp(predictions["log_prediction"]).round())
@@ -196,7 +230,8 @@ def test_stopping_point(errors, expected):
 
 
 def test_early_stopping_keeps_the_best_model(spark, data_dir, features, tmp_path):
-    job = submissions.run_early_stopping(spark, data_dir, str(tmp_path), patience=1, max_rounds=40)
+    limits = {"patience": 1, "max_rounds": 40}
+    job = submissions.early_stopped_boosting(spark, data_dir, str(tmp_path), **limits)
     curve = job.toPandas().set_index("round")
     best = curve["validation_rmse"].idxmin()
     assert list(curve.index) == list(range(1, best + 2))
@@ -209,6 +244,13 @@ def test_early_stopping_keeps_the_best_model(spark, data_dir, features, tmp_path
     assert errors == pytest.approx(list(curve.loc[best, ["train_rmse", "validation_rmse"]]))
 
 
+def test_patience_ends_a_run_at_the_default_limits(spark, data_dir):
+    curve = submissions.early_stopped_boosting(spark, data_dir).collect()
+    [best] = [row for row in curve if row.is_best]
+    assert (best.patience, best.max_rounds) == (100, 1000)
+    assert len(curve) == best["round"] + 100 < 1000
+
+
 def test_trials_are_repeatable_distinct_and_capped():
     base, space = pricing.MODELS["forest"], tuning.SEARCH_SPACES["forest"]
     trials = draw_trials(base, space, Budget(), "seed")
@@ -219,11 +261,19 @@ def test_trials_are_repeatable_distinct_and_capped():
         getattr(trial, name) in options for trial in trials for name, options in space.items()
     )
     assert set(draw_trials(base, space, Budget(20, 5, 3), "seed")) == {
-        replace(base, trees=5, max_depth=3, feature_subset=subset)
+        replace(base, trees=trees, max_depth=3, feature_subset=subset)
         for subset in space["feature_subset"]
+        for trees in range(1, 6)
     }
 
 
+@pytest.mark.parametrize("model", tuning.SEARCH_SPACES)
+def test_a_short_search_varies_every_parameter(model):
+    trials = tuning.trials_of(model, tuning.SHORT_SEARCH)
+    for name in tuning.SEARCH_SPACES[model]:
+        assert len({getattr(trial, name) for trial in trials}) > 1
+
+
 def test_parameter_effects(spark):
     trials = spark.createDataFrame(
         [("m", 3, "a", 1.0), ("m", 5, "b", 3.0), ("m", 7, "a", 8.0), *[("tied", 4, None, 0.1)] * 3],

@@ -146,3 +146,26 @@ def test_nearby_similar(spark, odd_dir, features_dir):
         spark, odd_dir, features_dir=features_dir
     )
     assert ranked_lists(found.collect(), "viewed_id", "listing_id", "distance") == expected
+
+
+def test_delivered_lists_show_the_recommended_listing(spark, odd_dir, catalog, tmp_path):
+    delivered = recommendations.recommendations_with_listings(spark, odd_dir, str(tmp_path))
+    jobs = {
+        "hybrid": (recommendations.hybrid_recommendations, "request_id", "sim_score"),
+        "nearby": (recommendations.nearby_similar_recommendations, "viewed_id", "distance"),
+        "rules": (recommendations.rule_recommendations, "viewed_id", "double(NULL)"),
+    }
+    for name, (job, query_id, score) in jobs.items():
+        columns = [f"{query_id} AS query_id", "listing_id", "rank", f"{score} AS score"]
+        own = job(spark, odd_dir).selectExpr(*columns).toArrow()
+        part = delivered.where(delivered["recommender"] == name).select(*own.column_names)
+        assert_same_rows(part.toArrow(), own)
+
+    advertised = run_sql("SELECT listing_id, title, address, property_name FROM listings", odd_dir)
+    facts = defaultdict(dict)
+    for table in (advertised, catalog, run_sql(CLEAN_LISTINGS, odd_dir)):
+        for row in table.to_pylist():
+            facts[row["listing_id"]] |= row
+    for row in delivered.drop("recommender", "query_id", "rank", "score").distinct().collect():
+        assert row.asDict() == {name: facts[row.listing_id].get(name) for name in row.asDict()}
+    assert read_csv_folder(tmp_path / "reports" / "unknown_stations")

@@ -8,10 +8,11 @@ import pytest
 
 from dwellscope.functions.geodesic import geodesic_metres
 from dwellscope.operators.nearest_site import with_nearest_sites
-from dwellscope.operators.neighbours import NeighbourSearch
+from dwellscope.operators.neighbours import BAND, NeighbourSearch
 from dwellscope.operators.proximity import with_facility_distance
 from dwellscope.operators.similarity import SimilaritySearch
 from dwellscope.plans import lookalikes
+from dwellscope.sources.tables import Tables
 from tests import brute_force
 from tests.comparison import ranked_lists
 
@@ -75,8 +76,8 @@ def test_a_search_that_is_too_narrow_is_finished_exactly(spark):
         ranked_lists(graph.collect(), "id", "neighbour_id", "distance")
         for graph in (
             search.graph(points, "id"),
-            search.approximate_graph(points, "id", min_recall=0.0, shrink=0.0),
-            search.approximate_graph(points, "id", min_recall=0.99, shrink=0.0),
+            search.approximate_graph(points, "id", min_recall=0.0, band=1),
+            search.approximate_graph(points, "id", min_recall=0.99, band=1),
         )
     )
     assert recall(unchecked, exact) < 0.99 <= recall(checked, exact)
@@ -91,6 +92,32 @@ def test_approximate_listing_graph_keeps_its_promise(spark, odd_dir):
     assert recall(approximate, exact) >= 0.9
 
 
+def test_the_approximate_graph_compares_fewer_pairs(spark, larger_dir):
+    listings = lookalikes.measured(Tables(spark, larger_dir)["listings"])
+    search = NeighbourSearch.over(listings, "listing_id", lookalikes.SIZE_AND_ROOMS, 10)
+    approximate = search.approximate_graph(listings, "listing_id", 0.9)
+    assert "index" not in vars(search)
+    graphs = (approximate, search.graph(listings, "listing_id"))
+    lists = (ranked_lists(g.collect(), "listing_id", "neighbour_id", "distance") for g in graphs)
+    assert recall(*lists) >= 0.9
+
+    exact_pairs = []
+
+    def counted_bounds(pairs):
+        exact_pairs.append(pairs.count())
+        return search.index.euclidean_bounds(10)(pairs)
+
+    search.index.search(listings, counted_bounds)
+    assert search.band_lists(BAND).groupBy().sum("compared").first()[0] < 0.8 * sum(exact_pairs)
+
+
+def test_bands_stay_within_their_group(spark):
+    points = spark.range(40).selectExpr("id", "id % 2 AS side", "double(id) AS x", "0D AS y")
+    search = NeighbourSearch.over(points, "id", ["x", "y"], 3, by=["side"])
+    approximate = search.approximate_graph(points, "id", min_recall=0.0)
+    assert sorted(approximate.collect()) == sorted(search.graph(points, "id").collect())
+
+
 def place_table(spark, places: dict[int, tuple]):
     return table_of(spark, places, "lat double, lng double")
 

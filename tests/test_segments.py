@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from dwellscope.jobs.segmentation import market_segmentation_study
+from dwellscope.operators.clustering.point_cloud import CELLS_PER_PASS
 from dwellscope.plans import locations, segments
 from dwellscope.plans.features_sql import TRAINING_FEATURES
+from dwellscope.sources.tables import Tables
 from tests import brute_force
 from tests.comparison import read_csv_folder, run_sql
 
@@ -95,8 +97,28 @@ def test_kmeans_profile(spark, odd_dir, market, odd_tables):
         assert list(profile[f"mean_{name}"]) == pytest.approx(list(groups[name].mean()))
 
 
-def test_merge_tree_leads_to_the_ward_segments(spark, odd_dir, market):
-    merges = {row.merge: row for row in segments.ward_merge_tree(spark, odd_dir).collect()}
+def market_of(spark, folder: str):
+    listings = Tables(spark, folder)["listings"]
+    return by_listing(listings.select("listing_id", "size_sqft", "price")).dropna()
+
+
+def test_clusterings_of_a_summary(spark, larger_dir):
+    found = by_listing(locations.location_clusters(spark, larger_dir))
+    centres = found.groupby("cluster")[list(locations.CENTRE)].first()
+    assert_good_kmeans(found[["lat", "lng"]], centres, found["cluster"])
+
+    points = market_of(spark, larger_dir).to_numpy()
+    assert len(np.unique(points, axis=0)) > CELLS_PER_PASS
+    row = segments.size_price_cluster_sweep(spark, larger_dir).where("k = 4").first()
+    labels = assert_good_kmeans(points, row.centres)
+    assert row.silhouette == pytest.approx(brute_force.silhouette(points, labels), abs=0.02)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "larger_dir"])
+def test_merge_tree_leads_to_the_ward_segments(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    market = market_of(spark, folder)
+    merges = {row.merge: row for row in segments.ward_merge_tree(spark, folder).collect()}
     assert list(merges) == list(range(1, 30)) and merges[1].listing_count == len(market)
     cut = []
     for row in merges.values():
@@ -106,7 +128,7 @@ def test_merge_tree_leads_to_the_ward_segments(spark, odd_dir, market):
                 assert merges[child].listing_count == count and merges[child].height <= row.height
             if row.merge <= 3 and (child is None or child > 3):
                 cut.append(count)
-    found = by_listing(segments.ward_segments(spark, odd_dir)).groupby("segment")
+    found = by_listing(segments.ward_segments(spark, folder)).groupby("segment")
     assert sorted(found.size()) == sorted(cut)
     assert found["price"].mean().is_monotonic_increasing
 

@@ -102,6 +102,17 @@ def test_reading_starts_at_the_last_snapshot(spark, tmp_path, monkeypatch):
     assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_only_own_batches_go_once_a_snapshot_is_safe(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "SNAPSHOT_EVERY", 3)
+    BatchTable(spark, str(tmp_path), PAIRS, ["key"]).write(literal_table(spark, [(0, "")], PAIRS))
+    stored, left = BatchTable(spark, str(tmp_path), PAIRS, ["key"]), []
+    for key in range(1, 5):
+        stored.write(literal_table(spark, [(key, "")], PAIRS))
+        left.append(stored.batches())
+    assert left[-2:] == [[0, 1, 2, 3], [0, 3, 4]]
+    assert stored.read().count() == 5
+
+
 def test_a_half_written_batch_is_ignored_and_then_replaced(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), PAIRS)
     stored.write(literal_table(spark, [(1, "done")], PAIRS))

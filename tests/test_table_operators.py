@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from dwellscope.operators import encoding, profiling
 from dwellscope.operators.information import mutual_information
 from dwellscope.operators.itemsets import FrequentItemsets
-from dwellscope.operators.joins import join_lookup
+from dwellscope.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_lookup
 from dwellscope.operators.ranking import running_totals, top_k, with_position
 from dwellscope.operators.splits import fold_of, split_of
 from dwellscope.plans.encodings import out_of_fold_price_encoding
 from dwellscope.plans.pricing import assign_splits
 from dwellscope.plans.profiles import describe_listings_approx
+from dwellscope.workspace import materialize
 from tests.comparison import physical_plan
 
 
@@ -41,6 +42,11 @@ def test_hot_keys_are_spread_over_partitions(spark, skewed, as_if_large):
     assert sizes.agg(F.max("count")).first()[0] < 6000 / 3
 
 
+def test_a_small_file_of_many_rows_is_not_broadcast(spark):
+    assert fits_broadcast(materialize(spark.range(400_000)))
+    assert not fits_broadcast(materialize(spark.range(MAX_BROADCAST_ROWS + 1)))
+
+
 def test_top_k_limits_groups_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in physical_plan(top_k(skewed, ["key"], ["id"], 3))
 
@@ -106,10 +112,9 @@ def test_one_hot_without_a_vocabulary(spark):
     assert spark.range(1).select(encoding.one_hot("id", [])).first()[0] == []
 
 
-def test_a_vocabulary_that_is_too_large_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_VOCABULARY", 5)
+def test_a_vocabulary_that_is_too_large_is_refused(spark):
     with pytest.raises(ValueError, match="more than 5"):
-        encoding.fit_vocabularies(spark.range(6).selectExpr("string(id)"), ["id"])
+        encoding.fit_vocabularies(spark.range(6).selectExpr("string(id)"), ["id"], max_values=5)
 
 
 def test_out_of_fold_means_use_only_other_folds(spark, odd_dir, odd_tables):
