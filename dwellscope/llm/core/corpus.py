@@ -70,7 +70,7 @@ def labels_of(labels: DataFrame, column: str) -> DataFrame:
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the ``rejected``."""
-    ids = store(rejected.select("doc_id"))
+    ids = broadcast_if_small(store(rejected.select("doc_id")))
     distinct = one_row_per_id(docs)
     return distinct.join(ids, distinct["doc_id"] == ids["doc_id"], "left_anti")
 
