@@ -79,7 +79,8 @@ def undo_merges(cells: Cells, count: int) -> tuple[list[Branch], list[Branch]]:
 def with_ward_segments(rows: DataFrame, cloud: PointCloud, segments: int) -> DataFrame:
     """Add ``segment``, numbered by ascending mean, and ``segment_size`` to the cloud's rows.
 
-    Every point goes with its cell, so the segments are a cut of the hierarchy at any size.
+    Every point goes with its cell, so the segments are a cut of the hierarchy at any size. Both
+    columns are null for a row that lacks a coordinate.
     """
     cells = cloud.cells
     clusters = sorted(undo_merges(cells, segments - 1)[1], key=lambda branch: branch.mean.tolist())
@@ -88,8 +89,11 @@ def with_ward_segments(rows: DataFrame, cloud: PointCloud, segments: int) -> Dat
         segment_of_cell[branch.cells()] = number
 
     def label(points: pa.Array) -> pa.Array:
-        coordinates = points.flatten().to_numpy().reshape(len(points), -1)
-        return pa.array(segment_of_cell[cells.locate(coordinates)])
+        coordinates = points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
+        is_point = ~np.isnan(coordinates).any(axis=1)
+        labels = np.zeros(len(points), dtype=np.int32)
+        labels[is_point] = segment_of_cell[cells.locate(coordinates[is_point])]
+        return pa.array(labels, mask=~is_point)
 
     point = F.array(*(F.col(name).cast("double") for name in cloud.columns))
     sizes = F.lit([branch.size for branch in clusters]).cast("array<long>")

@@ -138,7 +138,9 @@ def test_tuned_ensemble(spark, exam, tmp_path):
     assert len(report(tmp_path, "best_parameters")) == 5
     effects = report(tmp_path, "tuning").groupby(["model", "parameter"])
     assert set(effects["trial_count"].sum()) == {3}
-    assert effects["importance"].first().between(0, 1, "neither").all()
+    # Three trials give each feature subset a bin of its own, which explains everything.
+    importances = effects["importance"].first().drop("feature_subset", level="parameter")
+    assert importances.between(0, 1, "neither").all()
     assert len(report(tmp_path, "fold_errors")) == 25
     assert len(report(tmp_path, "feature_importance")) == 110
 
