@@ -32,9 +32,10 @@ from dwellscope.llm.core.corpus import (
 )
 from dwellscope.llm.dedup.sketches import Likeness, Linker
 from dwellscope.operators.clustering.components import connected_components
+from dwellscope.operators.joins import broadcast_if_small
 from dwellscope.workspace import releasing_scratch, store
 
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 128
 # A longer document takes up one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 2000
 
@@ -57,7 +58,7 @@ def near_duplicate_groups(
         sketches = store(map_texts(corpus, partial(_sketch, likeness), _SKETCHES))
         filled = sketches.where("n_shingles > 0")
         originals = store(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        postings = _postings(sketches.join(originals, "doc_id", "left_semi"), likeness)
+        postings = _postings(sketches, originals, likeness)
         components = _components(corpus, postings, likeness, block_documents)
         groups = store(_with_component(originals, components).select("digest", "component"))
     component_id = F.coalesce("component", "doc_id")
@@ -80,8 +81,8 @@ def _sketch(likeness: Likeness, docs: pa.RecordBatch) -> Columns:
     }
 
 
-def _postings(sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The inverted lists with several members: ``value``, ``doc_id`` and the list's ``hub``.
+def _postings(sketches: DataFrame, originals: DataFrame, likeness: Likeness) -> DataFrame:
+    """The inverted lists with several originals: ``value``, ``doc_id`` and the list's ``hub``.
 
     Sketches that share ``needed`` values still share one if each leaves out its ``needed - 1``
     most frequent values. That keeps common phrases out of the lists and loses no overlap.
@@ -100,13 +101,14 @@ def _postings(sketches: DataFrame, likeness: Likeness) -> DataFrame:
         )
         .withColumn("spare", F.size("by_rarity") - needed)
         .where("spare >= 0")
+        .join(originals.select("doc_id"), "doc_id")
         .withColumn("value", F.explode(F.slice("by_rarity", 1, F.col("spare") + 1)))
         .drop("by_rarity", "size", "spare")
     )
     lists = posted.groupBy("value").agg(
         F.count("*").alias("members"), F.max(F.struct("typicality", "doc_id")).alias("hub")
     )
-    crowded = store(lists.where("members > 1"))
+    crowded = _lookup(lists.where("members > 1"))
     return store(posted.join(crowded, "value").select("value", "doc_id", "n_shingles", "hub"))
 
 
@@ -116,14 +118,14 @@ def _components(
     """The ``component`` of each linked ``node``."""
     members = postings.groupBy("doc_id", "n_shingles").agg(F.max("hub")["doc_id"].alias("hub"))
     members = _in_blocks(members, F.col("hub"), block_documents)
-    texts = store(corpus.join(members, "doc_id", "left_semi"))
+    texts = store(corpus.join(broadcast_if_small(members.select("doc_id")), "doc_id"))
     seats = members.select(
         F.col("block").alias("tile"), F.explode(F.array("doc_id", "hub")).alias("doc_id")
     )
     links = _link_tiles(seats.withColumn("component", F.col("doc_id")), texts, likeness)
     components = store(connected_components(links))
 
-    members = store(_with_component(members, components))
+    members = _lookup(_with_component(members, components))
     listed = store(postings.select("value", "doc_id").join(members, "doc_id"))
     unsettled = _lists_spanning(listed, "component", "block")
     if not unsettled.isEmpty():
@@ -134,6 +136,10 @@ def _components(
     return components if further.isEmpty() else connected_components(links.union(further))
 
 
+def _lookup(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(store(rows))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
@@ -157,7 +163,7 @@ def _lists_spanning(postings: DataFrame, *columns: str) -> DataFrame:
         F.min("n_shingles").alias("smallest"),
         F.expr(" AND ".join(f"min({name}) < max({name})" for name in columns)).alias("spans"),
     )
-    spanning = store(lists.where("spans").drop("spans"))
+    spanning = _lookup(lists.where("spans").drop("spans"))
     return store(postings.drop("smallest").join(spanning, "value"))
 
 
@@ -218,7 +224,7 @@ def _block_pairs(postings: DataFrame, block_documents: int) -> DataFrame:
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The links ``(a, b)`` that join components within each ``tile``."""
-    seated = store(seats.distinct()).join(texts, "doc_id")
+    seated = texts.join(_lookup(seats.distinct()), "doc_id")
     return store(map_groups(seated, "tile", partial(_link, Linker(likeness)), "a long, b long"))
 
 
