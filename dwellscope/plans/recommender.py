@@ -16,7 +16,14 @@ from dwellscope.operators.joins import join_lookup
 from dwellscope.operators.ranking import top_k
 from dwellscope.operators.similarity import SCORE_DECIMALS, SimilaritySearch, best_first
 from dwellscope.plans.browsing import browsed
-from dwellscope.plans.cleaning import AS_OF_YEAR, clean, fit_imputation
+from dwellscope.plans.cleaning import (
+    AS_OF_YEAR,
+    MEASURES,
+    fit_imputation,
+    fix_locations,
+    impute,
+    normalise_categories,
+)
 from dwellscope.plans.locations import CENTRE, WIDE_CLUSTERS, fit_locations, with_location_cluster
 from dwellscope.plans.preferences import (
     LIST_LENGTH,
@@ -48,11 +55,21 @@ CATALOG_COLUMNS = (
 )
 
 
-def build_catalog(tables: Tables, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """The cleaned listings that can be put on a map, with the bands of their filled values."""
-    lookups = fit_imputation(tables["listings"], Outputs(tables.spark))
-    cleaned = clean(tables.spread("listings"), tables["address_fixes"], lookups, as_of_year)
-    return with_bands(cleaned.where(usable_point()), as_of_year).select(*CATALOG_COLUMNS)
+def placed_listings(tables: Tables) -> DataFrame:
+    """The listings that can be put on a map, at their corrected points.
+
+    ``subzone`` stays as it was advertised, since that is the one by which years are filled.
+    """
+    advertised = tables.spread("listings").withColumn("own_subzone", F.col("subzone"))
+    placed = fix_locations(advertised, tables["address_fixes"]).where(usable_point())
+    kept = ["listing_id", "property_type", "tenure", *MEASURES, "price", "lat", "lng"]
+    return placed.selectExpr(*kept, "own_subzone AS subzone")
+
+
+def build_catalog(placed: DataFrame, lookups: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """The placed listings with their gaps filled, and the bands of the filled values."""
+    filled = impute(normalise_categories(placed), lookups, as_of_year)
+    return with_bands(filled, as_of_year).select(*CATALOG_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -73,8 +90,16 @@ class Recommender:
         cls, tables: Tables, k: int = LIST_LENGTH, wishes: Sequence[str] = WISHES
     ) -> Recommender:
         """Build the catalogue, its location clusters and its index."""
-        catalog = materialize(build_catalog(tables))
-        locations = fit_locations(catalog, WIDE_CLUSTERS)
+        placed, lookups = run_concurrently(
+            tables.spark,
+            lambda: materialize(placed_listings(tables)),
+            lambda: fit_imputation(tables["listings"], Outputs(tables.spark)),
+        )
+        catalog, locations = run_concurrently(
+            tables.spark,
+            lambda: materialize(build_catalog(placed, lookups)),
+            lambda: fit_locations(placed, WIDE_CLUSTERS),
+        )
         catalog = catalog.withColumn("cluster", locations.cluster())
         longest_list = max(k, PICKS_PER_BROWSED_LISTING)
         search = SimilaritySearch.over(catalog, "listing_id", ["cluster", *wishes], longest_list)
@@ -144,7 +169,9 @@ def _ranked_per_user(picks: DataFrame, *kept: str) -> DataFrame:
 def recommender_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that can be recommended, with their bands and their nearest metro station."""
     tables = Tables(spark, data_dir)
-    catalog = with_nearest_station(build_catalog(tables), tables["amenities"])
+    lookups = fit_imputation(tables["listings"], Outputs(spark))
+    catalog = build_catalog(placed_listings(tables), lookups)
+    catalog = with_nearest_station(catalog, tables["amenities"])
     return catalog.select(*CATALOG_COLUMNS, "nearest_mrt_code", "nearest_mrt")
 
 
