@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from dwellscope.llm.core.arrays import Ragged, buckets_of, offsets_of, ranges, run_heads
+from dwellscope.llm.core.arrays import Ragged, buckets_of, ranges, run_heads
 from dwellscope.llm.core.tallies import tally_texts
 from dwellscope.llm.core.words import plain_words
 
