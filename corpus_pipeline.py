@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellscope.llm.core.corpus import shuffles_released, without_documents
+from dwellscope.llm.core.corpus import lean_execution, without_documents
 from dwellscope.llm.decontamination.matches import benchmark_matches
 from dwellscope.llm.dedup.near_duplicates import near_duplicate_groups
 from dwellscope.llm.dedup.repeats import without_repeats
@@ -22,7 +22,7 @@ from dwellscope.llm.packing.sequences import pack_pieces
 from dwellscope.llm.quality.importance import resample_by_importance
 from dwellscope.llm.queries import checked_pieces, read_table
 from dwellscope.session import build_session
-from dwellscope.workspace import store
+from dwellscope.workspace import releasing_scratch, store
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +63,11 @@ STAGES = [
 ]
 
 
+@releasing_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    with shuffles_released(spark):
+    with lean_execution(spark):
         for _, stage in STAGES:
             docs = store(stage(spark, docs, sf_dir))
     return docs

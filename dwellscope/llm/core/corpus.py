@@ -34,7 +34,12 @@ from dwellscope.workspace import store
 SLICE_BYTES = 512 * 1024
 
 _SPLIT_BYTES = 2 * 1024 * 1024
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # A step that stores its result never reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch or two outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Columns = Mapping[str, object]
 
@@ -109,14 +114,13 @@ def map_groups(
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, and not at some later collection.
-
-    Steps that store their result never read those files again.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Keep the disk and memory of the steps inside the block low. The settings are put back."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    for name, value in _LEAN_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

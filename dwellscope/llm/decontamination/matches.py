@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellscope.llm.core.arrays import Ragged
-from dwellscope.llm.core.corpus import Columns, corpus_of, map_texts, shuffles_released
+from dwellscope.llm.core.corpus import Columns, corpus_of, lean_execution, map_texts
 from dwellscope.llm.core.words import plain_words
 from dwellscope.llm.decontamination.latent_index import LatentIndex, Retrieval
 from dwellscope.llm.decontamination.passages import TermWeights
@@ -74,7 +74,7 @@ def benchmark_matches(
     blocks = math.ceil(size / block_bytes)
 
     found = [literal_table(docs.sparkSession, [], StructType.fromDDL(_MATCHES))]
-    with shuffles_released(docs.sparkSession):
+    with lean_execution(docs.sparkSession):
         weights = TermWeights.fit(corpus)
         for number in range(blocks):
             in_block = F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number

@@ -23,13 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellscope.llm.core.corpus import (
-    Columns,
-    corpus_of,
-    map_groups,
-    map_texts,
-    shuffles_released,
-)
+from dwellscope.llm.core.corpus import Columns, corpus_of, lean_execution, map_groups, map_texts
 from dwellscope.llm.dedup.sketches import Likeness, Linker
 from dwellscope.operators.clustering.components import connected_components
 from dwellscope.operators.joins import broadcast_if_small
@@ -54,7 +48,7 @@ def near_duplicate_groups(
     linked. ``block_documents`` bounds the work of a task and has no effect on the result.
     """
     likeness, corpus = likeness or Likeness(), corpus_of(docs)
-    with shuffles_released(docs.sparkSession):
+    with lean_execution(docs.sparkSession):
         sketches = store(map_texts(corpus, partial(_sketch, likeness), _SKETCHES))
         filled = sketches.where("n_shingles > 0")
         originals = store(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
@@ -108,7 +102,7 @@ def _postings(sketches: DataFrame, originals: DataFrame, likeness: Likeness) ->
     lists = posted.groupBy("value").agg(
         F.count("*").alias("members"), F.max(F.struct("typicality", "doc_id")).alias("hub")
     )
-    crowded = _lookup(lists.where("members > 1"))
+    crowded = store(lists.where("members > 1"))
     return store(posted.join(crowded, "value").select("value", "doc_id", "n_shingles", "hub"))
 
 
@@ -173,7 +167,7 @@ def _within_reach(postings: DataFrame, texts: DataFrame, likeness: Likeness) ->
     A link takes ``t / (1 + t)`` times the sum of both sizes in common shingles, and those that no
     other listed document has cannot be among them.
     """
-    listed = texts.join(postings.select("doc_id").distinct(), "doc_id")
+    listed = texts.join(_lookup(postings.select("doc_id").distinct()), "doc_id")
     shingles = map_texts(listed, partial(_list_shingles, likeness), "doc_id long, shingle long")
     owners = shingles.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id")
@@ -184,7 +178,7 @@ def _within_reach(postings: DataFrame, texts: DataFrame, likeness: Likeness) ->
     sharable = size - F.coalesce("own", F.lit(0))
     partner = F.greatest("smallest", F.floor(size * top / bottom))
     can_link = sharable * (top + bottom) >= (size + partner) * top
-    return store(postings.join(own, "doc_id", "left").where(can_link).drop("own"))
+    return store(postings.join(_lookup(own), "doc_id", "left").where(can_link).drop("own"))
 
 
 def _list_shingles(likeness: Likeness, docs: pa.RecordBatch) -> Columns:

@@ -26,10 +26,10 @@ from dwellscope.llm.core.arrays import Ragged, ranges, run_heads
 from dwellscope.llm.core.corpus import (
     Columns,
     corpus_of,
+    lean_execution,
     map_groups,
     map_texts,
     one_row_per_id,
-    shuffles_released,
 )
 from dwellscope.llm.dedup.anchors import anchored_runs
 from dwellscope.llm.dedup.suffix_array import longest_previous_factors
@@ -58,7 +58,7 @@ def repeated_spans(
         raise ValueError("min_bytes must be at least 1, and shard_runs at least 2.")
     pieces = corpus_of(docs).selectExpr("doc_id", "0L AS offset", "binary(text) AS text")
     repeated = []
-    with shuffles_released(docs.sparkSession):
+    with lean_execution(docs.sparkSession):
         for level in count():
             verdicts = _judge(pieces, min_bytes, level, shard_runs)
             repeated.append(verdicts.where("text IS NULL").drop("text"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellscope.llm.core.arrays import Ragged, offsets_of
-from dwellscope.llm.core.corpus import Columns, map_groups
+from dwellscope.llm.core.corpus import Columns, lean_execution, map_groups
 from dwellscope.llm.packing.bin_completion import pack_sizes
 from dwellscope.llm.packing.tokens import SEQUENCE_TOKENS
 from dwellscope.workspace import releasing_scratch, store
@@ -44,7 +44,8 @@ def pack_pieces(
     length are placed in the order of their ids, so the result doesn't depend on partitioning.
     Further columns come along, and earlier ones with the two new names are replaced.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    with lean_execution(pieces.sparkSession):
+        pieces = store(pieces.drop("sequence_id", "offset"))
     pending = pieces.select(*_KEY, "length", F.xxhash64(*_KEY).alias("sequence_id"))
     pack, placed, first_shard = partial(_pack_shard, capacity, steps_per_piece), [], 0
     while True:

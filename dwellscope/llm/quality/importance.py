@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dwellscope.llm.core.arrays import Ragged, buckets_of
 from dwellscope.llm.core.calibration import separating_threshold
-from dwellscope.llm.core.corpus import Columns, corpus_of, labels_of, map_texts
+from dwellscope.llm.core.corpus import Columns, corpus_of, labels_of, lean_execution, map_texts
 from dwellscope.llm.core.sampling import uniform
 from dwellscope.llm.core.tallies import tally_texts
 from dwellscope.llm.core.words import WHITESPACE, hash_spans, ngram_hashes, spans_between
@@ -95,7 +95,8 @@ def resample_by_importance(
     corpus, quality = corpus_of(docs), labels_of(labels, "quality")
     is_good = F.coalesce(F.col("label") > 0, F.lit(False))
     marked = corpus.join(quality, "doc_id", "left").withColumn("is_target", is_good)
-    weights = store(ImportanceModel.fit(marked).weigh(corpus))
+    with lean_execution(docs.sparkSession):
+        weights = store(ImportanceModel.fit(marked).weigh(corpus))
     if k is None:
         cut = separating_threshold(weights.join(quality, "doc_id"), F.col("log_weight"), is_good)
         k = (weights if cut is None else weights.where(F.col("log_weight") > cut)).count()
