@@ -17,6 +17,8 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # Files can be a tenth of their size in memory, so the rows are bounded too.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_SALTED_KEYS = 2000
+# Salts are hashed to partitions, so a handful of them would collide and leave partitions out.
+MIN_SALTS = 256
 
 _COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Sort|\w*(Python|Arrow|Pandas))", re.M)
 
@@ -81,7 +83,7 @@ def salted_join(
     if not hot_keys and not is_scan(rows.select(*keys)):
         rows = materialize(rows)
     is_hot = has_key_among(rows, keys, hot_keys() if hot_keys else frequent_keys(rows, keys))
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, max(shuffle_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
