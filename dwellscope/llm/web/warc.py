@@ -8,16 +8,22 @@ import hashlib
 import io
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
-from typing import NamedTuple
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_END = b"\r\n\r\n"
+MAX_WHOLE_BYTES = 32 * 1024 * 1024
 
 _RECORDS_PER_BATCH = 256
+_READ_BYTES = 1024 * 1024
+# Spark's text reader cuts a streamed archive at these bytes. They occur in every record but never
+# end a whole archive, so joining the pieces with them restores it exactly.
+_CUT = RECORD_END[:-1]
 
 
 class Message(NamedTuple):
@@ -69,22 +75,24 @@ def contradicts(stated: str | None, data: bytes) -> bool:
     return all(encode(actual).upper().rstrip(b"=") != value for encode in encodings)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of plain or gzipped archives of up to 2 GB each, with its file's ``path``.
+def read_warc(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+    """Each ``record`` of plain or gzipped archives, with the URI of its file as ``path``.
 
-    A damaged file gives the records before the damage, and then one that is null.
-    """
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"], strict=True):
-                records = _split_records(content.as_py())
-                while some := list(islice(records, _RECORDS_PER_BATCH)):
-                    columns = [pa.repeat(name, len(some)), pa.array(some, pa.binary())]
-                    yield pa.record_batch(columns, ["path", "record"])
+    A ``.gz`` file of more than ``max_whole_bytes`` streams through its task, so it may have any
+    size. Other files are held whole, and may have up to 2 GB.
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "path string, record binary")
+    A damaged file gives the records before the damage, and then one that is null. Where a streamed
+    file cannot be unpacked, Spark can't tell damage from a failed read. It retries and then fails,
+    unless ``spark.sql.files.ignoreCorruptFiles`` is set.
+    """
+    name = F.col("_metadata.file_path").alias("path")
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    is_streamed = F.col("_metadata.file_name").endswith(".gz") & is_large
+    whole = spark.read.format("binaryFile").load(path).where(~is_streamed).select(name, "content")
+    # Spark never splits a gzipped file, so one task gets all its pieces in their order.
+    pieces = spark.read.text(path, lineSep=_CUT.decode()).where(is_streamed)
+    pieces = pieces.select(name, F.col("value").cast("binary"))
+    return whole.union(pieces).mapInArrow(_split_files, "path string, record binary")
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -95,10 +103,37 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     rows.write.text(path, compression=compression, lineSep=RECORD_END.decode())
 
 
-def _split_records(content: bytes) -> Iterator[bytes | None]:
-    stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+class _Rejoined(io.RawIOBase):
+    """The pieces of one file as a stream, with ``_CUT`` between them."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._unread = pieces, memoryview(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._unread and (piece := next(self._pieces, None)) is not None:
+            self._unread = memoryview(_CUT + piece)
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        return size
+
+
+def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for name, own in groupby(pieces, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(map(itemgetter(1), own)))
+        is_packed = stream.peek(2).startswith(b"\x1f\x8b")
+        records = _split_records(gzip.GzipFile(fileobj=stream, mode="rb") if is_packed else stream)
+        while some := list(islice(records, _RECORDS_PER_BATCH)):
+            columns = [pa.repeat(name, len(some)), pa.array(some, pa.binary())]
+            yield pa.record_batch(columns, ["path", "record"])
+
+
+def _split_records(stream: BinaryIO) -> Iterator[bytes | None]:
     try:
+        first_line = b""
         for first_line in stream:
             if not first_line.strip():
                 continue
@@ -106,9 +141,20 @@ def _split_records(content: bytes) -> Iterator[bytes | None]:
             while head[-1].strip():
                 head.append(stream.readline())
             length = int(Message.parse(b"".join(head)).by_lower_name()["content-length"])
-            block = stream.read(length)
+            block = _read_up_to(stream, length)
             if len(block) != length or not first_line.startswith(b"WARC/"):
                 raise ValueError("not a whole record")
             yield b"".join([*head, block, RECORD_END])
-    except (EOFError, KeyError, OSError, OverflowError, ValueError, zlib.error):
+        if first_line.strip():
+            raise EOFError("the last record has no end")
+    except (EOFError, KeyError, OSError, ValueError, zlib.error):
         yield None
+
+
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a false length claims no more memory than the file has bytes."""
+    parts = []
+    while length > 0 and (part := stream.read(min(length, _READ_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)

@@ -4,9 +4,11 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from dwellscope.llm.web.derivatives import derive, derive_records
 from dwellscope.llm.web.payloads import read_html
@@ -136,3 +138,38 @@ def test_a_damaged_archive_gives_what_precedes_the_damage(spark, tmp_path):
     record = response(b"text", HTML)
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record) + gzip.compress(record)[:40])
     assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == [record, None]
+
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 10**9])
+def test_streamed_and_whole_archives_give_the_same_records(spark, tmp_path, max_whole_bytes):
+    chance, parts = random.Random(0), [b"\r", b"\n", b"\r\n", b"\xff", b"WARC/1.0"]
+    bodies = [b"".join(chance.choices(parts, k=size)) for size in [*range(300), 400_000]]
+    records = [response(body, HTML) for body in bodies]
+    boastful = b"WARC/1.0\r\nContent-Length: %d\r\n\r\n" % 10**30
+    files = {
+        "members.warc.gz": (b"".join(map(gzip.compress, records)), records),
+        "solid.warc.gz": (gzip.compress(b"".join(records)), records),
+        "unnamed": (gzip.compress(records[0]), records[:1]),
+        "plain.warc": (b"".join(records[:9]), records[:9]),
+        "unended.warc.gz": (gzip.compress(response(b"x")[:-4]), [response(b"x"), None]),
+        "boastful.warc.gz": (gzip.compress(records[0] + boastful), [records[0], None]),
+        "empty.warc.gz": (gzip.compress(b""), []),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_warc(spark, str(tmp_path), max_whole_bytes).collect()
+    for name, (_, expected) in files.items():
+        assert [row.record for row in rows if row.path.endswith(name)] == expected
+
+
+def test_broken_packing_of_a_streamed_archive_fails_unless_it_is_allowed(spark, tmp_path):
+    record = response(b"text", HTML)
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record) + gzip.compress(record)[:40])
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        read_warc(spark, str(tmp_path), max_whole_bytes=0).collect()
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    try:
+        rows = read_warc(spark, str(tmp_path), max_whole_bytes=0).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
+    assert [row.record for row in rows] == [record, None]
