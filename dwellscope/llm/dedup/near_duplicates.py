@@ -10,7 +10,7 @@
    finished block against block, after dropping documents with too many shingles of their own.
 
 No step lists the pairs of a group, and no list is capped. Hot values, hubs and digests are
-aggregated before any shuffle, and joined back from stored tables, so Spark can split their joins.
+aggregated before any shuffle, and salted where their totals are joined back.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellscope.llm.core.corpus import Columns, corpus_of, lean_execution, map_groups, map_texts
+from dwellscope.llm.core.groups import join_groups
 from dwellscope.llm.dedup.sketches import Likeness, Linker
 from dwellscope.operators.clustering.components import connected_components
 from dwellscope.operators.joins import broadcast_if_small
@@ -50,17 +51,15 @@ def near_duplicate_groups(
     likeness, corpus = likeness or Likeness(), corpus_of(docs)
     with lean_execution(docs.sparkSession):
         sketches = store(map_texts(corpus, partial(_sketch, likeness), _SKETCHES))
-        filled = sketches.where("n_shingles > 0")
-        originals = store(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        alike = sketches.where("n_shingles > 0").groupBy("digest")
+        originals = store(alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         postings = _postings(sketches, originals, likeness)
         components = _components(corpus, postings, likeness, block_documents)
-        groups = store(_with_component(originals, components).select("digest", "component"))
-    component_id = F.coalesce("component", "doc_id")
-    verdicts = sketches.join(groups, "digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        (component_id == F.col("doc_id")).alias("kept"),
+        groups = store(_with_component(originals, components).drop("doc_id"))
+    grouped = join_groups(sketches.where("n_shingles > 0"), groups, "digest", "copies")
+    wordless = sketches.where("n_shingles = 0").withColumn("component", F.col("doc_id"))
+    verdicts = grouped.unionByName(wordless, allowMissingColumns=True).selectExpr(
+        "doc_id", "n_shingles", "component AS component_id", "component = doc_id AS kept"
     )
     return store(verdicts)
 
@@ -87,7 +86,7 @@ def _postings(sketches: DataFrame, originals: DataFrame, likeness: Likeness) ->
     shared = store(values.groupBy("value").count().where("count > 1"))
     needed = F.ceil(F.col("size") * likeness.least_agreement() / likeness.sketch_size)
     posted = store(
-        values.join(shared, "value")
+        join_groups(values, shared, "value", "count")
         .groupBy("doc_id", "n_shingles", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("by_rarity"),
@@ -103,7 +102,8 @@ def _postings(sketches: DataFrame, originals: DataFrame, likeness: Likeness) ->
         F.count("*").alias("members"), F.max(F.struct("typicality", "doc_id")).alias("hub")
     )
     crowded = store(lists.where("members > 1"))
-    return store(posted.join(crowded, "value").select("value", "doc_id", "n_shingles", "hub"))
+    with_hub = join_groups(posted, crowded, "value", "members")
+    return store(with_hub.select("value", "doc_id", "n_shingles", "hub"))
 
 
 def _components(
@@ -142,10 +142,11 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _in_blocks(members: DataFrame, family: Column, block_documents: int) -> DataFrame:
     """Deal each family of documents into as few ``block``s as their size allows."""
     members = store(members.withColumn("family", family))
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    sizes = store(members.groupBy("family").agg(F.ceil(places / block_documents).alias("blocks")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return store(members.join(sizes, "family").withColumn("block", block).drop("family", "blocks"))
+    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places")
+    sized = join_groups(members, store(members.groupBy("family").agg(places)), "family", "places")
+    blocks = F.ceil(F.col("places") / block_documents)
+    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), blocks))
+    return store(sized.withColumn("block", block).drop("family", "places"))
 
 
 def _lists_spanning(postings: DataFrame, *columns: str) -> DataFrame:
@@ -154,11 +155,13 @@ def _lists_spanning(postings: DataFrame, *columns: str) -> DataFrame:
     ``smallest`` is added: the size of the smallest set in the list.
     """
     lists = postings.groupBy("value").agg(
+        F.count("*").alias("members"),
         F.min("n_shingles").alias("smallest"),
         F.expr(" AND ".join(f"min({name}) < max({name})" for name in columns)).alias("spans"),
     )
     spanning = _lookup(lists.where("spans").drop("spans"))
-    return store(postings.drop("smallest").join(spanning, "value"))
+    joined = join_groups(postings.drop("smallest"), spanning, "value", "members")
+    return store(joined.drop("members"))
 
 
 def _within_reach(postings: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -195,7 +198,7 @@ def _block_pairs(postings: DataFrame, block_documents: int) -> DataFrame:
     sizes = store(members.groupBy("component").count())
     is_large = F.col("count") > block_documents
     family = F.xxhash64(is_large, F.when(is_large, F.col("component")).otherwise(F.col("hub")))
-    members = _in_blocks(members.join(sizes, "component"), family, block_documents)
+    members = _in_blocks(join_groups(members, sizes, "component", "count"), family, block_documents)
     listed = store(
         postings.select("value", "doc_id")
         .join(members, "doc_id")

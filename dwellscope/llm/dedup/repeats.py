@@ -31,6 +31,7 @@ from dwellscope.llm.core.corpus import (
     map_texts,
     one_row_per_id,
 )
+from dwellscope.llm.core.groups import join_groups
 from dwellscope.llm.dedup.anchors import anchored_runs
 from dwellscope.llm.dedup.suffix_array import longest_previous_factors
 from dwellscope.workspace import releasing_scratch, store
@@ -116,7 +117,7 @@ def _judge(pieces: DataFrame, min_bytes: int, level: int, shard_runs: int) -> Da
         runs.groupBy("anchor")
         .agg(F.count("*").alias("runs"), F.sum("windows").alias("suffixes"), F.max("periodic"))
         .where("runs > 1 OR `max(periodic)`")
-        .select("anchor", "suffixes", F.ceil(F.col("runs") / shard_runs).alias("shards"))
+        .select("anchor", "runs", "suffixes", F.ceil(F.col("runs") / shard_runs).alias("shards"))
     )
     buckets = math.ceil((shared.agg(F.sum("suffixes")).first()[0] or 1) / BUCKET_SUFFIXES)
 
@@ -126,7 +127,7 @@ def _judge(pieces: DataFrame, min_bytes: int, level: int, shard_runs: int) -> Da
         F.xxhash64("anchor", shard).bitwiseOR(F.lit(-(2**63)))
     )
     wanted = store(
-        runs.join(shared, "anchor")
+        join_groups(runs, shared, "anchor", "runs", spread_by=("doc_id", "offset", "start"))
         .groupBy("doc_id", "offset")
         .agg(F.collect_list(F.struct("start", "windows", bucket.alias("bucket"))).alias("runs"))
     )

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellscope.llm.core import groups
 from dwellscope.sources.schemas import INT, LONG, TEXT, schema
 from dwellscope.sources.tables import literal_table
 
@@ -83,6 +84,12 @@ def odd_labels(spark) -> DataFrame:
     return literal_table(spark, rows, schema(doc_id=LONG, quality=INT, toxic=INT))
 
 
+@pytest.fixture
+def small_groups_are_hot(monkeypatch):
+    """Salt groups of a few rows, as those of many thousands would be."""
+    monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 10)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     if "TOKENIZER_DIR" not in os.environ:

@@ -13,8 +13,10 @@ from dwellscope.llm.core import tallies
 from dwellscope.llm.core.arrays import Ragged
 from dwellscope.llm.core.calibration import separating_threshold
 from dwellscope.llm.core.corpus import corpus_of, labels_of
+from dwellscope.llm.core.groups import join_groups
 from dwellscope.llm.core.sampling import hash_sample, uniform
 from dwellscope.llm.core.words import ngram_hashes, word_hashes
+from dwellscope.workspace import store
 from tests.llm.brute_force import words_of
 from tests.llm.conftest import ODD_TEXTS
 
@@ -60,6 +62,16 @@ def test_tallies_add_up_over_groups_of_tasks(spark, monkeypatch):
     assert (tallies.tally_texts(rows, add, expected.shape) == expected).all()
 
 
+def test_a_group_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, as_if_large):
+    rows = spark.range(36_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, -1, id DIV 2) AS key")
+    sizes = store(rows.groupBy("key").count())
+    joined = join_groups(rows, sizes, "key", "count").withColumn("task", F.spark_partition_id())
+    found = joined.toPandas()
+    assert sorted(found["doc_id"]) == list(range(36_000))
+    assert (found["count"] == found.groupby("key")["key"].transform("size")).all()
+    assert found["task"].value_counts().max() < 1.2 * 36_000 / 8
+
+
 def test_a_sample_is_the_rows_with_the_least_numbers(spark):
     rows = spark.range(5000).toDF("doc_id")
     assert set(hash_sample(rows.repartition(7), 40).collect()) == set(

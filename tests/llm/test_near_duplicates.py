@@ -29,6 +29,7 @@ def test_threshold_case_and_short_texts(spark):
     assert [row.component_id for row in found.collect()] == [1, 1, 3, 4, 5, 5, 7, 8, 9, 10]
 
 
+@pytest.mark.usefixtures("small_groups_are_hot")
 @pytest.mark.parametrize(("percent", "block_documents"), [(80, 8), (85, 256)])
 def test_crowds_and_chains_around_the_threshold(spark, percent, block_documents):
     chance, base, shared = random.Random(percent), prose(200, "base"), prose(60, "boilerplate")

@@ -49,7 +49,7 @@ def test_random_strings_of_two_letters(spark, min_bytes):
     assert_exact(remove_repeats(documents(spark, texts), min_bytes), texts, min_bytes)
 
 
-def test_hot_passages_and_lines_are_split_without_loss(spark):
+def test_hot_passages_and_lines_are_split_without_loss(spark, small_groups_are_hot):
     passage, line = prose(50, "passage"), prose(14, "line")
     texts = {
         n: f"{prose(n % 7, n % 20)} {line} {prose(20, n)} {passage[: 150 + n]}" for n in range(150)
