@@ -51,11 +51,11 @@ def near_duplicate_groups(
     likeness, corpus = likeness or Likeness(), corpus_of(docs)
     with lean_execution(docs.sparkSession):
         sketches = store(map_texts(corpus, partial(_sketch, likeness), _SKETCHES))
-        alike = sketches.where("n_shingles > 0").groupBy("digest")
+        alike = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
         originals = store(alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         postings = _postings(sketches, originals, likeness)
         components = _components(corpus, postings, likeness, block_documents)
-        groups = store(_with_component(originals, components).drop("doc_id"))
+        groups = store(_with_component(originals, components).drop("doc_id", "n_shingles"))
     grouped = join_groups(sketches.where("n_shingles > 0"), groups, "digest", "copies")
     wordless = sketches.where("n_shingles = 0").withColumn("component", F.col("doc_id"))
     verdicts = grouped.unionByName(wordless, allowMissingColumns=True).selectExpr(
@@ -80,23 +80,30 @@ def _postings(sketches: DataFrame, originals: DataFrame, likeness: Likeness) ->
     Sketches that share ``needed`` values still share one if each leaves out its ``needed - 1``
     most frequent values. That keeps common phrases out of the lists and loses no overlap.
     """
-    values = sketches.select(
-        "doc_id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value")
-    )
+    values = sketches.select("doc_id", F.explode("sketch").alias("value"))
     shared = store(values.groupBy("value").count().where("count > 1"))
-    needed = F.ceil(F.col("size") * likeness.least_agreement() / likeness.sketch_size)
-    posted = store(
+    # Gathering lists before the shuffle would only widen the rows: a task sees few values of any
+    # one document. The aggregate and the join after it share this one shuffle.
+    ranked = (
         join_groups(values, shared, "value", "count")
-        .groupBy("doc_id", "n_shingles", "size")
+        .repartition("doc_id")
+        .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("by_rarity"),
-            (F.sum("count") / F.col("size")).alias("typicality"),
+            F.sum("count").alias("holders"),
+        )
+    )
+    size = F.least("n_shingles", F.lit(likeness.sketch_size))
+    spare = F.size("by_rarity") - F.ceil(size * likeness.least_agreement() / likeness.sketch_size)
+    posted = store(
+        ranked.join(originals.select("doc_id", "n_shingles"), "doc_id")
+        .where(spare >= 0)
+        .select(
+            "doc_id",
+            "n_shingles",
+            (F.col("holders") / size).alias("typicality"),
+            F.explode(F.slice("by_rarity", 1, spare + 1)).alias("value"),
         )
-        .withColumn("spare", F.size("by_rarity") - needed)
-        .where("spare >= 0")
-        .join(originals.select("doc_id"), "doc_id")
-        .withColumn("value", F.explode(F.slice("by_rarity", 1, F.col("spare") + 1)))
-        .drop("by_rarity", "size", "spare")
     )
     lists = posted.groupBy("value").agg(
         F.count("*").alias("members"), F.max(F.struct("typicality", "doc_id")).alias("hub")
