@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -20,6 +21,8 @@ _LASSO_ROUNDING = 0.05
 # Keeps the thresholds finite where grades can be separated perfectly.
 _THRESHOLD_RIDGE = 1e-3
 
+Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -36,11 +39,18 @@ class OrdinalModel:
         With only one grade among the labels that grade is certain, and without labels grade 0.
         """
         grades, ranks = np.unique(labels, return_inverse=True)
+        return cls.minimising(partial(log_loss, rows=rows, ranks=ranks), grades, features, lasso)
+
+    @classmethod
+    def minimising(
+        cls, loss: Loss, grades: np.ndarray, features: int, lasso: float
+    ) -> OrdinalModel:
+        """Fit to rows that are held elsewhere. ``loss`` sums ``log_loss`` over all of them."""
         if len(grades) < 2:
             return cls(grades if len(grades) else np.zeros(1, int), np.zeros(0), np.zeros(features))
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            return penalised_loss(parameters[:features], parameters[features:], rows, ranks, lasso)
+            return _penalised(loss, parameters[:features], parameters[features:], lasso)
 
         best = _minimise(objective, np.zeros(features + len(grades) - 1))
         return cls(grades, _thresholds(best[features:]), best[:features])
@@ -53,26 +63,44 @@ class OrdinalModel:
 def penalised_loss(
     weights: np.ndarray, steps: np.ndarray, rows: Ragged, ranks: np.ndarray, lasso: float
 ) -> tuple[float, np.ndarray]:
-    """The negative log likelihood plus penalties, and its gradient in ``weights`` and ``steps``.
+    """``log_loss`` plus the penalties, and its gradient."""
+    return _penalised(partial(log_loss, rows=rows, ranks=ranks), weights, steps, lasso)
+
+
+def log_loss(
+    weights: np.ndarray, steps: np.ndarray, rows: Ragged, ranks: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The negative log likelihood and its gradient in ``weights`` and ``steps``, summed over rows.
 
     The first step is the lowest threshold, and the softplus of each other is the gap to the next.
     """
     thresholds = _thresholds(steps)
     bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    scores = rows.holding(weights[rows.values]).sums()
+    rows = rows.holding(rows.values.astype(np.intp, copy=False))
+    scores = rows.holding(weights.take(rows.values)).sums()
     above, below = scores - bounds[ranks + 1], bounds[ranks] - scores
+    by_rank = partial(np.bincount, ranks, minlength=len(steps) + 1)
     # sigmoid(b) - sigmoid(a) = sigmoid(b) * sigmoid(-a) * (1 - exp(a - b)), which never cancels.
-    inner_rows, widths = np.bincount(ranks)[1:-1], -np.expm1(-np.logaddexp(0, steps[1:]))
+    inner_rows, widths = by_rank()[1:-1], -np.expm1(-np.logaddexp(0, steps[1:]))
     loss = np.logaddexp(0, [above, below]).sum() - inner_rows @ np.log(widths)
     too_high, too_low = _sigmoid(above), _sigmoid(below)
 
-    magnitudes = np.hypot(weights, _LASSO_ROUNDING)
-    loss += lasso * magnitudes.sum() + _THRESHOLD_RIDGE * thresholds @ thresholds / 2
     by_weight = np.bincount(rows.values, np.repeat(too_high - too_low, rows.lengths), len(weights))
-    by_threshold = np.bincount(ranks, too_low)[1:] - np.bincount(ranks, too_high)[:-1]
-    by_step = np.cumsum((by_threshold + _THRESHOLD_RIDGE * thresholds)[::-1])[::-1]
+    by_threshold = by_rank(too_low)[1:] - by_rank(too_high)[:-1]
+    by_step = np.cumsum(by_threshold[::-1])[::-1]
     by_step[1:] = by_step[1:] * widths - inner_rows * (1 - widths)
-    return loss, np.concatenate([by_weight + lasso * weights / magnitudes, by_step])
+    return loss, np.concatenate([by_weight, by_step])
+
+
+def _penalised(
+    loss: Loss, weights: np.ndarray, steps: np.ndarray, lasso: float
+) -> tuple[float, np.ndarray]:
+    value, gradient = loss(weights, steps)
+    magnitudes, thresholds = np.hypot(weights, _LASSO_ROUNDING), _thresholds(steps)
+    penalty = lasso * magnitudes.sum() + _THRESHOLD_RIDGE * thresholds @ thresholds / 2
+    by_step = _THRESHOLD_RIDGE * np.cumsum(thresholds[::-1])[::-1]
+    by_step[1:] *= _sigmoid(steps[1:])
+    return value + penalty, gradient + np.concatenate([lasso * weights / magnitudes, by_step])
 
 
 def _thresholds(steps: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,11 +25,12 @@ from dwellscope.llm.core.words import (
     hash_spans,
     spans_between,
 )
-from dwellscope.llm.toxicity.ordinal import OrdinalModel
-from dwellscope.workspace import store
+from dwellscope.llm.toxicity.ordinal import OrdinalModel, log_loss
+from dwellscope.workspace import scratch_scope, store
 
 MAX_TRAINING_ROWS = 100_000
-MAX_TERMS = 1024
+# A use of a term takes four bytes. With more, the examples stay on Spark and are summed there.
+MAX_COLLECTED_USES = 48_000_000
 BUCKET_BITS = 21
 STEM_BYTES = (4, 5, 6, 7)
 # A term counts once for each use in a document, up to so many.
@@ -35,6 +38,8 @@ MAX_USES = 3
 LASSO = 0.2
 
 _MIN_STANDARD_ERRORS = 3.5
+_ROWS_AT_ONCE = 512
+_THREADS = 6
 _EXAMPLES = "doc_id long, label int, features array<int>"
 _GRADES = "doc_id long, is_toxic boolean, toxic_probability double, grade int, severity double"
 
@@ -73,22 +78,73 @@ def fit_severity_model(
     labels: DataFrame,
     grade_column: str = "toxic",
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
     seed: int = 0,
 ) -> SeverityModel:
     """Learn from a sample of at most ``max_rows`` of the documents that have a grade.
 
     Grades are integers on any ordered scale, from 0 for harmless; a 0/1 flag is the shortest.
-    Counts on Spark pick the ``max_terms`` terms most tied to toxicity, and only their uses in
-    the sample are collected. Null labels and labels of unknown documents are ignored.
+    Copies of a text with the same grade count once. Counts on Spark pick every term that is
+    significantly tied to toxicity. Null labels and labels of unknown documents are ignored.
     """
-    drawn = F.broadcast(store(hash_sample(labels_of(labels, grade_column), max_rows, seed)))
-    sample = corpus_of(docs).join(drawn, "doc_id")
-    terms = _telling_terms(sample, max_terms)
-    examples = map_texts(sample, partial(_list_features, terms), _EXAMPLES).toArrow()
-    examples = examples.sort_by("doc_id")
-    rows, grades = Ragged.of_lists(examples["features"].combine_chunks()), examples["label"]
-    return SeverityModel(terms, OrdinalModel.fit(rows, grades.to_numpy(), len(terms), LASSO))
+    with scratch_scope(docs.sparkSession):
+        corpus = corpus_of(docs)
+        graded = corpus.join(labels_of(labels, grade_column), "doc_id")
+        copies = graded.groupBy(F.unhex(F.sha2("text", 256)), "label")
+        distinct = store(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label"))
+        sample = corpus.join(F.broadcast(store(hash_sample(distinct, max_rows, seed))), "doc_id")
+        terms = _telling_terms(sample)
+        examples = store(map_texts(sample, partial(_list_features, terms), _EXAMPLES))
+        return SeverityModel(terms, _fit_regression(examples, len(terms)))
+
+
+def _fit_regression(examples: DataFrame, features: int) -> OrdinalModel:
+    uses = dict(examples.groupBy("label").agg(F.sum(F.size("features"))).collect())
+    grades = np.array(sorted(uses))
+    if sum(uses.values()) > MAX_COLLECTED_USES:
+        loss = partial(_summed_loss, examples, grades)
+    else:
+        loss = partial(_collected_loss, examples.orderBy("doc_id").toArrow(), grades)
+    return OrdinalModel.minimising(loss, grades, features, LASSO)
+
+
+def _loss_and_gradient(
+    batch: pa.RecordBatch, grades: np.ndarray, weights: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
+    ranks = grades.searchsorted(batch["label"].to_numpy())
+    return np.append(*log_loss(weights, steps, Ragged.of_lists(batch["features"]), ranks))
+
+
+def _collected_loss(
+    examples: pa.Table, grades: np.ndarray, weights: np.ndarray, steps: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """``log_loss`` of all examples, a few at a time, which keeps the working arrays small."""
+
+    def part(start: int) -> np.ndarray:
+        (batch,) = examples.slice(start, _ROWS_AT_ONCE).combine_chunks().to_batches()
+        return _loss_and_gradient(batch, grades, weights, steps)
+
+    with ThreadPoolExecutor(_THREADS) as pool:
+        totals = sum(pool.map(part, range(0, len(examples), _ROWS_AT_ONCE)))
+    return totals[0], totals[1:]
+
+
+def _summed_loss(
+    examples: DataFrame, grades: np.ndarray, weights: np.ndarray, steps: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """``log_loss`` of all examples. Only the totals leave the cluster."""
+    size = 1 + len(weights) + len(steps)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            sums += _loss_and_gradient(batch, grades, weights, steps)
+        yield pa.record_batch({"place": np.arange(size), "part": sums})
+
+    # The line search needs the same rounding each time, whichever task ends first.
+    total = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda a, b: a + b)
+    parts = examples.mapInArrow(add_up, "place long, part double").groupBy("place")
+    totals = parts.agg(total.alias("total")).toArrow().sort_by("place")["total"].to_numpy()
+    return totals[0], totals[1:]
 
 
 def _terms(texts: pa.Array) -> Ragged:
@@ -102,16 +158,15 @@ def _terms(texts: pa.Array) -> Ragged:
     return terms.where(np.column_stack([lengths >= size for size in (1, *STEM_BYTES)]).ravel())
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose documents are toxic most significantly more often than others."""
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """All terms whose documents are toxic significantly more often than others."""
     flagged = sample.select("text", (F.col("label") > 0).cast("int").alias("toxic"))
     share, spread = flagged.agg(F.avg("toxic"), F.stddev_pop("toxic")).first()
     if not spread:
         return np.zeros(0, np.int64)
     harmless, toxic = tally_texts(flagged, _add_documents, (2, 1 << BUCKET_BITS), np.int32)
     excess = ((1 - share) * toxic - share * harmless) / (spread * np.sqrt(harmless + toxic + 1))
-    telling = np.flatnonzero(excess >= _MIN_STANDARD_ERRORS)
-    return telling[np.argsort(-excess[telling], kind="stable")[:max_terms]]
+    return np.flatnonzero(excess >= _MIN_STANDARD_ERRORS)
 
 
 def _add_documents(counts: np.ndarray, docs: pa.RecordBatch) -> None:

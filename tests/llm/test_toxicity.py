@@ -8,6 +8,7 @@ import pytest
 
 from dwellscope.llm import queries
 from dwellscope.llm.core.arrays import Ragged
+from dwellscope.llm.toxicity import ordinal, severity
 from dwellscope.llm.toxicity.ordinal import OrdinalModel, penalised_loss
 from dwellscope.llm.toxicity.severity import fit_severity_model
 from tests.llm.conftest import ODD_TEXTS, by_id, documents, labelled, prose
@@ -56,6 +57,40 @@ def test_held_out_grades(spark):
     assert all(row.is_toxic == (row.grade > 0) for row in rows.values())
 
 
+def insulting(grades: dict[int, int]) -> dict[int, str]:
+    return {
+        n: " ".join([prose(40, n), *random.Random(n).sample(INSULTS, grade)])
+        for n, grade in grades.items()
+    }
+
+
+@pytest.mark.parametrize("ending", ["", " page {}"], ids=["exact", "near"])
+def test_a_group_of_labelled_copies_does_not_displace_the_insults(spark, ending):
+    grades = {n: int(n % 3 == 0) for n in range(900)}
+    texts, copied = insulting(grades), f"{prose(1000, 'copied')} {INSULTS[0]}"
+    held_out = {n: texts.pop(n) for n in range(700, 900)}
+    copies = {n: copied + ending.format(n) for n in range(1000, 1100)}
+    labels = labelled(spark, "toxic", grades | dict.fromkeys(copies, 1))
+    model = fit_severity_model(documents(spark, texts | copies), labels)
+    rows = by_id(model.grade(documents(spark, held_out)))
+    assert np.mean([row.is_toxic for n, row in rows.items() if grades[n]]) >= 0.95
+    assert np.mean([row.is_toxic for n, row in rows.items() if not grades[n]]) <= 0.03
+    assert len(model.terms) > 2000 if ending else len(model.terms) < 100
+
+
+def test_summing_on_spark_takes_the_same_steps(spark, monkeypatch):
+    # A few iterations are enough to compare the two routes.
+    monkeypatch.setattr(ordinal, "_MAX_ITERATIONS", 4)
+    grades = {n: 2 * (n % 3) for n in range(200)} | {200: 5}
+    docs, labels = documents(spark, insulting(grades)), labelled(spark, "toxic", grades)
+    collected = fit_severity_model(docs, labels).regression
+    monkeypatch.setattr(severity, "MAX_COLLECTED_USES", 0)
+    summed = fit_severity_model(docs.repartition(3), labels).regression
+    assert list(summed.grades) == [0, 2, 4, 5] and summed.weights.any()
+    assert summed.weights == pytest.approx(collected.weights)
+    assert summed.thresholds == pytest.approx(collected.thresholds)
+
+
 def test_held_out_flags(spark, larger_dir):
     docs, labels = (queries.read_table(spark, larger_dir, n) for n in ("documents", "labels"))
     english = docs.where("lang = 'en'")
