@@ -1,4 +1,4 @@
-"""Benchmark items in documents: retrieved by latent semantics, confirmed word by word."""
+"""Benchmark items in documents: retrieved by latent semantics and shared words, then confirmed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from dwellscope.llm.core.corpus import Columns, corpus_of, lean_execution, map_t
 from dwellscope.llm.core.words import plain_words
 from dwellscope.llm.decontamination.latent_index import LatentIndex, Retrieval
 from dwellscope.llm.decontamination.passages import TermWeights
+from dwellscope.llm.decontamination.shared_words import SharedWordIndex
 from dwellscope.sources.tables import literal_table
 from dwellscope.workspace import releasing_scratch, store
 
@@ -42,10 +43,10 @@ class Evidence:
     min_share_with_answer: float = 0.45
     closing_words: int = 5
 
-    def suffices(self, common: int, item_words: int, has_answer: bool) -> bool:
-        """Whether so many ``common`` words confirm a candidate."""
-        share = self.min_share_with_answer if has_answer else self.min_share
-        return common >= max(self.min_words, share * item_words)
+    def words_needed(self, item_words: int, has_answer: bool) -> int:
+        """How many common words confirm a candidate."""
+        share = min(self.min_share, self.min_share_with_answer) if has_answer else self.min_share
+        return max(1, self.min_words, math.ceil(share * item_words))
 
 
 @releasing_scratch
@@ -81,7 +82,8 @@ def benchmark_matches(
             block = _Items.of(items.where(in_block).toArrow(), evidence)
             if len(block.words.values):
                 index = LatentIndex.fit(corpus, block.words, weights, retrieval)
-                found.append(store(map_texts(corpus, partial(block.find, index), _MATCHES)))
+                find = partial(block.find, index, block.word_index(weights))
+                found.append(store(map_texts(corpus, find, _MATCHES)))
     best = [F.max(name).alias(name) for name in ("lcs_share", "has_answer")]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
 
@@ -103,14 +105,22 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> int:
     """The length of the longest common subsequence, a row of bits at a time (Hyyro, 2004)."""
+    return _common_length(_places(first), len(first), second)
+
+
+def _places(words: Sequence[int]) -> dict[int, int]:
     places: dict[int, int] = defaultdict(int)
-    for place, word in enumerate(first):
+    for place, word in enumerate(words):
         places[word] |= 1 << place
-    row = full = (1 << len(first)) - 1
-    for word_places in filter(None, map(places.get, second)):
+    return places
+
+
+def _common_length(places: dict[int, int], length: int, other: Sequence[int]) -> int:
+    row = full = (1 << length) - 1
+    for word_places in filter(None, map(places.get, other)):
         matched = row & word_places
         row = ((row + matched) | (row - matched)) & full
-    return len(first) - row.bit_count()
+    return length - row.bit_count()
 
 
 @dataclass(frozen=True)
@@ -128,33 +138,63 @@ class _Items:
         words, answers = (plain_words(block[name].combine_chunks()) for name in ("text", "answer"))
         return cls(block["item_id"].to_pylist(), words, answers, evidence)
 
-    def find(self, index: LatentIndex, docs: pa.RecordBatch) -> Columns:
-        """Check the stretches around each candidate window. They start half an item apart."""
-        texts, stretches = plain_words(docs["text"]), defaultdict(set)
-        for text, item, start, end in index.candidates(texts).tolist():
-            stride = max(1, len(self.words[item]) // 2)
-            earliest = max(0, start - len(self.words[item]))
-            stretches[text, item].update(range(earliest - earliest % stride, end, stride))
+    def word_index(self, weights: TermWeights) -> SharedWordIndex:
+        """Retrieves every stretch that has enough of an item's words to be confirmed."""
+        least = [self.evidence.words_needed(len(words), has_answer=True) for words in self.words]
+        return SharedWordIndex.of(self.words, np.array(least), 2 * self.words.lengths, weights)
+
+    def find(self, latent: LatentIndex, shared: SharedWordIndex, docs: pa.RecordBatch) -> Columns:
+        """Check the stretches around each similar window, and all that share enough words."""
+        texts = plain_words(docs["text"])
+        similar = latent.candidates(texts)
+        similar[:, 2] = np.maximum(similar[:, 2] - self.words.lengths[similar[:, 1]], 0)
+        candidates = np.concatenate([similar, shared.candidates(texts)])
+        check = cache(lambda item: _Check(self.words[item], self.answers[item], self.evidence))
         rows = [
             (docs["doc_id"][text].as_py(), self.ids[item], *found)
-            for (text, item), starts in stretches.items()
-            for found in self._confirmed(item, texts[text], starts)
+            for text, item, first, end in candidates.tolist()
+            for found in check(item).stretches(texts[text], first, end)
         ]
         names = ("doc_id", "item_id", "lcs_share", "has_answer")
         return {name: [row[place] for row in rows] for place, name in enumerate(names)}
 
-    def _confirmed(
-        self, item: int, text: np.ndarray, starts: set[int]
-    ) -> Iterator[tuple[float, bool]]:
-        wanted = self.words[item].tolist()
-        answer = self.answers[item].tolist() or wanted[-self.evidence.closing_words :]
-        for start in starts:
-            nearby = text[start : start + 3 * len(wanted) + len(answer)].tolist()
-            common = common_subsequence_length(wanted, nearby[: 2 * len(wanted)])
-            if self.evidence.suffices(common, len(wanted), has_answer=True):
-                has_answer = _holds(nearby, answer)
-                if self.evidence.suffices(common, len(wanted), has_answer):
-                    yield common / len(wanted), has_answer
+
+class _Check:
+    """Weighs the evidence for one item. What is confirmed comes as its share and ``has_answer``."""
+
+    def __init__(self, words: np.ndarray, answer: np.ndarray, evidence: Evidence) -> None:
+        self.words, self.evidence = words.tolist(), evidence
+        self.answer = answer.tolist() or self.words[-evidence.closing_words :]
+        self.places = _places(self.words)
+        self.needed = {given: evidence.words_needed(len(words), given) for given in (False, True)}
+
+    def stretches(self, text: np.ndarray, first: int, end: int) -> Iterator[tuple[float, bool]]:
+        """The best of the stretches that start from ``first`` to before ``end``.
+
+        None has more evidence than all of them together, so a range is split only while it
+        could confirm the item and improve on what is known.
+        """
+        most, answered, pending = 0, False, [range(first, end)]
+        while pending:
+            starts = pending.pop()
+            if not starts or (common := self._common(text, starts)) < self.needed[True]:
+                continue
+            has_answer = self._has_answer(text, starts)
+            if common < self.needed[has_answer] or (common <= most and has_answer <= answered):
+                continue
+            if middle := len(starts) // 2:
+                pending += [starts[:middle], starts[middle + 1 :], starts[middle : middle + 1]]
+            else:
+                most, answered = max(most, common), answered or has_answer
+                yield common / len(self.words), has_answer
+
+    def _common(self, text: np.ndarray, starts: range) -> int:
+        covered = text[starts[0] : starts[-1] + 2 * len(self.words)]
+        return _common_length(self.places, len(self.words), covered.tolist())
+
+    def _has_answer(self, text: np.ndarray, starts: range) -> bool:
+        nearby = text[starts[0] : starts[-1] + 3 * len(self.words) + len(self.answer)]
+        return _holds(nearby.tolist(), self.answer)
 
 
 def _holds(words: list[int], phrase: list[int]) -> bool:

@@ -91,6 +91,10 @@ class TermWeights:
         passages = int(totals[-1])
         return cls(np.log1p((passages + 1) / (totals[:-1] + 1)).astype(np.float32), passages)
 
+    def rarity(self, words: np.ndarray) -> np.ndarray:
+        """The weight of each word."""
+        return self.idf.take(buckets_of(words, _IDF_BITS))
+
     def matrix(self, passages: Ragged) -> SparseRows:
         """A row per passage, whose columns are terms."""
         terms, counts = _count_terms(passages)

@@ -74,6 +74,24 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert benchmark_matches(documents(spark, texts), benchmark).collect() == [(1, 7, 0.6, True)]
 
 
+@pytest.mark.parametrize(("kept", "answer"), [(26, ""), (18, "forty two")])
+def test_paraphrases_at_the_limit_are_found_without_the_rare_words(spark, kept, answer):
+    chance, everyday = np.random.default_rng(0), [f"word{n}" for n in range(300)]
+    texts = {n: " ".join(chance.choice(everyday, 200)) for n in range(1000, 1100)}
+    items = []
+    for n in range(30):
+        words = chance.choice(everyday, kept, replace=False).tolist()
+        rare = [f"rare{n}x{place}" for place in range(40 - kept)]
+        items.append((n, " ".join(words + rare), "forty two"))
+        # The words that are kept fill a whole stretch of 80, or reach one word beyond it.
+        for doc_id, span in ((n, 40), (100 + n, 80), (200 + n, 81)):
+            loose = [*words[:9], prose(span - kept, doc_id), *words[9:], answer]
+            texts[doc_id] = planted(" ".join(loose), n)
+        texts[300 + n] = planted(" ".join([*words[1:], answer]), n)
+    found = pairs(benchmark_matches(documents(spark, texts), spark.createDataFrame(items, ITEMS)))
+    assert found == {(doc_id, doc_id % 100) for doc_id in texts if doc_id < 200}
+
+
 def test_odd_and_empty_tables(spark, odd_docs):
     ending = " ".join(ODD_TEXTS[4].split()[-20:])
     items = [(1, ending), (1, ending), (None, ODD_TEXTS[3]), (3, None), (4, ""), (5, "12 34")]
