@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from dwellscope.llm.core.arrays import Ragged
 from dwellscope.llm.core.corpus import Columns, corpus_of, lean_execution, map_texts
 from dwellscope.llm.core.words import plain_words
 from dwellscope.llm.decontamination.latent_index import LatentIndex, Retrieval
-from dwellscope.llm.decontamination.passages import TermWeights
-from dwellscope.llm.decontamination.shared_words import SharedWordIndex
+from dwellscope.llm.decontamination.passages import PASSAGE_WORDS, TermWeights
+from dwellscope.llm.decontamination.shared_words import RunIndex, SharedWordIndex
 from dwellscope.sources.tables import literal_table
 from dwellscope.workspace import releasing_scratch, store
 
@@ -36,12 +36,19 @@ class Evidence:
     Their longest common subsequence must have ``min_words`` and ``min_share`` of the item's words.
     ``min_share_with_answer`` is enough if the item's answer stands there or just after, word for
     word. An item without an answer is one to be completed, so its ``closing_words`` serve as such.
+    A run of ``verbatim_words`` copied from the item is enough by itself, however long the item is.
     """
 
     min_words: int = 6
     min_share: float = 0.65
     min_share_with_answer: float = 0.45
     closing_words: int = 5
+    verbatim_words: int = PASSAGE_WORDS
+
+    @property
+    def run_words(self) -> int:
+        """How many words in a row confirm a candidate."""
+        return max(1, self.min_words, self.verbatim_words)
 
     def words_needed(self, item_words: int, has_answer: bool) -> int:
         """How many common words confirm a candidate."""
@@ -82,7 +89,8 @@ def benchmark_matches(
             block = _Items.of(items.where(in_block).toArrow(), evidence)
             if len(block.words.values):
                 index = LatentIndex.fit(corpus, block.words, weights, retrieval)
-                find = partial(block.find, index, block.word_index(weights))
+                shared, runs = block.word_index(weights), block.run_index(weights)
+                find = partial(block.find, index, shared, runs)
                 found.append(store(map_texts(corpus, find, _MATCHES)))
     best = [F.max(name).alias(name) for name in ("lcs_share", "has_answer")]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
@@ -138,22 +146,33 @@ class _Items:
         words, answers = (plain_words(block[name].combine_chunks()) for name in ("text", "answer"))
         return cls(block["item_id"].to_pylist(), words, answers, evidence)
 
+    @cached_property
+    def _checks(self) -> list[_Check]:
+        return [_Check(*item, self.evidence) for item in zip(self.words, self.answers, strict=True)]
+
     def word_index(self, weights: TermWeights) -> SharedWordIndex:
         """Retrieves every stretch that has enough of an item's words to be confirmed."""
         least = [self.evidence.words_needed(len(words), has_answer=True) for words in self.words]
         return SharedWordIndex.of(self.words, np.array(least), 2 * self.words.lengths, weights)
 
-    def find(self, latent: LatentIndex, shared: SharedWordIndex, docs: pa.RecordBatch) -> Columns:
-        """Check the stretches around each similar window, and all that share enough words."""
+    def run_index(self, weights: TermWeights) -> RunIndex:
+        """Retrieves every verbatim run that is long enough to be confirmed."""
+        return RunIndex.of(self.words, self.evidence.run_words, weights)
+
+    def find(
+        self, latent: LatentIndex, shared: SharedWordIndex, runs: RunIndex, docs: pa.RecordBatch
+    ) -> Columns:
+        """Check the stretches around similar windows, all that share enough words, and all runs."""
         texts = plain_words(docs["text"])
         similar = latent.candidates(texts)
         similar[:, 2] = np.maximum(similar[:, 2] - self.words.lengths[similar[:, 1]], 0)
         candidates = np.concatenate([similar, shared.candidates(texts)])
-        check = cache(lambda item: _Check(self.words[item], self.answers[item], self.evidence))
+        routes = [(_Check.stretches, candidates), (_Check.runs, runs.candidates(texts))]
         rows = [
             (docs["doc_id"][text].as_py(), self.ids[item], *found)
-            for text, item, first, end in candidates.tolist()
-            for found in check(item).stretches(texts[text], first, end)
+            for confirm, starts in routes
+            for text, item, first, end in starts.tolist()
+            for found in confirm(self._checks[item], texts[text], first, end)
         ]
         names = ("doc_id", "item_id", "lcs_share", "has_answer")
         return {name: [row[place] for row in rows] for place, name in enumerate(names)}
@@ -188,6 +207,23 @@ class _Check:
                 most, answered = max(most, common), answered or has_answer
                 yield common / len(self.words), has_answer
 
+    def runs(self, text: np.ndarray, first: int, end: int) -> Iterator[tuple[float, bool]]:
+        """The stretch around the first verbatim run to start from ``first`` to before ``end``."""
+        size = self.evidence.run_words
+        for start in range(first, min(end, len(text) - size + 1)):
+            if self._is_copied(text[start : start + size].tolist()):
+                begin = max(0, start - len(self.words))
+                around = range(begin, begin + 1)
+                yield self._common(text, around) / len(self.words), self._has_answer(text, around)
+                return
+
+    def _is_copied(self, run: list[int]) -> bool:
+        next_places = -1
+        for word in run:
+            if not (next_places := (next_places & self.places.get(word, 0)) << 1):
+                return False
+        return True
+
     def _common(self, text: np.ndarray, starts: range) -> int:
         covered = text[starts[0] : starts[-1] + 2 * len(self.words)]
         return _common_length(self.places, len(self.words), covered.tolist())

@@ -17,20 +17,30 @@ from dwellscope.llm.core.arrays import Ragged, offsets_of, ranges, run_heads
 from dwellscope.llm.decontamination.passages import TermWeights
 
 # These two only trade time and memory, and never change which matches are found.
-_SHARE_SET_ASIDE = 0.7
+_SHARE_SET_ASIDE = 0.6
 _HITS_AT_ONCE = 1 << 20
 # A hit is a word's place in the batch, with the number of a term or a phrase before it.
 _PLACE_BITS = 36
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 
+def _fewest_terms(words: np.ndarray, hits: int) -> int:
+    """How many different words any ``hits`` of these have at least."""
+    uses = np.sort(np.unique(words, return_counts=True)[1])[::-1]
+    return int(uses.cumsum().searchsorted(hits)) + 1
+
+
 @dataclass(frozen=True)
 class SharedWordIndex:
-    """Each phrase's rarer ``terms``, and the ``hits`` on them that ``spans`` words must have."""
+    """Each phrase's rarer ``terms``, and the ``hits`` on them that ``spans`` words must have.
+
+    Those hits must fall on at least so many ``distinct`` terms.
+    """
 
     vocabulary: np.ndarray
     terms: Ragged
     hits: np.ndarray
+    distinct: np.ndarray
     spans: np.ndarray
 
     @classmethod
@@ -41,9 +51,12 @@ class SharedWordIndex:
         by_rarity = np.lexsort((weights.rarity(phrases.values), phrases.owners))
         aside = (least * _SHARE_SET_ASIDE).astype(int)
         is_rare = ranges(0, phrases.lengths) >= aside[phrases.owners]
-        rare = phrases.holding(phrases.values[by_rarity]).where(is_rare).as_sets()
+        rare = phrases.holding(phrases.values[by_rarity]).where(is_rare)
+        hits = least - aside
+        distinct = np.array([*map(_fewest_terms, rare, hits)], int)
+        rare = rare.as_sets()
         vocabulary, terms = np.unique(rare.values, return_inverse=True)
-        return cls(vocabulary, rare.holding(terms), least - aside, spans)
+        return cls(vocabulary, rare.holding(terms), hits, distinct, spans)
 
     def candidates(self, words: Ragged) -> np.ndarray:
         """Rows of text, phrase, and the first and end word at which such a stretch may start."""
@@ -59,7 +72,7 @@ class SharedWordIndex:
             terms = self.terms.take(np.arange(first, end))
             phrase = np.repeat(first + terms.owners, counts[terms.values])
             hits = np.sort(phrase << _PLACE_BITS | places.take(terms.values).values)
-            found.append(self._crowded(hits, words))
+            found.append(self._crowded(hits, words.holding(term)))
         return np.concatenate(found)
 
     def _crowded(self, hits: np.ndarray, words: Ragged) -> np.ndarray:
@@ -74,4 +87,35 @@ class SharedWordIndex:
         first, end = np.maximum(place - slack[kept], 0), place + 1
         heads = run_heads(phrase, text, np.cumsum(first > np.roll(end, 1)))
         ends = np.maximum.reduceat(end, heads)
-        return np.column_stack([text[heads], phrase[heads], first[heads], ends])
+        found = np.column_stack([text[heads], phrase[heads], first[heads], ends])
+
+        bounds = hits[kept[heads]] - place[heads] + [first[heads], ends + self.spans[phrase[heads]]]
+        low, high = hits.searchsorted(bounds)
+        hit_terms = words.values[hits[ranges(low, high - low)] & _PLACE_MASK]
+        cells = np.sort(np.repeat(np.arange(len(found)), high - low) << _PLACE_BITS | hit_terms)
+        distinct = np.bincount(cells[run_heads(cells)] >> _PLACE_BITS, minlength=len(found))
+        return found[distinct >= self.distinct[phrase[heads]]]
+
+
+@dataclass(frozen=True)
+class RunIndex:
+    """Phrases cut into ``pieces`` of half a run, so that every copied run holds a whole one."""
+
+    pieces: SharedWordIndex
+    phrase_of_piece: np.ndarray
+
+    @classmethod
+    def of(cls, phrases: Ragged, run_words: int, weights: TermWeights) -> RunIndex:
+        """Index the phrases for copies of ``run_words`` in a row."""
+        size = (run_words + 1) // 2
+        counts = phrases.lengths // size * (phrases.lengths >= run_words)
+        phrase = np.repeat(np.arange(len(phrases)), counts)
+        sizes, spans = np.full(len(phrase), size), np.full(len(phrase), run_words)
+        pieces = phrases.slices(phrases.starts[phrase] + size * ranges(0, counts), sizes)
+        return cls(SharedWordIndex.of(pieces, sizes, spans, weights), phrase)
+
+    def candidates(self, words: Ragged) -> np.ndarray:
+        """Rows of text, phrase, and the first and end word at which such a run may start."""
+        found = self.pieces.candidates(words)
+        found[:, 1] = self.phrase_of_piece[found[:, 1]]
+        return found

@@ -92,6 +92,21 @@ def test_paraphrases_at_the_limit_are_found_without_the_rare_words(spark, kept,
     assert found == {(doc_id, doc_id % 100) for doc_id in texts if doc_id < 200}
 
 
+def test_a_long_verbatim_run_counts_whatever_the_length_of_the_item(spark):
+    items = {size: prose(size, f"item {size}") for size in (59, 500)}
+    runs = [(59, 0, 38), (500, 0, 300), (500, 468, 32)]
+    runs += [(500, start, length) for start in range(100, 117) for length in (31, 32)]
+    quotes = [" ".join(items[size].split()[start:][:length]) for size, start, length in runs]
+    # The words around a quote are in no item, so the share is exactly that of the run.
+    texts = {n: f"{prose(n, n, 'jkqvwxyz')} {quote} unquote" for n, quote in enumerate(quotes)}
+    texts[2] = quotes[2]
+    benchmark = documents(spark, items).toDF("item_id", "text")
+    rows = by_id(benchmark_matches(documents(spark, texts), benchmark))
+    assert {n: (row.item_id, row.lcs_share) for n, row in rows.items()} == {
+        n: (size, length / size) for n, (size, _, length) in enumerate(runs) if length >= 32
+    }
+
+
 def test_odd_and_empty_tables(spark, odd_docs):
     ending = " ".join(ODD_TEXTS[4].split()[-20:])
     items = [(1, ending), (1, ending), (None, ODD_TEXTS[3]), (3, None), (4, ""), (5, "12 34")]
