@@ -65,14 +65,18 @@ class LanguageModel:
         logs[0] = 0
         return cls([*np.array(languages, object)[has_letters]], logs.astype(np.float32))
 
-    def identify(self, docs: DataFrame, max_mixed: int = 4, penalty: float = 1.0) -> DataFrame:
+    def identify(
+        self, docs: DataFrame, max_mixed: int | None = None, penalty: float = 1.0
+    ) -> DataFrame:
         """Per document, by the corpus rule: its ``languages`` and their ``shares``, largest first.
 
-        A further language, up to ``max_mixed``, must raise the log likelihood by ``penalty`` times
-        the log of the text's length. ``lang_pred`` is the first, and on a tie the first by name.
+        A further language must raise the log likelihood by ``penalty`` times the log of the text's
+        length. Nothing else limits their number, unless ``max_mixed`` is given.
+        ``lang_pred`` is the first, and on a tie the first by name.
         ``score`` is its share, times the probability that no other language alone explains the text
         better. Without a letter, or without any learned language, they are ``und`` and 0.
         """
+        max_mixed = len(self.languages) if max_mixed is None else max_mixed
         return map_texts(corpus_of(docs), partial(self._identify, max_mixed, penalty), _PREDICTIONS)
 
     def _identify(self, max_mixed: int, penalty: float, docs: pa.RecordBatch) -> Columns:
@@ -140,9 +144,16 @@ def _best_mixtures(segments: Ragged, max_mixed: int, penalty: float) -> tuple[np
     best = (places == 0).astype(float)
     best_merit = (alone * best).sum(axis=0)
     for size in range(2, min(max_mixed, len(logs)) + 1):
-        shares, likelihood = _maximise(likelihoods, segments, (places < size).astype(float))
-        merit = likelihood - (size - 1) * cost
-        best, best_merit = np.where(merit > best_merit, shares, best), np.maximum(merit, best_merit)
+        # No log likelihood exceeds 0, so the other texts can't pay for this or any larger set.
+        texts = np.flatnonzero(best_merit < -(size - 1) * cost)
+        if not len(texts):
+            break
+        own = segments.holding(np.arange(logs.shape[1])).take(texts)
+        leading = (places[:, texts] < size).astype(float)
+        shares, likelihood = _maximise(likelihoods.take(own.values, axis=1), own, leading)
+        merit = likelihood - (size - 1) * cost[texts]
+        gains = merit > best_merit[texts]
+        best[:, texts[gains]], best_merit[texts[gains]] = shares[:, gains], merit[gains]
     rival = np.where(best > 0, -np.inf, alone).max(axis=0)
     return best.T, np.exp(-np.logaddexp(0, rival - best_merit))
 
