@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellscope.sources.csv_files import null_empty_text, read_csv
 from dwellscope.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
 from dwellscope.sources.tables import literal_table, null_non_finite
+from dwellscope.workspace import store
 
 _POINT = {"lat": DOUBLE, "lng": DOUBLE}
 _DISTRICT = {"subzone": TEXT, "planning_area": TEXT}
@@ -46,13 +47,21 @@ def load_registers(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     combined = reduce(
         lambda table, register: table.unionByName(register, allowMissingColumns=True),
         (_read_register(spark, kind, path) for kind, path in files.items()),
-        literal_table(spark, [], COMBINED_REGISTER),
+        literal_table(spark, [], COMBINED_REGISTER).withColumn("_file", F.lit("")),
     )
-    return null_non_finite(null_empty_text(combined))
+    return null_non_finite(null_empty_text(_counted_by_file(combined)))
 
 
 def _read_register(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    rows = read_csv(spark, path, REGISTER_SCHEMAS[kind])
-    rows = rows.withColumns({"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
-    position = F.row_number().over(Window.partitionBy("_file").orderBy("_row")).cast("long") - 1
-    return rows.withColumns({"kind": F.lit(kind), "position": position}).drop("_file", "_row")
+    """One task reads a whole file, so its rows get consecutive positions, from some offset."""
+    rows = read_csv(spark, path, REGISTER_SCHEMAS[kind]).withColumn("_file", F.input_file_name())
+    return rows.withColumns({"kind": F.lit(kind), "position": F.monotonically_increasing_id()})
+
+
+def _counted_by_file(rows: DataFrame) -> DataFrame:
+    """Take each file's offset away. The rows are stored, so that both readings number alike."""
+    stored, file = store(rows), ["kind", "_file"]
+    offsets = stored.groupBy(*file).agg(F.min("position").alias("_offset"))
+    position = F.col("position") - F.col("_offset")
+    counted = stored.join(F.broadcast(offsets), file).withColumn("position", position)
+    return counted.select(*COMBINED_REGISTER.names)

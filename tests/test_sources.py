@@ -83,6 +83,18 @@ def test_registers_are_appended_by_column_name(spark, tmp_path):
     ]
 
 
+def test_register_rows_are_numbered_without_sorting_a_file_in_one_task(spark, tmp_path):
+    sizes = [2000, 0, 1, *range(20, 30)]
+    for file, size in enumerate(sizes):
+        lines = ["name,lat,lng", *(f"stop,{file},{row}" for row in range(size))]
+        (tmp_path / f"{file}.csv").write_text("\n".join(lines))
+    loaded = load_registers(spark, {"lrt": str(tmp_path)})
+    expected = [(file, row, row) for file, size in enumerate(sizes) for row in range(size)]
+    assert sorted(loaded.select("lat", "lng", "position").collect()) == expected
+    assert "Window" not in loaded._jdf.queryExecution().executedPlan().toString()
+    assert load_registers(spark, {}).collect() == []
+
+
 def test_batches_upsert_and_can_be_replayed(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), PAIRS, ["key"])
     assert stored.read().collect() == []
