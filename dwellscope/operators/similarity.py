@@ -94,12 +94,13 @@ class SimilaritySearch:
         others = F.filter("matches", lambda match: match["match_id"] != F.col(id_column))
         return self._row_per_match(members, id_column, F.slice(others, 1, self.k - 1))
 
-    def pool(self, wishes: DataFrame, owner: str) -> DataFrame:
+    def pool(self, wishes: DataFrame, owner: str, best: int | None = None) -> DataFrame:
         """Unite the lists of each owner's wishes, scored by mean similarity to all of them.
 
         Returns ``owner``, ``match_id``, the match's ``profile`` and ``sim_score``. The mean of
         cosines is one dot product with the mean of the wishes' unit vectors, so an owner with
-        many wishes costs in proportion to them and not to their square.
+        many wishes costs in proportion to them and not to their square. With ``best``, only so many
+        of an owner's matches are returned, the lowest ids on ties.
         """
         wished = materialize(wishes.groupBy(owner, self.profile).count())
         # A list takes a profile's ids from the lowest up, so a count says which were taken.
@@ -120,7 +121,13 @@ class SimilaritySearch:
             "sim_score", F.coalesce(score, F.lit(0.0))
         )
         match_id = F.explode(F.slice("ids", 1, F.col("taken"))).alias("match_id")
-        return scored.select(owner, match_id, "profile", "sim_score")
+        columns = [owner, match_id, "profile", "sim_score"]
+        if best is None:
+            return scored.select(*columns)
+        # A profile's matches tie and include its first id, so only the best profiles hold winners.
+        profiles = scored.select(owner, "first_id", "ids", "taken", "profile", "sim_score")
+        leaders = top_k(profiles, [owner], [best_first(), "first_id"], best)
+        return top_k(leaders.select(*columns), [owner], [best_first(), "match_id"], best)
 
     def _row_per_match(self, wishes: DataFrame, id_column: str, matches: Column) -> DataFrame:
         profiled = wishes.select("*", self.profile)

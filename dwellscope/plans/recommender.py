@@ -111,9 +111,10 @@ class Recommender:
         wishes = with_location_cluster(requests, self.locations)
         return answer_requests(wishes, search, "cluster", *CENTRE)
 
-    def like_browsed(self, views: DataFrame) -> DataFrame:
+    def like_browsed(self, views: DataFrame, best: int | None = None) -> DataFrame:
         """For each user, the listings most like any they opened, scored against all they opened."""
-        return _like_browsed(views, self.catalog, self.search.narrowed(PICKS_PER_BROWSED_LISTING))
+        search = self.search.narrowed(PICKS_PER_BROWSED_LISTING)
+        return _like_browsed(views, self.catalog, search, best)
 
     def hybrid(self, requests: DataFrame, views: DataFrame) -> DataFrame:
         """For each accepted request, the best of both kinds of recommendation.
@@ -128,7 +129,7 @@ class Recommender:
             users = requests.select("user_id").dropna().distinct()
             own_views = join_lookup(views, users, ["user_id"], "left_semi", spread_by=["view_id"])
             # Only a user's k best picks can reach any of their lists.
-            best = top_k(self.like_browsed(own_views), ["user_id"], _list_order(), self.k)
+            best = self.like_browsed(own_views, best=self.k)
             best = materialize(best.select("user_id", "listing_id", "sim_score"))
             return join_lookup(asking, best, ["user_id"], "inner", spread_by=["request_id"])
 
@@ -154,9 +155,11 @@ def _list_order() -> list[Column]:
     return [best_first(), F.col("listing_id")]
 
 
-def _like_browsed(views: DataFrame, listings: DataFrame, search: SimilaritySearch) -> DataFrame:
+def _like_browsed(
+    views: DataFrame, listings: DataFrame, search: SimilaritySearch, best: int | None = None
+) -> DataFrame:
     profiles = listings.select("listing_id", *search.attributes)
-    picks = search.pool(browsed(views, profiles), owner="user_id")
+    picks = search.pool(browsed(views, profiles), owner="user_id", best=best)
     return picks.withColumnRenamed("match_id", "listing_id")
 
 
