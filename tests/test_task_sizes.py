@@ -2,6 +2,7 @@
 
 import pytest
 
+from dwellscope.operators import trees
 from dwellscope.operators.ranking import top_k
 from dwellscope.operators.similarity import SimilaritySearch, best_first
 from dwellscope.workspace import store
@@ -21,3 +22,10 @@ def test_only_an_owners_best_profiles_are_expanded(search_and_wishes):
     assert sorted(best.collect()) == sorted(expected.collect())
     plan = best._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan.partition("explode(slice(")[2]
+
+
+def test_pinned_partitions_stay_small_and_fill_whole_waves(spark):
+    pinned = trees.pin(spark.range(100), "id", row_count=10_000_000, fits=1)
+    partitions = pinned.rdd.getNumPartitions()
+    assert partitions >= 40 and partitions % spark.sparkContext.defaultParallelism == 0
+    assert sorted(row.id for row in pinned.collect()) == list(range(100))
