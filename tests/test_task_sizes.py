@@ -3,6 +3,7 @@
 import pytest
 
 from dwellscope.operators import trees
+from dwellscope.operators.clustering import dbscan
 from dwellscope.operators.ranking import top_k
 from dwellscope.operators.similarity import SimilaritySearch, best_first
 from dwellscope.workspace import store
@@ -29,3 +30,13 @@ def test_pinned_partitions_stay_small_and_fill_whole_waves(spark):
     partitions = pinned.rdd.getNumPartitions()
     assert partitions >= 40 and partitions % spark.sparkContext.defaultParallelism == 0
     assert sorted(row.id for row in pinned.collect()) == list(range(100))
+
+
+def test_the_neighbourhoods_of_cells_are_never_broadcast(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("id", "id DIV 4 * 0.2D AS x", "0D AS y")
+    clustering = dbscan.Dbscan(rows, "id", eps=0.25, min_points=4)
+    cells = clustering._core_cells()
+    monkeypatch.setattr(dbscan, "materialize", lambda pairs: pairs)
+    pairs = clustering._adjacent_cells(cells)
+    assert sorted(pairs.collect()) == [(first + 4, first, True) for first in range(0, 36, 4)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
