@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from dwellscope.functions.numbers import at_decimals
 from dwellscope.operators.joins import join_lookup
 from dwellscope.operators.ranking import lowest_ids, top_k
-from dwellscope.sizing import spread_for_growth
+from dwellscope.sizing import spread_for_growth, whole_waves
 from dwellscope.workspace import materialize
 
 # Scores that agree to this many decimals tie, and the lowest id wins.
 SCORE_DECIMALS = 9
+# A task groups, scores and sorts the picks of its owners.
+MAX_PICKS_PER_TASK = 1_500_000
 
 # With its hash in front, a profile is cheap to partition and sort by.
 _PROFILE_KEY = ["_hash", "profile"]
@@ -108,7 +110,9 @@ class SimilaritySearch:
         taken = materialize(taken.selectExpr("profile", "first_id", "count AS taken"))
 
         # However many wishes an owner has, they are down to one row per profile by now.
-        wished = spread_for_growth(wished, owner)
+        cores = wished.sparkSession.sparkContext.defaultParallelism
+        tasks = whole_waves(wished.count() * self.k, MAX_PICKS_PER_TASK, cores)
+        wished = wished.repartition(tasks, owner)
         picks = (
             join_lookup(wished, taken, ["profile"], "inner", spread_by=[owner])
             .groupBy(owner, "first_id")

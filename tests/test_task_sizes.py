@@ -1,8 +1,9 @@
 """What one task holds stays bounded as the tables grow."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from dwellscope.operators import trees
+from dwellscope.operators import similarity, trees
 from dwellscope.operators.clustering import dbscan
 from dwellscope.operators.ranking import top_k
 from dwellscope.operators.similarity import SimilaritySearch, best_first
@@ -40,3 +41,10 @@ def test_the_neighbourhoods_of_cells_are_never_broadcast(spark, monkeypatch):
     pairs = clustering._adjacent_cells(cells)
     assert sorted(pairs.collect()) == [(first + 4, first, True) for first in range(0, 36, 4)]
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_picks_are_spread_by_their_number(search_and_wishes, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_PICKS_PER_TASK", 200)
+    search, wishes = search_and_wishes
+    sizes = search.pool(wishes, "owner").groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 2 * 200
