@@ -48,3 +48,13 @@ def test_picks_are_spread_by_their_number(search_and_wishes, monkeypatch):
     search, wishes = search_and_wishes
     sizes = search.pool(wishes, "owner").groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] <= 2 * 200
+
+
+def test_spreading_picks_over_more_tasks_changes_none(search_and_wishes, monkeypatch):
+    search, wishes = search_and_wishes
+    few = search.pool(wishes, "owner")
+    monkeypatch.setattr(similarity, "MAX_PICKS_PER_TASK", 200)
+    many = search.pool(wishes, "owner")
+    assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions()
+    scores = [{pick[:2]: pick.sim_score for pick in picks.collect()} for picks in (few, many)]
+    assert scores[1] == pytest.approx(scores[0])
