@@ -70,6 +70,18 @@ def test_the_division_of_the_work_changes_no_model(rows, monkeypatch):
     assert GROWER.errors(rows, GROWER.grow(rows.repartition(2), fits)) == pytest.approx(expected)
 
 
+def test_totalling_by_bundle_changes_no_split(rows, monkeypatch):
+    fits = [(TreeSpec(trees=2, max_depth=4, feature_subset="sqrt"), None), (BOOSTING, 2)]
+
+    def splits() -> list:
+        models = GROWER.grow(rows, fits, validates=F.col("id") % 4 == 0)
+        return [[tree.splits for tree in grown.trees] for grown in models]
+
+    by_bundle = splits()
+    monkeypatch.setattr(tree_growth, "MAX_COMBINED_TOTALS", 0)
+    assert splits() == by_bundle
+
+
 def test_a_rolling_cache_keeps_one_checkpoint_and_leaves_none(spark, monkeypatch):
     monkeypatch.setattr(workspace, "UPDATES_PER_CHECKPOINT", 2)
     with RollingCache(spark, spark.sparkContext.parallelize([1, 2], 2)) as cache:
