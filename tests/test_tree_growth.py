@@ -92,3 +92,22 @@ def test_a_rolling_cache_keeps_one_checkpoint_and_leaves_none(spark, monkeypatch
             assert cache.run(lambda numbers: numbers.sum()) == 3 * (-1) ** step
         assert len(set(folder.iterdir()) - before) == 1
     assert set(folder.iterdir()) == before
+
+
+def test_a_pass_of_few_models_takes_one_wave_of_tasks():
+    grower = TreeGrower([f"x{n}" for n in range(22)], "id", 8_000_000, seed=0, side_by_side=3)
+    assert grower.tasks_per_pass(models=2, cores=9) == 3
+    assert grower.tasks_per_pass(models=20, cores=9) == 6
+
+
+def test_rows_of_one_partition_are_dealt_evenly(rows, monkeypatch):
+    sizes, run_pass = [], tree_growth._run_pass
+
+    def watched(requests, seed, blocks):
+        sizes.extend(blocks.map(lambda block: len(block.keys)).glom().map(sum).collect())
+        return run_pass(requests, seed, blocks)
+
+    monkeypatch.setattr(tree_growth, "_run_pass", watched)
+    GROWER.grow(rows.coalesce(1), [(TreeSpec(trees=1, max_depth=1), None)])
+    assert sum(sizes) == ROWS and len(sizes) > 1
+    assert sizes == pytest.approx([ROWS / len(sizes)] * len(sizes), rel=0.15)
