@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dwellscope.functions.numbers import at_decimals
 from dwellscope.operators.joins import join_lookup
 from dwellscope.operators.ranking import lowest_ids, top_k
-from dwellscope.sizing import spread_for_growth, whole_waves
+from dwellscope.sizing import spread_for_growth, spread_if_large, whole_waves
 from dwellscope.workspace import materialize
 
 # Scores that agree to this many decimals tie, and the lowest id wins.
@@ -58,6 +58,7 @@ class SimilaritySearch:
         """Index ``catalog``. The index grows with its distinct profiles, not with its rows."""
         profile = _profile_of(catalog, attributes)
         profiled = catalog.select(id_column, profile).withColumn("_hash", F.xxhash64("profile"))
+        profiled = spread_if_large(profiled, catalog.count(), id_column)
         profiles = materialize(lowest_ids(profiled, _PROFILE_KEY, id_column, k).drop("_hash"))
 
         filed = _subsets(profiles.withColumn("size", F.size("ids")), attributes).selectExpr(
@@ -96,15 +97,19 @@ class SimilaritySearch:
         others = F.filter("matches", lambda match: match["match_id"] != F.col(id_column))
         return self._row_per_match(members, id_column, F.slice(others, 1, self.k - 1))
 
-    def pool(self, wishes: DataFrame, owner: str, best: int | None = None) -> DataFrame:
+    def pool(
+        self, wishes: DataFrame, owner: str, best: int | None = None, row_count: int = 0
+    ) -> DataFrame:
         """Unite the lists of each owner's wishes, scored by mean similarity to all of them.
 
         Returns ``owner``, ``match_id``, the match's ``profile`` and ``sim_score``. The mean of
         cosines is one dot product with the mean of the wishes' unit vectors, so an owner with
         many wishes costs in proportion to them and not to their square. With ``best``, only so many
-        of an owner's matches are returned, the lowest ids on ties.
+        of an owner's matches are returned, the lowest ids on ties. ``row_count`` estimates the
+        number of wishes, and only sizes the tasks that group them.
         """
-        wished = materialize(wishes.groupBy(owner, self.profile).count())
+        profiled = spread_if_large(wishes.select(owner, self.profile), row_count, owner, "profile")
+        wished = materialize(profiled.groupBy(owner, "profile").count())
         # A list takes a profile's ids from the lowest up, so a count says which were taken.
         taken = self._matches(wished).groupBy(*_PROFILE_KEY, "first_id").count()
         taken = materialize(taken.selectExpr("profile", "first_id", "count AS taken"))

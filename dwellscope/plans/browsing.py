@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellscope.operators.joins import join_lookup
+from dwellscope.sizing import spread_if_large
 from dwellscope.sources.tables import Tables
 
 HISTORY_KEY = ["user_id", "listing_id"]
@@ -31,8 +32,12 @@ def summarise_views(views: DataFrame) -> DataFrame:
 
 def browsed(views: DataFrame, listings: DataFrame) -> DataFrame:
     """Each row of ``listings`` once for every signed-in user (``user_id``) who opened it."""
-    opened = views.select(*HISTORY_KEY).dropna().distinct()
-    return join_lookup(opened, listings, ["listing_id"], "inner", spread_by=["user_id"])
+    pairs, view_count = views.select(*HISTORY_KEY).dropna(), views.count()
+    opened = spread_if_large(pairs, view_count, *HISTORY_KEY).distinct()
+    both = view_count + listings.count()
+    return join_lookup(
+        opened, listings, ["listing_id"], "inner", spread_by=["user_id"], row_count=both
+    )
 
 
 def browsing_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,7 @@ class Recommender:
         def from_history() -> DataFrame:
             users = requests.select("user_id").dropna().distinct()
             own_views = join_lookup(views, users, ["user_id"], "left_semi", spread_by=["view_id"])
+            own_views = materialize(own_views.select("user_id", "listing_id"))
             # Only a user's k best picks can reach any of their lists.
             best = self.like_browsed(own_views, best=self.k)
             best = materialize(best.select("user_id", "listing_id", "sim_score"))
@@ -159,7 +160,7 @@ def _like_browsed(
     views: DataFrame, listings: DataFrame, search: SimilaritySearch, best: int | None = None
 ) -> DataFrame:
     profiles = listings.select("listing_id", *search.attributes)
-    picks = search.pool(browsed(views, profiles), owner="user_id", best=best)
+    picks = search.pool(browsed(views, profiles), "user_id", best, row_count=views.count())
     return picks.withColumnRenamed("match_id", "listing_id")
 
 

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dwellscope import sizing
 from dwellscope.operators import similarity, trees
 from dwellscope.operators.clustering import dbscan
 from dwellscope.operators.ranking import top_k
 from dwellscope.operators.similarity import SimilaritySearch, best_first
+from dwellscope.plans.browsing import browsed
 from dwellscope.workspace import store
 
 
@@ -58,3 +60,27 @@ def test_spreading_picks_over_more_tasks_changes_none(search_and_wishes, monkeyp
     assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions()
     scores = [{pick[:2]: pick.sim_score for pick in picks.collect()} for picks in (few, many)]
     assert scores[1] == pytest.approx(scores[0])
+
+
+def largest_partition(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_views_meet_their_listings_in_small_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 100)
+    listings = store(spark.range(1500).toDF("listing_id"))
+    views = store(spark.range(2000).selectExpr("id % 10 AS user_id", "id % 1600 AS listing_id"))
+    opened = browsed(views, listings)
+    assert largest_partition(opened) <= 100
+    assert sorted(opened.collect()) == [(listing, listing % 10) for listing in range(1500)]
+
+
+def test_wishes_are_grouped_in_small_tasks(search_and_wishes, monkeypatch):
+    search, wishes = search_and_wishes
+    expected = {pick[:2]: pick.sim_score for pick in search.pool(wishes, "owner").collect()}
+    stored = []
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 15)
+    monkeypatch.setattr(similarity, "materialize", lambda rows: stored.append(rows) or store(rows))
+    picks = search.pool(wishes, "owner", row_count=wishes.count()).collect()
+    assert largest_partition(stored[0]) <= 2 * 15
+    assert {pick[:2]: pick.sim_score for pick in picks} == pytest.approx(expected)
