@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellscope import workspace
 from dwellscope.operators import tree_growth
+from dwellscope.operators.binned_rows import View
 from dwellscope.operators.tree_growth import TreeGrower
 from dwellscope.operators.trees import TreeSpec, feature_vector, predict, rmse
 from dwellscope.workspace import RollingCache, store
@@ -82,6 +83,18 @@ def test_totalling_by_bundle_changes_no_split(rows, monkeypatch):
     assert splits() == by_bundle
 
 
+def test_views_that_share_a_scan_keep_their_own_edges_and_errors(rows):
+    fits = [(replace(BOOSTING, trees=2, bins=bins), None) for bins in (16, 300)]
+    views = [View(INPUTS, held_out=F.col("a") % 3 == 0), View(["id", "b", "c"], None, rows.a > 700)]
+    for view, models in zip(views, GROWER.grow_views(rows, fits, views), strict=True):
+        alone = replace(GROWER, inputs=view.inputs)
+        expected = alone.grow(rows.where(~view.held_out), fits)
+        for grown, other in zip(models, expected, strict=True):
+            assert [tree.splits for tree in grown.trees] == [tree.splits for tree in other.trees]
+        errors = alone.errors(rows.where(view.held_out), expected)
+        assert [grown.held_out_rmse for grown in models] == pytest.approx(errors, rel=1e-9)
+
+
 def test_a_rolling_cache_keeps_one_checkpoint_and_leaves_none(spark, monkeypatch):
     monkeypatch.setattr(workspace, "UPDATES_PER_CHECKPOINT", 2)
     with RollingCache(spark, spark.sparkContext.parallelize([1, 2], 2)) as cache:
