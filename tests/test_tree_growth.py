@@ -95,6 +95,26 @@ def test_views_that_share_a_scan_keep_their_own_edges_and_errors(rows):
         assert [grown.held_out_rmse for grown in models] == pytest.approx(errors, rel=1e-9)
 
 
+def test_roots_that_follow_from_leaf_counts_change_no_model(rows, monkeypatch):
+    fits = [(BOOSTING, 9), (replace(BOOSTING, min_leaf_rows=350), None)]
+    roots, run_pass = [], tree_growth._run_pass
+
+    def watched(requests, seed, blocks):
+        asked = requests[0].nodes if 0 in requests else {}
+        roots.extend(number for number, (tree, _) in asked.items() if not tree.splits)
+        return run_pass(requests, seed, blocks)
+
+    monkeypatch.setattr(tree_growth, "_run_pass", watched)
+    models = GROWER.grow(rows, fits, validates=F.col("id") % 4 == 0)
+    assert roots == [0, 1]
+    monkeypatch.setattr(tree_growth, "_MAX_COUNTED_DEPTH", 0)
+    expected = GROWER.grow(rows, fits, validates=F.col("id") % 4 == 0)
+    for grown, other in zip(models, expected, strict=True):
+        assert [tree.splits for tree in grown.trees] == [tree.splits for tree in other.trees]
+        assert grown.train_rmse == pytest.approx(other.train_rmse, rel=1e-9)
+        assert grown.validation_rmse == pytest.approx(other.validation_rmse, rel=1e-9)
+
+
 def test_a_rolling_cache_keeps_one_checkpoint_and_leaves_none(spark, monkeypatch):
     monkeypatch.setattr(workspace, "UPDATES_PER_CHECKPOINT", 2)
     with RollingCache(spark, spark.sparkContext.parallelize([1, 2], 2)) as cache:
