@@ -115,6 +115,30 @@ def test_roots_that_follow_from_leaf_counts_change_no_model(rows, monkeypatch):
         assert grown.validation_rmse == pytest.approx(other.validation_rmse, rel=1e-9)
 
 
+def test_trials_total_the_nodes_that_they_share_once(spark, rows, monkeypatch):
+    forest, boosting = TreeSpec(trees=3, max_depth=2), replace(BOOSTING, trees=2, max_depth=2)
+    longer = [(forest, None), (boosting, None)]
+    alike = [(TreeSpec(trees=2, max_depth=1), None), (replace(boosting, learning_rate=0.1), None)]
+    unlike = [(replace(boosting, row_share=0.8), None), (boosting, 5)]
+    totalled, total_partition = spark.sparkContext.accumulator(0), tree_growth.total_partition
+
+    def counted(requests, *arguments):
+        totalled.add(sum(len(request.nodes) for request in requests.values()))
+        return total_partition(requests, *arguments)
+
+    def grow(fits) -> tuple[list, int]:
+        totalled.value = 0
+        models = GROWER.grow(rows, fits, validates=F.col("id") % 4 == 0)
+        return [t for grown in models for tree in grown.trees for t in tree.totals], totalled.value
+
+    monkeypatch.setattr(tree_growth, "total_partition", counted)
+    (one, work), (other, _) = grow(longer), grow(alike)
+    (third, further_work), (together, shared_work) = grow(unlike), grow(longer + alike + unlike)
+    assert together == pytest.approx(one + other + third, abs=1e-6)
+    # Beside the ten levels of the longer fits, only a second boosted tree's two are new.
+    assert 10 * (shared_work - further_work) == 12 * work
+
+
 def test_a_rolling_cache_keeps_one_checkpoint_and_leaves_none(spark, monkeypatch):
     monkeypatch.setattr(workspace, "UPDATES_PER_CHECKPOINT", 2)
     with RollingCache(spark, spark.sparkContext.parallelize([1, 2], 2)) as cache:
