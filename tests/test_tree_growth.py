@@ -157,6 +157,21 @@ def test_a_pass_of_few_models_takes_one_wave_of_tasks():
     assert grower.tasks_per_pass(models=20, cores=9) == 6
 
 
+def test_tasks_are_sized_by_the_rows_and_targets_that_they_hold(rows, monkeypatch):
+    tasks, run_pass = set(), tree_growth._run_pass
+
+    def watched(requests, seed, blocks):
+        tasks.add(blocks.getNumPartitions())
+        return run_pass(requests, seed, blocks)
+
+    monkeypatch.setattr(tree_growth, "_run_pass", watched)
+    monkeypatch.setattr(tree_growth, "_MAX_TASK_BYTES", 600 * (len(INPUTS) + 4 + 8))
+    forests = [(TreeSpec(trees, max_depth=1), None) for trees in (1, 2, 3)]
+    half = View(INPUTS, held_out=F.col("id") % 2 == 0)
+    replace(GROWER, side_by_side=2).grow_views(rows, forests, [half])
+    assert tasks == {3}
+
+
 def test_rows_of_one_partition_are_dealt_evenly(rows, monkeypatch):
     sizes, run_pass = [], tree_growth._run_pass
 
